@@ -34,17 +34,32 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     return staged.select(*keep, *field_columns(F.col("_line"), F.col("_joined")))
 
 
-def _classified(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+def _classified(lines: DataFrame, line_col: str, keep: list[str], keep_line: bool = True) -> DataFrame:
     """Parsed, typed and timed rows plus a reject reason (null for a valid hit)."""
     parsed = parse_lines(lines, line_col, keep=[*keep, line_col])
     ts = iso_instant(F.col("ts_iso"))
     typed_cols = [typed(name, F.col(name)).alias(name) for name in FIELD_NAMES]
-    staged = parsed.select(*keep, F.col(line_col), *typed_cols, ts.alias("ts"))
+    raw = [F.col(line_col)] if keep_line else []
+    staged = parsed.select(*keep, *raw, *typed_cols, ts.alias("ts"))
     reason = (
         F.when(F.col("ts_iso").isNull(), F.lit("format"))
         .when(F.col("ts").isNull(), F.lit("time"))
     )
-    return staged.withColumn("ts_ms", epoch_ms(F.col("ts"))).withColumn("reject_reason", reason)
+    timed = staged.withColumn("ts_ms", epoch_ms(F.col("ts"))).withColumn("reject_reason", reason)
+    return _evaluated_once(timed)
+
+
+def _evaluated_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-element explode so filters stay above it.
+
+    Without it, Catalyst pushes a filter on parsed values (such as
+    ``reject_reason IS NULL``) below the projection by inlining the parse,
+    and the line pattern would then run once in the filter and again in the
+    projection.  A predicate on generator output cannot be pushed below the
+    generator, so the pattern runs exactly once per line.
+    """
+    row = F.explode(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).alias("_row")
+    return df.select(row).select("_row.*")
 
 
 def ingest_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -55,7 +70,7 @@ def ingest_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | Non
     rounded toward earlier time).
     """
     keep = ["line_id"] if keep is None else keep
-    rows = _classified(lines, line_col, keep)
+    rows = _classified(lines, line_col, keep, keep_line=False)
     return rows.filter(F.col("reject_reason").isNull()).select(*keep, *FIELD_NAMES, "ts", "ts_ms")
 
 

@@ -17,8 +17,8 @@ Both label a session ``<first hit ms>.<md5 of the key>`` and keep every hit.
 
 Scale: one visitor (a shared NAT address, a crawler) may own a large share of
 all hits, so neither rule sends a visitor's whole history to one task.  The
-gap rule runs per (visitor, time bucket) and stitches buckets together
-through a per-bucket summary that is tiny next to the hits.  The anchored
+gap rule works on (visitor, time bucket) pairs and stitches buckets together
+through a per-bucket summary that is small next to the hits.  The anchored
 rule's chain of anchors restarts at every gap session (a gap longer than the
 timeout always opens an anchored session too), so it only scans each gap
 session in order.
@@ -39,11 +39,11 @@ from sessionlens.functions.periods import timeout_ms as parse_timeout
 from sessionlens.functions.session_ids import session_id
 
 DEFAULT_TIMEOUT_MS = 900_000
-DEFAULT_BUCKET_MS = 3_600_000
+DEFAULT_BUCKET_MS = 900_000
 
 
-def _bucket(ts_ms: Column, bucket_ms: int) -> Column:
-    return ((ts_ms - F.pmod(ts_ms, F.lit(bucket_ms))) / F.lit(bucket_ms)).cast("long")
+def _bucket(ts_ms: Column, width: Column) -> Column:
+    return ((ts_ms - F.pmod(ts_ms, width)) / width).cast("long")
 
 
 def sessionize_gap(
@@ -63,55 +63,44 @@ def sessionize_gap(
     may be a column, to sessionize several timeouts in one pass.  Input order
     and partitioning do not change the result.
 
-    Plan: one exchange of the hits on (key, bucket), a sort and running
-    windows inside each bucket; a per-bucket summary (first hit, last hit,
-    last in-bucket session start) is ordered per key to find each bucket's
-    incoming session, then joined back on (key, bucket), where the hits are
-    already partitioned, so the hits shuffle only once.
+    Plan: each visitor's time line is cut into buckets no wider than the
+    timeout (and at most ``bucket_ms``), so no session can break inside a
+    bucket and every hit of a bucket shares one session.  A per-bucket
+    summary (first and last hit; a combinable aggregate) is ordered per
+    visitor to find where sessions open, and joined back on (visitor,
+    bucket).  The hits are never sorted and cross at most one exchange; when
+    the summary is small, Spark broadcasts it and they cross none.
     """
-    timeout = timeout_ms if isinstance(timeout_ms, Column) else F.lit(parse_timeout(timeout_ms))
+    if isinstance(timeout_ms, Column):
+        timeout = timeout_ms
+        width = F.greatest(F.least(timeout_ms, F.lit(bucket_ms)), F.lit(1))
+    else:
+        limit = parse_timeout(timeout_ms)
+        timeout = F.lit(limit)
+        width = F.lit(max(1, min(limit, bucket_ms)))
     keys = [key] if isinstance(key, str) else list(key)
     t = F.col(time_ms)
-    bucketed = hits.withColumn("_bucket", _bucket(t, bucket_ms))
-
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(time_ms)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.withColumn(
-        "_local_start", F.when(t - F.lag(t).over(in_bucket) > timeout, t)
-    ).withColumn("_local_session", F.max("_local_start").over(running))
+    bucketed = hits.withColumn("_bucket", _bucket(t, width))
 
     group = [*keys, "_bucket"]
     if isinstance(timeout_ms, Column):
         group.append(timeout.alias("_timeout"))
         timeout = F.col("_timeout")
-    per_bucket = local.groupBy(*group).agg(
-        F.min(t).alias("_first"),
-        F.max(t).alias("_last"),
-        F.max("_local_start").alias("_last_local"),
-    )
+    per_bucket = bucketed.groupBy(*group).agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
     by_key = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last").over(by_key)
-    opens = prev_last.isNull() | (F.col("_first") - prev_last > timeout)
-    per_bucket = per_bucket.withColumn("_opens", opens).withColumn(
-        "_last_start", F.greatest(F.col("_last_local"), F.when(F.col("_opens"), F.col("_first")))
-    )
-    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        *keys,
-        "_bucket",
-        F.when(F.col("_opens"), F.col("_first"))
-        .otherwise(F.max("_last_start").over(earlier))
-        .alias("_carry"),
+    opens = per_bucket.withColumn(
+        "_open", F.when(prev_last.isNull() | (F.col("_first") - prev_last > timeout), F.col("_first"))
     )
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = opens.select(*keys, "_bucket", F.max("_open").over(so_far).alias(start_col))
 
-    labelled = local.join(carry, [*keys, "_bucket"]).withColumn(
-        start_col, F.coalesce(F.col("_local_session"), F.col("_carry"))
-    )
+    labelled = bucketed.join(starts, [*keys, "_bucket"]).drop("_bucket")
     if id_col:
         if len(keys) != 1:
             raise ValueError("a session id needs exactly one key column")
         labelled = labelled.withColumn(id_col, session_id(F.col(start_col), F.col(keys[0])))
-    return labelled.drop("_bucket", "_local_start", "_local_session", "_carry")
+    return labelled
 
 
 def _anchor_scan(timeout: int, group_cols: list[str], time_col: str, out_col: str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.functions.logformat import FIELD_NAMES
+from sessionlens.functions.logformat import FIELD_NAMES, epoch_ms, iso_instant, typed
 from sessionlens.operators import approx as A
 from sessionlens.operators import deliveries as D
 from sessionlens.operators import hits as H
@@ -23,6 +23,19 @@ def parse_access_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parse_lines(access_lines(spark, sf_dir, ["line_id", "line"]))
 
 
+def typed_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line's sixteen fields cast to their types (null where a number does not parse)."""
+    parsed = parse_lines(access_lines(spark, sf_dir, ["line_id", "line"]))
+    return parsed.select("line_id", *[typed(name, F.col(name)).alias(name) for name in FIELD_NAMES])
+
+
+def event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """line_id, ts_iso, ts, ts_ms for every matching line (ts null when the time is not a real instant)."""
+    parsed = parse_lines(access_lines(spark, sf_dir, ["line_id", "line"])).filter(F.col("ts_iso").isNotNull())
+    ts = iso_instant(F.col("ts_iso"))
+    return parsed.select("line_id", "ts_iso", ts.alias("ts"), epoch_ms(ts).alias("ts_ms"))
+
+
 def ingest_access_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed, timed hits: every line that parses and names a real UTC instant."""
     return hits(spark, sf_dir).select(*HIT_COLUMNS)
@@ -129,6 +142,13 @@ def approx_unique_urls_per_visitor(spark: SparkSession, sf_dir: str) -> DataFram
 PARSE_ACCESS_LOG_SQL = f"""
 SELECT line_id, {', '.join(f'g.{c}' for c in FIELD_NAMES)} FROM ({PARSED_LINES_SQL}) p"""
 INGEST_ACCESS_LOGS_SQL = HITS_SQL
+TYPED_HITS_SQL = f"""
+SELECT line_id, ts_iso, balancer, client_ip, client_port, backend_ip, backend_port, request_secs, backend_secs,
+       response_secs, balancer_status, backend_status, received_bytes, sent_bytes, method, url, protocol
+FROM ({CLASSIFIED_LINES_SQL}) c"""
+EVENT_TIME_SQL = f"""
+SELECT line_id, ts_iso, make_timestamp(ts_us) AS ts, CAST(floor(ts_us / 1000) AS BIGINT) AS ts_ms
+FROM ({CLASSIFIED_LINES_SQL}) c WHERE ts_iso IS NOT NULL"""
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT line_id, file_name, line, CASE WHEN ts_iso IS NULL THEN 'format' ELSE 'time' END AS reason
 FROM ({CLASSIFIED_LINES_SQL}) c WHERE ts_iso IS NULL OR ts_us IS NULL"""

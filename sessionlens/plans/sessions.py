@@ -43,6 +43,12 @@ def distinct_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.distinct_sessions(labelled(spark, sf_dir))
 
 
+def session_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, start_ms, session_id: how each session is named."""
+    per = labelled(spark, sf_dir).select("client_ip", "session_start_ms").distinct()
+    return per.select("client_ip", F.col("session_start_ms").alias("start_ms"), M._sid())
+
+
 def session_durations(spark: SparkSession, sf_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     return M.session_durations(labelled(spark, sf_dir, timeout_ms))
 
@@ -192,6 +198,7 @@ def gap_vs_anchored_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
+SESSION_IDS_SQL = f"SELECT DISTINCT client_ip, start_ms, session_id FROM ({LABELLED_HITS_SQL}) s"
 SESSIONIZE_LOG_SQL = f"SELECT {', '.join(LABELLED_COLUMNS)} FROM ({LABELLED_HITS_SQL}) s"
 SESSION_HITS_SQL = f"SELECT client_ip, url, ts_iso, ts_ms, session_id FROM ({LABELLED_HITS_SQL}) s"
 DISTINCT_SESSIONS_SQL = f"SELECT DISTINCT client_ip, session_id FROM ({LABELLED_HITS_SQL}) s"
