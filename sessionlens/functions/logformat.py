@@ -65,15 +65,18 @@ def joined_groups(line: Column) -> Column:
     return F.regexp_replace(line, F.lit(WHOLE_LINE_PATTERN), F.lit(_JOINED_GROUPS))
 
 
-def field_columns(line: Column, joined: Column) -> list[Column]:
-    """Sixteen string columns from a line and its ``joined_groups``; all null on no match.
+def split_groups(line: Column, joined: Column) -> tuple[Column, Column]:
+    """(matched, parts): whether the line matched, and its joined groups split apart."""
+    return (joined != line), F.split(joined, _SEP, -1)
+
+
+def field_columns(line: Column, matched: Column, parts: Column) -> list[Column]:
+    """Sixteen string columns from ``split_groups``; all null when the line does not match.
 
     Splitting the joined text is one pass over the line.  In the rare line
     whose fields themselves hold U+0001 the split does not give sixteen
     parts, and those rows fall back to one exact extraction per group.
     """
-    matched = joined != line
-    parts = F.split(joined, _SEP, -1)
     exact_split = F.size(parts) == 16
     cols = []
     for i, name in enumerate(FIELD_NAMES):

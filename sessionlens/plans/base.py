@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionlens.functions.logformat import LINE_PATTERN
 from sessionlens.operators.ingest import ingest_lines
 from sessionlens.operators.sessions import sessionize_gap
-from sessionlens.sources.tables import access_lines
+from sessionlens.sources.tables import access_lines, spread_for_parsing
 
 TIMEOUT_MS = 900_000
 
@@ -20,7 +20,7 @@ TIMEOUT_MS = 900_000
 def hits(spark: SparkSession, sf_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Typed hits of ``access_lines``: every valid line, verbatim copies included."""
     keep = ["line_id"] if keep is None else keep
-    lines = access_lines(spark, sf_dir, columns=sorted({*keep, "line"}))
+    lines = spread_for_parsing(access_lines(spark, sf_dir, columns=sorted({*keep, "line"})))
     return ingest_lines(lines, keep=keep)
 
 

@@ -13,25 +13,25 @@ from sessionlens.operators import metrics as M
 from sessionlens.operators import traffic as T
 from sessionlens.operators.ingest import parse_lines, quarantine_lines
 from sessionlens.plans.base import CLASSIFIED_LINES_SQL, HITS_SQL, PARSED_LINES_SQL, hits, labelled
-from sessionlens.sources.tables import access_lines, read_table
+from sessionlens.sources.tables import access_lines, read_table, spread_for_parsing
 
 HIT_COLUMNS = ["line_id", *FIELD_NAMES, "ts", "ts_ms"]
 
 
 def parse_access_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """line_id and the sixteen text fields of every line (nulls where it does not match)."""
-    return parse_lines(access_lines(spark, sf_dir, ["line_id", "line"]))
+    return parse_lines(spread_for_parsing(access_lines(spark, sf_dir, ["line_id", "line"])))
 
 
 def typed_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line's sixteen fields cast to their types (null where a number does not parse)."""
-    parsed = parse_lines(access_lines(spark, sf_dir, ["line_id", "line"]))
+    parsed = parse_lines(spread_for_parsing(access_lines(spark, sf_dir, ["line_id", "line"])))
     return parsed.select("line_id", *[typed(name, F.col(name)).alias(name) for name in FIELD_NAMES])
 
 
 def event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """line_id, ts_iso, ts, ts_ms for every matching line (ts null when the time is not a real instant)."""
-    parsed = parse_lines(access_lines(spark, sf_dir, ["line_id", "line"])).filter(F.col("ts_iso").isNotNull())
+    parsed = parse_lines(spread_for_parsing(access_lines(spark, sf_dir, ["line_id", "line"]))).filter(F.col("ts_iso").isNotNull())
     ts = iso_instant(F.col("ts_iso"))
     return parsed.select("line_id", "ts_iso", ts.alias("ts"), epoch_ms(ts).alias("ts_ms"))
 
@@ -43,7 +43,7 @@ def ingest_access_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """line_id, file_name, line, reason for every line that is not a hit."""
-    return quarantine_lines(access_lines(spark, sf_dir, ["line_id", "file_name", "line"]))
+    return quarantine_lines(spread_for_parsing(access_lines(spark, sf_dir, ["line_id", "file_name", "line"])))
 
 
 def dedupe_hits(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ recomputed from the raw logs.
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from sessionlens.operators.ingest import HIT_COLUMNS, classify_lines
 from sessionlens.operators.sessions import sessionize_gap
 from sessionlens.sinks.tsv import write_tsv
 from sessionlens.sources.log_text import log_lines
-from sessionlens.sources.tables import access_lines
+from sessionlens.sources.tables import access_lines, spread_for_parsing
 
 # Names of the eight stored datasets, in the order they are written.
 DATASETS = [
@@ -75,12 +76,16 @@ def publish_reports(
         "longestSessionTimePerIp": M.longest_session_per_visitor(durations),
     }
     base = out_dir.rstrip("/")
-    return {name: write_tsv(outputs[name], f"{base}/{name}", observe_rows=True) for name in DATASETS}
+    # The datasets only read the staged tables, so their writes run as
+    # concurrent Spark jobs and share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        futures = {name: pool.submit(write_tsv, outputs[name], f"{base}/{name}", True) for name in DATASETS}
+        return {name: futures[name].result() for name in DATASETS}
 
 
 def publish_session_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """dataset, rows: run the report job over ``access_lines`` into a fresh folder."""
-    lines = access_lines(spark, sf_dir, ["line_id", "file_name", "line"])
+    lines = spread_for_parsing(access_lines(spark, sf_dir, ["line_id", "file_name", "line"]))
     counts = publish_reports(spark, lines, scratch_dir(spark, "published-reports"))
     return spark.createDataFrame([(k, counts[k]) for k in DATASETS], "dataset string, rows bigint")
 
