@@ -7,10 +7,10 @@ Ingest ledger
 
 Session store
     A Parquet table of sessions (client_ip, session_id, end_ms, start_ms,
-    duration_ms), hash-bucketed by visitor.  New hits merge into it: the
-    stored sessions they touch are replaced by the merged sessions, whose
-    ids change when they start earlier.  Only the touched buckets are
-    rewritten, and applying the same hits twice changes nothing.
+    duration_ms), partitioned by the UTC day a session starts.  New hits
+    merge into it: the stored sessions they touch are replaced by the merged
+    sessions, whose ids change when they start earlier.  Only the days that
+    change are rewritten, and applying the same hits twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.logformat import utc_day
 from sessionlens.functions.session_ids import session_id
 from sessionlens.operators.sessions import sessionize_gap
 
@@ -26,7 +27,7 @@ LEDGER_SCHEMA = (
     "lines_committed bigint, logged_at timestamp"
 )
 SESSION_COLUMNS = ["client_ip", "session_id", "end_ms", "start_ms", "duration_ms"]
-STORE_BUCKETS = 64
+STORE_SCHEMA = "client_ip string, session_id string, end_ms bigint, start_ms bigint, duration_ms bigint, day date"
 
 
 def pending_deliveries(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -87,43 +88,50 @@ def merge_sessions(stored: DataFrame, new_hits: DataFrame, timeout_ms: int) -> D
     )
 
 
-def _bucket_of(col: str = "client_ip") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STORE_BUCKETS)).cast("int")
+def _start_day(col: str = "start_ms") -> F.Column:
+    return utc_day(F.col(col))
 
 
 def upsert_sessions(spark: SparkSession, store: str, new_hits: DataFrame, staging: str, timeout_ms: int) -> None:
-    """Merge ``new_hits`` into the session store at ``store``.
+    """Merge ``new_hits`` (client_ip, ts_ms) into the session store at ``store``.
 
-    Stored sessions near the new hits of their visitor (within the timeout
-    of the visitor's new time range) are merged with them; the rewritten
-    buckets are staged first, then swapped in with a dynamic partition
-    overwrite, so the store is never read and overwritten by one job.
+    The store is partitioned by the UTC day each session starts on.  Stored
+    sessions within the timeout of a visitor's new hits are merged with them;
+    only the days holding such sessions or the merged results are rewritten.
+    The rewritten days are staged first and then swapped in with a dynamic
+    partition overwrite, so the store is never read and overwritten by one job.
     """
-    hits = new_hits.select("client_ip", "ts_ms").withColumn("bucket", _bucket_of())
+    new_hits.select("client_ip", "ts_ms").write.mode("overwrite").parquet(f"{staging}/hits")
+    hits = spark.read.parquet(f"{staging}/hits")
     reach = hits.groupBy("client_ip").agg(F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"))
+    bounds = hits.agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
     try:
         stored = spark.read.parquet(store)
     except Exception:
-        stored = spark.createDataFrame([], "client_ip string, session_id string, end_ms bigint, start_ms bigint, duration_ms bigint, bucket int")
-    touched_buckets = hits.select("bucket").distinct()
-    in_buckets = stored.join(touched_buckets, "bucket", "left_semi")
-    near = (
-        in_buckets.join(reach, "client_ip", "left")
-        .withColumn(
-            "_near",
-            F.coalesce(
-                (F.col("end_ms") >= F.col("_lo") - timeout_ms) & (F.col("start_ms") <= F.col("_hi") + timeout_ms),
-                F.lit(False),
-            ),
-        )
+        stored = spark.createDataFrame([], STORE_SCHEMA)
+    # A pushed-down range on end/start skips row groups of sessions far from the new hits.
+    window = stored.filter(
+        (F.col("end_ms") >= bounds["lo"] - timeout_ms) & (F.col("start_ms") <= bounds["hi"] + timeout_ms)
+    )
+    near = window.join(reach, "client_ip", "left_semi").join(reach, "client_ip").filter(
+        (F.col("end_ms") >= F.col("_lo") - timeout_ms) & (F.col("start_ms") <= F.col("_hi") + timeout_ms)
+    ).select(*SESSION_COLUMNS, "day")
+    merged = merge_sessions(near, hits, timeout_ms).withColumn("day", _start_day())
+    near.write.mode("overwrite").parquet(f"{staging}/near")
+    near = spark.read.parquet(f"{staging}/near")
+    touched = near.select("day").union(merged.select("day")).distinct()
+    kept = stored.join(touched, "day", "left_semi").join(
+        near.select("client_ip", "start_ms"), ["client_ip", "start_ms"], "left_anti"
+    )
+    kept.select(*SESSION_COLUMNS, "day").unionByName(merged).write.mode("overwrite").partitionBy("day").parquet(
+        f"{staging}/days"
     )
-    kept = near.filter(~F.col("_near")).select(*SESSION_COLUMNS, "bucket")
-    merged = merge_sessions(near.filter(F.col("_near")), hits, timeout_ms).withColumn("bucket", _bucket_of())
-    kept.unionByName(merged).write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.parquet(f"{staging}/days")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("day")
         .parquet(store)
     )

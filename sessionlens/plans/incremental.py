@@ -12,6 +12,8 @@ day by day, merging late hits into the sessions they extend or join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from sessionlens.operators.store import (
     upsert_sessions,
 )
 from sessionlens.plans.base import SESSION_DURATIONS_SQL, TIMEOUT_MS
-from sessionlens.sources.tables import access_lines, read_table
+from sessionlens.sources.tables import access_lines, read_table, spread_for_parsing
 
 TAKEN_COLUMNS = ["line_id", "file_name", "line_no", "delivered_at"]
 
@@ -88,10 +90,12 @@ def incremental_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_session_store(spark: SparkSession, sf_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """The session store after merging each UTC day of deliveries in turn."""
     run = scratch_dir(spark, "session-store")
-    lines = access_lines(spark, sf_dir, ["line_id", "line", "delivered_at"]).withColumn("_day", _day("delivered_at"))
-    days = [r[0] for r in lines.select("_day").distinct().orderBy("_day").collect()]
+    lines = access_lines(spark, sf_dir, ["line_id", "line", "delivered_at"])
+    days = [r[0] for r in lines.select(_day("delivered_at").alias("d")).distinct().orderBy("d").collect()]
     for i, day in enumerate(days):
-        batch = ingest_lines(lines.filter(F.col("_day") == day), keep=["line_id"])
+        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+        delivered = (F.col("delivered_at") >= F.lit(start)) & (F.col("delivered_at") < F.lit(start + dt.timedelta(days=1)))
+        batch = ingest_lines(spread_for_parsing(lines.filter(delivered)), keep=["line_id"])
         upsert_sessions(spark, f"{run}/store", batch, f"{run}/staging/{i}", timeout_ms)
     if not days:
         return spark.createDataFrame([], "client_ip string, session_id string, end_ms bigint, start_ms bigint, duration_ms bigint")

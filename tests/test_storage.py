@@ -77,3 +77,32 @@ def test_upsert_is_idempotent_and_merges_late_hits(spark):
     upsert_sessions(spark, store, late, os.path.join(run, "s2"), 900_000)
     rows = spark.read.parquet(store).collect()
     assert [(r["start_ms"], r["end_ms"], r["duration_ms"]) for r in rows] == [(base, base + 1_500_000, 1_500_000)]
+
+
+def test_report_job_from_gzip_files(spark, capsys):
+    import gzip
+
+    from sessionlens.plans.publish import DATASETS, main
+
+    folder = _new_dir()
+    # Made up for the test: two delivered files, one with a damaged line.
+    line = (
+        '2024-01-01T00:00:{s:02d}.000100Z lb 192.0.2.{ip}:5000 10.0.0.1:80 0.1 0.2 0.3 200 200 0 9 '
+        '"GET https://shop.example.com:443/{p} HTTP/1.1" "UA" C T'
+    )
+    with gzip.open(os.path.join(folder, "a.log.gz"), "wt", encoding="utf-8") as f:
+        f.write("\n".join(line.format(s=s, ip=1, p="a") for s in range(3)) + "\n")
+    with gzip.open(os.path.join(folder, "b.log.gz"), "wt", encoding="utf-8") as f:
+        f.write(line.format(s=5, ip=2, p="b") + "\nnot a log line\n")
+    out = _new_dir()
+    main(["--input", folder, "--output", out, "--timeout", "15m"])
+    printed = dict(row.split("\t") for row in capsys.readouterr().out.strip().splitlines())
+    assert {k: int(v) for k, v in printed.items()} == {
+        "sessionizer": 4, "badrecords": 1, "ipDistSesions": 2, "morethantwo": 0,
+        "session_time_per_ip_per_session": 2, "avgSessionTimePerIp": 2,
+        "hitCnt_per_Disturl_per_session": 2, "longestSessionTimePerIp": 2,
+    }
+    for name in DATASETS:
+        assert os.path.isdir(os.path.join(out, name, "_schema"))
+    durations = read_tsv(spark, os.path.join(out, "session_time_per_ip_per_session"))
+    assert sorted(r["duration_ms"] for r in durations.collect()) == [0, 2000]
