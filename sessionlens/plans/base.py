@@ -67,12 +67,22 @@ SELECT line_id, file_name, line,
 FROM ({PARSED_LINES_SQL}) p
 """
 
+def instant_sql(micros: str) -> str:
+    """A TIMESTAMPTZ from epoch microseconds, exact and independent of the DuckDB time zone."""
+    return f"(TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds({micros}))"
+
+
+def utc_day_sql(ms: str) -> str:
+    """The UTC calendar day of epoch milliseconds, independent of the DuckDB time zone."""
+    return f"(DATE '1970-01-01' + CAST(({ms}) // 86400000 AS INTEGER))"
+
+
 # Typed hits: ingest_access_logs.
 HITS_SQL = f"""
 SELECT line_id, ts_iso, balancer, client_ip, client_port, backend_ip, backend_port,
        request_secs, backend_secs, response_secs, balancer_status, backend_status,
        received_bytes, sent_bytes, method, url, protocol,
-       make_timestamp(ts_us) AS ts, CAST(floor(ts_us / 1000) AS BIGINT) AS ts_ms
+       {instant_sql("ts_us")} AS ts, CAST(floor(ts_us / 1000) AS BIGINT) AS ts_ms
 FROM ({CLASSIFIED_LINES_SQL}) c
 WHERE ts_iso IS NOT NULL AND ts_us IS NOT NULL
 """

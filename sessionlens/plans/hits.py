@@ -12,7 +12,15 @@ from sessionlens.operators import hits as H
 from sessionlens.operators import metrics as M
 from sessionlens.operators import traffic as T
 from sessionlens.operators.ingest import parse_lines, quarantine_lines
-from sessionlens.plans.base import CLASSIFIED_LINES_SQL, HITS_SQL, PARSED_LINES_SQL, hits, labelled
+from sessionlens.plans.base import (
+    CLASSIFIED_LINES_SQL,
+    HITS_SQL,
+    PARSED_LINES_SQL,
+    hits,
+    instant_sql,
+    labelled,
+    utc_day_sql,
+)
 from sessionlens.sources.tables import access_lines, read_table, spread_for_parsing
 
 HIT_COLUMNS = ["line_id", *FIELD_NAMES, "ts", "ts_ms"]
@@ -147,7 +155,7 @@ SELECT line_id, ts_iso, balancer, client_ip, client_port, backend_ip, backend_po
        response_secs, balancer_status, backend_status, received_bytes, sent_bytes, method, url, protocol
 FROM ({CLASSIFIED_LINES_SQL}) c"""
 EVENT_TIME_SQL = f"""
-SELECT line_id, ts_iso, make_timestamp(ts_us) AS ts, CAST(floor(ts_us / 1000) AS BIGINT) AS ts_ms
+SELECT line_id, ts_iso, {instant_sql("ts_us")} AS ts, CAST(floor(ts_us / 1000) AS BIGINT) AS ts_ms
 FROM ({CLASSIFIED_LINES_SQL}) c WHERE ts_iso IS NOT NULL"""
 QUARANTINE_BAD_LINES_SQL = f"""
 SELECT line_id, file_name, line, CASE WHEN ts_iso IS NULL THEN 'format' ELSE 'time' END AS reason
@@ -184,12 +192,12 @@ SELECT line_id, client_ip, ts_ms, newest_ms, newest_ms - ts_ms AS behind_ms FROM
   FROM ({HITS_SQL}) h) x
 WHERE ts_ms < newest_ms - 3600000"""
 HOURLY_TRAFFIC_SQL = f"""
-SELECT make_timestamp((ts_ms // 3600000) * 3600000000) AS hour, balancer, count(*) AS hits,
+SELECT {instant_sql("(ts_ms // 3600000) * 3600000000")} AS hour, balancer, count(*) AS hits,
        count(DISTINCT client_ip) AS visitors, sum(sent_bytes) AS sent_bytes,
        count(*) FILTER (WHERE starts_with(balancer_status, '5')) AS errors
 FROM ({HITS_SQL}) h GROUP BY 1, 2"""
 UNIQUE_VISITORS_PER_DAY_SQL = f"""
-SELECT CAST(ts AS DATE) AS day, count(DISTINCT client_ip) AS visitors, count(*) AS hits
+SELECT {utc_day_sql("ts_ms")} AS day, count(DISTINCT client_ip) AS visitors, count(*) AS hits
 FROM ({HITS_SQL}) h GROUP BY 1"""
 TOP_URLS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY hits DESC, url) AS INTEGER) AS rank, url, hits, visitors FROM (

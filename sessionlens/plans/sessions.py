@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import metrics as M
-from sessionlens.operators.ingest import ingest_lines
 from sessionlens.operators.sessions import sessionize_anchored, sessionize_gap
 from sessionlens.plans.base import (
     HITS_SQL,
@@ -18,9 +17,10 @@ from sessionlens.plans.base import (
     TIMEOUT_MS,
     gap_sessions_sql,
     hits,
+    instant_sql,
     labelled,
+    utc_day_sql,
 )
-from sessionlens.sources.tables import access_lines
 
 LABELLED_COLUMNS = [
     "line_id", "ts_iso", "balancer", "client_ip", "client_port", "backend_ip", "backend_port",
@@ -259,11 +259,11 @@ SELECT bucket_start_ms, count(*) AS sessions, count(*) / sum(count(*)) OVER () A
               WHEN duration_ms >= 1000 THEN 1000 WHEN duration_ms >= 1 THEN 1 ELSE 0 END AS BIGINT) AS bucket_start_ms
   FROM ({SESSION_DURATIONS_SQL}) d) b GROUP BY bucket_start_ms"""
 SESSIONS_STARTED_PER_HOUR_SQL = f"""
-SELECT make_timestamp((start_ms // 3600000) * 3600000 * 1000) AS hour, count(*) AS sessions,
+SELECT {instant_sql("(start_ms // 3600000) * 3600000000")} AS hour, count(*) AS sessions,
        count(DISTINCT client_ip) AS visitors
 FROM ({SESSION_DURATIONS_SQL}) d GROUP BY 1"""
 SESSIONS_PER_DAY_SQL = f"""
-SELECT CAST(make_timestamp((start_ms // 86400000) * 86400000 * 1000) AS DATE) AS day, count(*) AS sessions,
+SELECT {utc_day_sql("start_ms")} AS day, count(*) AS sessions,
        count(DISTINCT client_ip) AS visitors, CAST(sum(duration_ms) // count(*) AS BIGINT) AS avg_ms
 FROM ({SESSION_DURATIONS_SQL}) d GROUP BY 1"""
 SESSION_COUNT_BY_TIMEOUT_SQL = " UNION ALL ".join(

@@ -33,8 +33,7 @@ def _not_heartbeat() -> Column:
 
 def classified_stream(lines: DataFrame) -> DataFrame:
     """Every data line with the typed hit columns and ``reason`` (null for a hit); heartbeats dropped."""
-    rows = classify_lines(lines.filter(F.col("clock").isNull()), keep=["line_id", "file_name"])
-    return rows
+    return classify_lines(lines.filter(F.col("clock").isNull()), keep=["line_id", "file_name"])
 
 
 def hit_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sessionlens.functions.periods import timeout_ms
 from sessionlens.operators.ingest import classify_lines, ingest_lines, parse_lines, quarantine_lines

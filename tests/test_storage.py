@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sessionlens.operators.ingest import ingest_lines
 from sessionlens.operators.store import LEDGER_SCHEMA, upsert_sessions
 from sessionlens.plans.incremental import ingest_pending
 from sessionlens.sinks.tsv import read_tsv, write_tsv
