@@ -53,39 +53,33 @@ FIELD_NAMES = [name for name, _ in FIELDS]
 ISO_UTC_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 
-# Joins the sixteen groups in one regex pass.  A matching line always loses
-# characters (15 separators replace at least 17 delimiters), so "unchanged"
-# means "did not match".
-_SEP = "\u0001"
-_JOINED_GROUPS = _SEP.join(f"${i}" for i in range(1, 17))
+# Joins the sixteen groups with single spaces in one regex pass.  No group but
+# the last can hold a space, and the last holds one only when it is "- ", so
+# splitting on spaces gives the groups back exactly: sixteen parts, or
+# seventeen when the protocol is "- ".  A matching line always loses
+# characters (15 spaces replace at least 17 delimiters), so "unchanged" means
+# "did not match".
+_JOINED_GROUPS = " ".join(f"${i}" for i in range(1, 17))
 
 
 def joined_groups(line: Column) -> Column:
-    """The sixteen groups joined by U+0001, or the line itself when it does not match."""
+    """The sixteen groups joined by spaces, or the line itself when it does not match."""
     return F.regexp_replace(line, F.lit(WHOLE_LINE_PATTERN), F.lit(_JOINED_GROUPS))
 
 
 def split_groups(line: Column, joined: Column) -> tuple[Column, Column]:
     """(matched, parts): whether the line matched, and its joined groups split apart."""
-    return (joined != line), F.split(joined, _SEP, -1)
+    return (joined != line), F.split(joined, " ", -1)
 
 
-def field_columns(line: Column, matched: Column, parts: Column) -> list[Column]:
-    """Sixteen string columns from ``split_groups``; all null when the line does not match.
-
-    Splitting the joined text is one pass over the line.  In the rare line
-    whose fields themselves hold U+0001 the split does not give sixteen
-    parts, and those rows fall back to one exact extraction per group.
-    """
-    exact_split = F.size(parts) == 16
+def field_columns(matched: Column, parts: Column) -> list[Column]:
+    """Sixteen string columns from ``split_groups``; all null when the line does not match."""
     cols = []
     for i, name in enumerate(FIELD_NAMES):
-        value = (
-            F.when(~matched, F.lit(None).cast("string"))
-            .when(exact_split, F.get(parts, i))
-            .otherwise(F.regexp_extract(line, WHOLE_LINE_PATTERN, i + 1))
-        )
-        cols.append(value.alias(name))
+        value = F.get(parts, i)
+        if i == len(FIELD_NAMES) - 1:
+            value = F.when(F.size(parts) == 17, F.lit("- ")).otherwise(value)
+        cols.append(F.when(matched, value).alias(name))
     return cols
 
 

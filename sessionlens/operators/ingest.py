@@ -33,8 +33,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     line = F.col(line_col)
     staged = lines.select(*keep, line.alias("_line"), joined_groups(line).alias("_joined"))
     matched, parts = split_groups(F.col("_line"), F.col("_joined"))
-    split = staged.select(*keep, "_line", matched.alias("_matched"), parts.alias("_parts"))
-    return split.select(*keep, *field_columns(F.col("_line"), F.col("_matched"), F.col("_parts")))
+    split = staged.select(*keep, matched.alias("_matched"), parts.alias("_parts"))
+    return split.select(*keep, *field_columns(F.col("_matched"), F.col("_parts")))
 
 
 def _classified(lines: DataFrame, line_col: str, keep: list[str], keep_line: bool = True) -> DataFrame:

@@ -90,11 +90,14 @@ def test_fraction_digits_and_truncation(spark):
     assert got == [(1437586924834, 834900), (1437586924000, 0), (1437586924100, 100000), (1437586924123, 123456)]
 
 
-def test_field_holding_the_join_separator(spark):
-    # Made up for the test: a URL holding U+0001, which must survive the one-pass split.
-    line = BASE.replace("/a?x=1", "/a\u0001b")
-    out = parse_lines(spark.createDataFrame([(1, line)], "line_id long, line string")).first()
-    assert out["url"] == "https://shop.example.com:443/a\u0001b" and out["protocol"] == "HTTP/1.1"
+def test_fields_with_odd_characters_and_empty_groups(spark):
+    # Made up for the test: control and non-ASCII characters inside fields, and empty groups.
+    odd = BASE.replace("/a?x=1", "/a\u0001b\tc\u00e9").replace("HTTP/1.1", "")
+    dash = BASE.replace(REQUEST, '"- - - "')
+    rows = [(1, odd), (2, dash)]
+    out = {r["line_id"]: r for r in parse_lines(spark.createDataFrame(rows, "line_id long, line string")).collect()}
+    assert out[1]["url"] == "https://shop.example.com:443/a\u0001b\tc\u00e9" and out[1]["protocol"] == ""
+    assert (out[2]["method"], out[2]["url"], out[2]["protocol"]) == ("-", "-", "- ")
 
 
 def test_timeout_periods():
