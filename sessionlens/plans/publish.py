@@ -2,7 +2,8 @@
 
 Run it from the command line::
 
-    spark-submit -m sessionlens.plans.publish --input <log folder> --output <folder> [--timeout 15m]
+    spark-submit --py-files sessionlens.zip sessionlens/plans/publish.py \
+        --input <log folder> --output <folder> [--timeout 15m]
 
 or call ``publish_reports`` with a DataFrame of lines.  The job parses every
 line once, sessionizes the valid hits once, and derives all datasets from
