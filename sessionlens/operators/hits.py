@@ -74,28 +74,64 @@ def first_hits_per_visitor(hits: DataFrame, n: int = 2, key: str = KEY) -> DataF
     return hits.withColumn("hit_no", F.row_number().over(w).cast("long")).filter(F.col("hit_no") <= n)
 
 
+def with_previous(
+    df: DataFrame, key: str, order: list[str], carried: list[str], bucket: Column, out: str = "_prev"
+) -> DataFrame:
+    """Add ``out``: a struct of ``carried`` from the previous row of the same key in ``order``.
+
+    The previous row is found inside (key, bucket) partitions; for a bucket's
+    first row it is the last row of the key's previous non-empty bucket,
+    taken from a per-bucket summary.  ``bucket`` must not decrease along
+    ``order``.  Null for a key's first row.
+    """
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    row = F.struct(*[F.col(c) for c in carried])
+    local = b.withColumn("_local_prev", F.lag(row).over(w))
+    position = F.struct(*[F.col(c) for c in order])
+    last = local.groupBy(key, "_bucket").agg(F.max_by(row, position).alias("_last"))
+    entry = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_entry"))
+    joined = local.join(entry, [key, "_bucket"])
+    return joined.withColumn(out, F.coalesce("_local_prev", "_entry")).drop("_bucket", "_local_prev", "_entry")
+
+
 def out_of_order_hits(
     hits: DataFrame, key: str = KEY, arrival: str = "line_id", bucket: int = 1 << 20
 ) -> DataFrame:
     """Hits whose ts_ms is below that of the visitor's previous hit in arrival order.
 
     Columns: line_id, client_ip, ts_ms, prev_line_id, prev_ts_ms.  The
-    previous arrival is found inside (visitor, arrival bucket); for a
-    bucket's first hit it is the last hit of the visitor's previous
-    non-empty bucket, taken from a per-bucket summary.
+    previous arrival comes from ``with_previous`` over arrival-order buckets.
     """
-    b = hits.select(key, arrival, "ts_ms").withColumn("_bucket", _bucket(F.col(arrival), bucket))
-    w = Window.partitionBy(key, "_bucket").orderBy(arrival)
-    local = b.withColumn("_prev", F.lag(F.struct(arrival, "ts_ms")).over(w))
-    last = local.groupBy(key, "_bucket").agg(F.max_by(F.struct(arrival, "ts_ms"), F.col(arrival)).alias("_last"))
-    by_key = Window.partitionBy(key).orderBy("_bucket")
-    entry = last.select(key, "_bucket", F.lag("_last").over(by_key).alias("_entry"))
-    joined = local.join(entry, [key, "_bucket"]).withColumn("_p", F.coalesce("_prev", "_entry"))
-    return joined.filter(F.col("ts_ms") < F.col("_p.ts_ms")).select(
+    narrow = hits.select(key, arrival, "ts_ms")
+    prev = with_previous(narrow, key, [arrival], [arrival, "ts_ms"], _bucket(F.col(arrival), bucket), "_p")
+    return prev.filter(F.col("ts_ms") < F.col("_p.ts_ms")).select(
         arrival, key, "ts_ms", F.col(f"_p.{arrival}").alias(f"prev_{arrival}"), F.col("_p.ts_ms").alias("prev_ts_ms")
     )
 
 
+# Lower bounds, in ms, of the gap-length buckets: 0, 1 s, 10 s, 1 min, 5 min, 15 min, 30 min, 1 h, 6 h, 1 day.
+GAP_BUCKETS_MS = [0, 1_000, 10_000, 60_000, 300_000, 900_000, 1_800_000, 3_600_000, 21_600_000, 86_400_000]
+
+
+def gap_distribution(hits: DataFrame, bounds: list[int] = GAP_BUCKETS_MS, key: str = KEY) -> DataFrame:
+    """bucket_start_ms, gaps, share: gaps between a visitor's consecutive hits, by length.
+
+    Consecutive in (ts_ms, line_id) order; the previous hit is found per
+    (visitor, hour) with ``with_previous``.  Shows how the session count
+    would react to the timeout before choosing it.
+    """
+    narrow = hits.select(key, "line_id", "ts_ms")
+    prev = with_previous(narrow, key, ["ts_ms", "line_id"], ["ts_ms"], _bucket(F.col("ts_ms"), 3_600_000), "_p")
+    gaps = prev.filter(F.col("_p").isNotNull()).select((F.col("ts_ms") - F.col("_p.ts_ms")).alias("gap_ms"))
+    bucket = F.lit(bounds[0])
+    for bound in bounds[1:]:
+        bucket = F.when(F.col("gap_ms") >= bound, F.lit(bound)).otherwise(bucket)
+    counted = gaps.groupBy(bucket.cast("long").alias("bucket_start_ms")).agg(F.count(F.lit(1)).alias("gaps"))
+    total = gaps.select(F.count(F.lit(1))).scalar()
+    return counted.withColumn("share", F.col("gaps") / total)
+
+
 def late_arrivals(hits: DataFrame, lateness_ms: int = 3_600_000, arrival: str = "line_id", bucket: int = 1 << 20) -> DataFrame:
     """Hits more than ``lateness_ms`` behind the newest hit that arrived before them.
 

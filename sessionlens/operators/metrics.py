@@ -238,3 +238,10 @@ def sessions_per_day(durations: DataFrame) -> DataFrame:
         F.count_distinct(KEY).alias("visitors"),
         int_div("sum(duration_ms)", "count(1)").alias("avg_ms"),
     )
+
+
+def error_sessions_per_visitor(labelled: DataFrame, key: str = KEY, start: str = START) -> DataFrame:
+    """client_ip, sessions, error_sessions: sessions with at least one 5xx answer from the balancer."""
+    failed = F.coalesce(F.col("balancer_status").startswith("5"), F.lit(False))
+    per = labelled.groupBy(key, start).agg(F.max(failed.cast("int")).alias("_failed"))
+    return per.groupBy(key).agg(F.count(F.lit(1)).alias("sessions"), F.sum("_failed").cast("long").alias("error_sessions"))

@@ -96,6 +96,11 @@ def out_of_order_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return H.out_of_order_hits(hits(spark, sf_dir))
 
 
+def session_gap_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long visitors pause between consecutive hits, in length buckets."""
+    return H.gap_distribution(hits(spark, sf_dir))
+
+
 def late_arrivals_report(spark: SparkSession, sf_dir: str, lateness_ms: int = 3_600_000) -> DataFrame:
     return H.late_arrivals(hits(spark, sf_dir), lateness_ms)
 
@@ -185,6 +190,15 @@ SELECT line_id, client_ip, ts_ms, prev_line_id, prev_ts_ms FROM (
          lag(line_id) OVER w AS prev_line_id, lag(ts_ms) OVER w AS prev_ts_ms
   FROM ({HITS_SQL}) h WINDOW w AS (PARTITION BY client_ip ORDER BY line_id)) x
 WHERE ts_ms < prev_ts_ms"""
+SESSION_GAP_DISTRIBUTION_SQL = f"""
+SELECT bucket_start_ms, count(*) AS gaps, count(*) / sum(count(*)) OVER () AS share FROM (
+  SELECT CAST(CASE WHEN gap >= 86400000 THEN 86400000 WHEN gap >= 21600000 THEN 21600000
+              WHEN gap >= 3600000 THEN 3600000 WHEN gap >= 1800000 THEN 1800000 WHEN gap >= 900000 THEN 900000
+              WHEN gap >= 300000 THEN 300000 WHEN gap >= 60000 THEN 60000 WHEN gap >= 10000 THEN 10000
+              WHEN gap >= 1000 THEN 1000 ELSE 0 END AS BIGINT) AS bucket_start_ms
+  FROM (SELECT ts_ms - lag(ts_ms) OVER (PARTITION BY client_ip ORDER BY ts_ms, line_id) AS gap FROM ({HITS_SQL}) h) g
+  WHERE gap IS NOT NULL) b
+GROUP BY bucket_start_ms"""
 LATE_ARRIVALS_REPORT_SQL = f"""
 SELECT line_id, client_ip, ts_ms, newest_ms, newest_ms - ts_ms AS behind_ms FROM (
   SELECT line_id, client_ip, ts_ms,

@@ -116,6 +116,11 @@ def bounce_rate_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.bounce_rate_per_visitor(session_summary(spark, sf_dir))
 
 
+def error_sessions_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per visitor: sessions, and how many of them met a 5xx answer from the balancer."""
+    return M.error_sessions_per_visitor(labelled(spark, sf_dir))
+
+
 def session_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.session_length_histogram(session_durations(spark, sf_dir))
 
@@ -252,6 +257,11 @@ BOUNCE_RATE_PER_VISITOR_SQL = f"""
 SELECT client_ip, count(*) AS sessions, count(*) FILTER (WHERE hits = 1) AS single_hit,
        (count(*) FILTER (WHERE hits = 1)) / count(*) AS bounce_rate
 FROM ({SESSION_SUMMARY_SQL}) x GROUP BY client_ip"""
+ERROR_SESSIONS_PER_VISITOR_SQL = f"""
+SELECT client_ip, count(*) AS sessions, CAST(sum(failed) AS BIGINT) AS error_sessions FROM (
+  SELECT client_ip, session_id, max(CASE WHEN starts_with(balancer_status, '5') THEN 1 ELSE 0 END) AS failed
+  FROM ({LABELLED_HITS_SQL}) s GROUP BY client_ip, session_id) x
+GROUP BY client_ip"""
 SESSION_LENGTH_HISTOGRAM_SQL = f"""
 SELECT bucket_start_ms, count(*) AS sessions, count(*) / sum(count(*)) OVER () AS share FROM (
   SELECT CAST(CASE WHEN duration_ms >= 3600000 THEN 3600000 WHEN duration_ms >= 600000 THEN 600000

@@ -26,6 +26,7 @@ CASES = [
     (hits.first_hits_per_visitor, hits.FIRST_HITS_PER_VISITOR_SQL),
     (hits.out_of_order_hits, hits.OUT_OF_ORDER_HITS_SQL),
     (hits.late_arrivals_report, hits.LATE_ARRIVALS_REPORT_SQL),
+    (hits.session_gap_distribution, hits.SESSION_GAP_DISTRIBUTION_SQL),
     (hits.hourly_traffic, hits.HOURLY_TRAFFIC_SQL),
     (hits.unique_visitors_per_day, hits.UNIQUE_VISITORS_PER_DAY_SQL),
     (hits.top_urls, hits.TOP_URLS_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (sessions.exit_pages, sessions.EXIT_PAGES_SQL),
     (sessions.bounce_rate_per_visitor, sessions.BOUNCE_RATE_PER_VISITOR_SQL),
     (sessions.session_length_histogram, sessions.SESSION_LENGTH_HISTOGRAM_SQL),
+    (sessions.error_sessions_per_visitor, sessions.ERROR_SESSIONS_PER_VISITOR_SQL),
     (sessions.sessions_started_per_hour, sessions.SESSIONS_STARTED_PER_HOUR_SQL),
     (sessions.sessions_per_day, sessions.SESSIONS_PER_DAY_SQL),
     (sessions.session_count_by_timeout, sessions.SESSION_COUNT_BY_TIMEOUT_SQL),
