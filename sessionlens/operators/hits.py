@@ -128,8 +128,8 @@ def gap_distribution(hits: DataFrame, bounds: list[int] = GAP_BUCKETS_MS, key: s
     for bound in bounds[1:]:
         bucket = F.when(F.col("gap_ms") >= bound, F.lit(bound)).otherwise(bucket)
     counted = gaps.groupBy(bucket.cast("long").alias("bucket_start_ms")).agg(F.count(F.lit(1)).alias("gaps"))
-    total = gaps.select(F.count(F.lit(1))).scalar()
-    return counted.withColumn("share", F.col("gaps") / total)
+    # The grouped result has at most one row per bucket bound, so one window over it is small.
+    return counted.withColumn("share", F.col("gaps") / F.sum("gaps").over(Window.partitionBy()))
 
 
 def late_arrivals(hits: DataFrame, lateness_ms: int = 3_600_000, arrival: str = "line_id", bucket: int = 1 << 20) -> DataFrame:

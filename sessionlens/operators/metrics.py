@@ -111,9 +111,15 @@ def most_engaged_visitors(longest: DataFrame, k: int = 10) -> DataFrame:
     return top_k(longest, [F.desc("longest_ms"), F.asc(KEY)], k, [KEY, "longest_ms"])
 
 
-def most_engaged_by_average(avg: DataFrame, per_visitor: DataFrame, k: int = 10, min_sessions: int = 2) -> DataFrame:
-    """rank, client_ip, avg_ms, sessions: visitors with enough sessions, by average session time."""
-    kept = avg.join(per_visitor.filter(F.col("sessions") >= min_sessions), KEY)
+def most_engaged_by_average(durations: DataFrame, k: int = 10, min_sessions: int = 2) -> DataFrame:
+    """rank, client_ip, avg_ms, sessions: visitors with enough sessions, by average session time.
+
+    Session count and average come from one aggregation of the durations.
+    """
+    per = durations.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("sessions"), int_div("sum(duration_ms)", "count(1)").alias("avg_ms")
+    )
+    kept = per.filter(F.col("sessions") >= min_sessions)
     return top_k(kept, [F.desc("avg_ms"), F.asc(KEY)], k, [KEY, "avg_ms", "sessions"])
 
 
@@ -220,8 +226,8 @@ def session_length_histogram(durations: DataFrame, bounds: list[int] = LENGTH_BU
     counted = durations.groupBy(bucket.cast("long").alias("bucket_start_ms")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
-    total = durations.select(F.count(F.lit(1))).scalar()
-    return counted.withColumn("share", F.col("sessions") / total)
+    # The grouped result has at most one row per bucket bound, so one window over it is small.
+    return counted.withColumn("share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy()))
 
 
 def sessions_started_per_hour(durations: DataFrame) -> DataFrame:

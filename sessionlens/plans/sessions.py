@@ -86,10 +86,7 @@ def most_engaged_visitors(spark: SparkSession, sf_dir: str, k: int = 10) -> Data
 
 
 def most_engaged_by_average(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    durations = session_durations(spark, sf_dir)
-    return M.most_engaged_by_average(
-        M.avg_session_per_visitor(durations), M.sessions_per_visitor(durations), k
-    )
+    return M.most_engaged_by_average(session_durations(spark, sf_dir), k)
 
 
 def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,17 +184,24 @@ def anchored_session_durations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gap_vs_anchored_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per visitor: session counts and longest session under both rules, from one scan."""
+    """Per visitor: session counts and longest session under both rules, from one scan.
+
+    Anchored sessions nest inside gap sessions, so one chain of aggregations
+    (anchored session, then gap session, then visitor) yields both rules.
+    """
     narrow = hits(spark, sf_dir).select("client_ip", "ts_ms")
     both = sessionize_anchored(narrow, TIMEOUT_MS, id_col=None, gap_col="gap_start_ms")
-    gap = both.groupBy("client_ip", "gap_start_ms").agg(
-        (F.max("ts_ms") - F.col("gap_start_ms")).alias("d")
-    ).groupBy("client_ip").agg(F.count(F.lit(1)).alias("gap_sessions"), F.max("d").alias("longest_gap_ms"))
-    anchored = both.groupBy("client_ip", "session_start_ms").agg(
-        (F.max("ts_ms") - F.col("session_start_ms")).alias("d")
-    ).groupBy("client_ip").agg(F.count(F.lit(1)).alias("anchored_sessions"), F.max("d").alias("longest_anchored_ms"))
-    return gap.join(anchored, "client_ip").select(
-        "client_ip", "gap_sessions", "anchored_sessions", "longest_gap_ms", "longest_anchored_ms"
+    anchored = both.groupBy("client_ip", "gap_start_ms", "session_start_ms").agg(F.max("ts_ms").alias("end_ms"))
+    gap = anchored.groupBy("client_ip", "gap_start_ms").agg(
+        F.count(F.lit(1)).alias("anchored"),
+        F.max("end_ms").alias("gap_end_ms"),
+        F.max(F.col("end_ms") - F.col("session_start_ms")).alias("longest_anchored"),
+    )
+    return gap.groupBy("client_ip").agg(
+        F.count(F.lit(1)).alias("gap_sessions"),
+        F.sum("anchored").alias("anchored_sessions"),
+        F.max(F.col("gap_end_ms") - F.col("gap_start_ms")).alias("longest_gap_ms"),
+        F.max("longest_anchored").alias("longest_anchored_ms"),
     )
 
 
