@@ -55,7 +55,7 @@ def number_hits(hits: DataFrame, key: str = KEY, bucket_us: int = 3_600_000_000,
     b = hits.withColumn("_bucket", _bucket(F.unix_micros("ts"), bucket_us))
     w = Window.partitionBy(key, "_bucket").orderBy("ts", "line_id")
     local = b.withColumn("_local_no", F.row_number().over(w))
-    counts = local.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     numbered = local.join(offsets, [key, "_bucket"])
@@ -89,7 +89,7 @@ def with_previous(
     row = F.struct(*[F.col(c) for c in carried])
     local = b.withColumn("_local_prev", F.lag(row).over(w))
     position = F.struct(*[F.col(c) for c in order])
-    last = local.groupBy(key, "_bucket").agg(F.max_by(row, position).alias("_last"))
+    last = b.groupBy(key, "_bucket").agg(F.max_by(row, position).alias("_last"))
     entry = last.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_entry"))
     joined = local.join(entry, [key, "_bucket"])
     return joined.withColumn(out, F.coalesce("_local_prev", "_entry")).drop("_bucket", "_local_prev", "_entry")

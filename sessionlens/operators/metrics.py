@@ -152,8 +152,15 @@ def session_summary(
     )
 
 
-def visitor_profile(labelled: DataFrame, key: str = KEY, start: str = START, url: str = "url") -> DataFrame:
-    """One engagement row per visitor: hits, sessions, total/avg/longest time, URLs, first/last seen."""
+def visitor_profile(
+    labelled: DataFrame, hits: DataFrame | None = None, key: str = KEY, start: str = START, url: str = "url"
+) -> DataFrame:
+    """One engagement row per visitor: hits, sessions, total/avg/longest time, URLs, first/last seen.
+
+    Distinct URLs per visitor need no sessions; pass the unlabelled ``hits``
+    so that branch skips the sessionizer.  Both branches end grouped by the
+    visitor, so their join needs no further shuffle.
+    """
     per_session = labelled.groupBy(key, start).agg(
         F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("hits")
     )
@@ -165,7 +172,7 @@ def visitor_profile(labelled: DataFrame, key: str = KEY, start: str = START, url
         F.min(start).alias("first_ms"),
         F.max("end_ms").alias("last_ms"),
     )
-    urls = labelled.groupBy(key).agg(F.count_distinct(url).alias("unique_urls"))
+    urls = (labelled if hits is None else hits).groupBy(key).agg(F.count_distinct(url).alias("unique_urls"))
     return per_visitor.join(urls, key).select(
         key,
         "hits",

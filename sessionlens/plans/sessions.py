@@ -94,7 +94,7 @@ def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def visitor_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return M.visitor_profile(labelled(spark, sf_dir))
+    return M.visitor_profile(labelled(spark, sf_dir), hits(spark, sf_dir))
 
 
 def session_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
