@@ -16,12 +16,11 @@ Anchored (``sessionize_anchored``)
 Both label a session ``<first hit ms>.<md5 of the key>`` and keep every hit.
 
 Scale: one visitor (a shared NAT address, a crawler) may own a large share of
-all hits, so neither rule sends a visitor's whole history to one task.  The
-gap rule works on (visitor, time bucket) pairs and stitches buckets together
+all hits, so neither rule sends a visitor's raw hits to one task.  The gap
+rule works on (visitor, time bucket) pairs and stitches buckets together
 through a per-bucket summary that is small next to the hits.  The anchored
-rule's chain of anchors restarts at every gap session (a gap longer than the
-timeout always opens an anchored session too), so it only scans each gap
-session in order.
+rule, whose every anchor depends on the one before, walks a per-visitor
+bitmap summary of occupied milliseconds instead of the hits themselves.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from sessionlens.functions.periods import timeout_ms as parse_timeout
 from sessionlens.functions.session_ids import session_id
@@ -103,57 +102,67 @@ def sessionize_gap(
     return labelled
 
 
-def _anchor_scan(timeout: int, group_cols: list[str], time_col: str, out_col: str):
-    """Arrow batch scan over rows sorted by (group, time) that assigns anchors.
+# Milliseconds covered by one Spark bitmap (32768 bits of 1 ms each).
+CHUNK_MS = 32_768
 
-    State carried between batches is one group key and one anchor, so memory
-    stays constant however long a group is.  Inside a batch the work is
-    vectorised: a group whose span fits in the timeout takes its first time
-    as anchor; longer groups jump from anchor to anchor by binary search, one
-    step per anchored session.
+
+def _anchor_walk(timeout: int, key: str, key_type: pa.DataType):
+    """Arrow scan over one visitor's occupied chunks in time order, emitting anchors per chunk.
+
+    Each input row is (key, _chunk, _first, _last, _bits): the first and last
+    hit time of a 32768-ms chunk and a bitmap of the milliseconds holding
+    hits.  State is the anchor in effect; a chunk's bitmap is unpacked only
+    when the next anchor falls strictly inside it.  Output per chunk: the
+    anchor in effect when the chunk starts (``_carry``) and the anchors that
+    fall inside it (``_anchors``).  The closure refers only to numpy and
+    pyarrow, so Python workers need nothing else to run it.
     """
+    chunk_ms = CHUNK_MS
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prev_key: tuple | None = None
-        prev_anchor = 0
+    def first_after(bits: bytes, chunk: int, target: int) -> int:
+        positions = np.flatnonzero(np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little"))
+        times = (chunk - 1) * chunk_ms + 1 + positions
+        return int(times[np.searchsorted(times, target, side="right")])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = object()
+        anchor = None
         for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            ts = batch.column(time_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            boundary = np.zeros(n, dtype=bool)
-            boundary[0] = True
-            if n > 1:
-                for name in group_cols:
-                    col = batch.column(name)
-                    differs = pc.fill_null(pc.not_equal(col.slice(1), col.slice(0, n - 1)), True)
-                    boundary[1:] |= differs.to_numpy(zero_copy_only=False)
-            continues = prev_key == tuple(batch.column(c)[0].as_py() for c in group_cols)
-
-            seg_starts = np.flatnonzero(boundary)
-            seg_ends = np.append(seg_starts[1:], n)
-            first = ts[seg_starts]
-            simple = ts[seg_ends - 1] - first <= timeout
-            if continues:
-                simple[0] = False
-            anchors = np.repeat(first, seg_ends - seg_starts)
-            for idx in np.flatnonzero(~simple):
-                s, e = int(seg_starts[idx]), int(seg_ends[idx])
-                seg = ts[s:e]
-                anchor = prev_anchor if (idx == 0 and continues) else int(seg[0])
-                pos = 0
-                while True:
-                    stop = int(np.searchsorted(seg, anchor + timeout, side="right"))
-                    anchors[s + pos : s + stop] = anchor
-                    if stop >= e - s:
-                        break
-                    pos = stop
-                    anchor = int(seg[pos])
-            prev_key = tuple(batch.column(c)[n - 1].as_py() for c in group_cols)
-            prev_anchor = int(anchors[n - 1])
-            yield batch.append_column(out_col, pa.array(anchors, type=pa.int64()))
-
-    return scan
+            keys = batch.column(key).to_pylist()
+            chunks = batch.column("_chunk").to_pylist()
+            firsts = batch.column("_first").to_pylist()
+            lasts = batch.column("_last").to_pylist()
+            bitmaps = batch.column("_bits")
+            carries: list = []
+            found_lists: list = []
+            for i, k in enumerate(keys):
+                if k != current:
+                    current, anchor = k, None
+                carries.append(anchor)
+                found = []
+                first, last = firsts[i], lasts[i]
+                if anchor is None or first > anchor + timeout:
+                    nxt = first
+                elif last <= anchor + timeout:
+                    nxt = None
+                else:
+                    nxt = first_after(bitmaps[i].as_py(), chunks[i], anchor + timeout)
+                while nxt is not None:
+                    found.append(nxt)
+                    anchor = nxt
+                    nxt = first_after(bitmaps[i].as_py(), chunks[i], anchor + timeout) if last > anchor + timeout else None
+                found_lists.append(found)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(keys, type=key_type),
+                    pa.array(chunks, type=pa.int64()),
+                    pa.array(carries, type=pa.int64()),
+                    pa.array(found_lists, type=pa.list_(pa.int64())),
+                ],
+                names=[key, "_chunk", "_carry", "_anchors"],
+            )
+
+    return walk
 
 
 def sessionize_anchored(
@@ -163,27 +172,44 @@ def sessionize_anchored(
     time_ms: str = "ts_ms",
     start_col: str = "session_start_ms",
     id_col: str | None = "session_id",
-    bucket_ms: int = DEFAULT_BUCKET_MS,
-    gap_col: str | None = None,
 ) -> DataFrame:
     """Label each hit with its anchored session (no session outlasts the timeout).
 
-    Adds ``start_col`` (the anchor's epoch ms) and the session id; with
-    ``gap_col`` it also keeps the start of the hit's inactivity-gap session,
-    so both rules come from one pass.  Pass only the columns you need: they
-    all travel through the Arrow scan.
+    Adds ``start_col`` (the anchor's epoch ms) and the session id.  Times
+    must be positive epoch milliseconds; ``key`` must not be null.
 
-    Plan: gap sessions first (see ``sessionize_gap``), because every gap
-    session starts a fresh chain of anchors; then one exchange on (key, gap
-    session), a sort inside partitions and a constant-memory Arrow scan.
+    Plan: the hits are first reduced to one row per (visitor, 32768-ms
+    chunk): first and last time plus a bitmap of occupied milliseconds, a
+    combinable aggregate.  One ordered Arrow scan per visitor walks those
+    chunks from anchor to anchor; its input is bounded by the visitor's time
+    span, not by its number of hits.  The anchors per chunk are joined back
+    to the hits on (visitor, chunk), and each hit takes the latest anchor at
+    or before it, computed in the JVM.
     """
     timeout = parse_timeout(timeout_ms)
-    gap = sessionize_gap(hits, timeout, key, time_ms, bucket_ms, start_col="_gap_start", id_col=None)
-    ordered = gap.repartition(key, "_gap_start").sortWithinPartitions(key, "_gap_start", time_ms)
-    out_schema = StructType([*ordered.schema.fields, StructField(start_col, LongType(), False)])
-    scanned = ordered.mapInArrow(_anchor_scan(timeout, [key, "_gap_start"], time_ms, start_col), out_schema)
+    t = F.col(time_ms)
+    chunk = F.bitmap_bucket_number(t)
+    chunks = hits.groupBy(key, chunk.alias("_chunk")).agg(
+        F.min(t).alias("_first"),
+        F.max(t).alias("_last"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(t)).alias("_bits"),
+    )
+    ordered = chunks.repartition(key).sortWithinPartitions(key, "_chunk")
+    key_field = ordered.schema[key]
+    out_schema = StructType(
+        [
+            StructField(key, key_field.dataType, key_field.nullable),
+            StructField("_chunk", LongType(), False),
+            StructField("_carry", LongType(), True),
+            StructField("_anchors", ArrayType(LongType(), False), False),
+        ]
+    )
+    key_type = pa.string() if isinstance(key_field.dataType, StringType) else pa.int64()
+    anchors = ordered.mapInArrow(_anchor_walk(timeout, key, key_type), out_schema)
+
+    labelled = hits.withColumn("_chunk", chunk).join(anchors, [key, "_chunk"])
+    latest = F.array_max(F.filter("_anchors", lambda a: a <= t))
+    labelled = labelled.withColumn(start_col, F.coalesce(latest, F.col("_carry")))
     if id_col:
-        scanned = scanned.withColumn(id_col, session_id(F.col(start_col), F.col(key)))
-    if gap_col:
-        return scanned.withColumnRenamed("_gap_start", gap_col)
-    return scanned.drop("_gap_start")
+        labelled = labelled.withColumn(id_col, session_id(F.col(start_col), F.col(key)))
+    return labelled.drop("_chunk", "_carry", "_anchors")

@@ -184,24 +184,25 @@ def anchored_session_durations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def gap_vs_anchored_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per visitor: session counts and longest session under both rules, from one scan.
+    """Per visitor: session counts and longest session under both rules.
 
-    Anchored sessions nest inside gap sessions, so one chain of aggregations
-    (anchored session, then gap session, then visitor) yields both rules.
+    Each rule is summarised per visitor; both summaries end grouped by the
+    visitor, so joining them needs no further shuffle.
     """
     narrow = hits(spark, sf_dir).select("client_ip", "ts_ms")
-    both = sessionize_anchored(narrow, TIMEOUT_MS, id_col=None, gap_col="gap_start_ms")
-    anchored = both.groupBy("client_ip", "gap_start_ms", "session_start_ms").agg(F.max("ts_ms").alias("end_ms"))
-    gap = anchored.groupBy("client_ip", "gap_start_ms").agg(
-        F.count(F.lit(1)).alias("anchored"),
-        F.max("end_ms").alias("gap_end_ms"),
-        F.max(F.col("end_ms") - F.col("session_start_ms")).alias("longest_anchored"),
-    )
-    return gap.groupBy("client_ip").agg(
-        F.count(F.lit(1)).alias("gap_sessions"),
-        F.sum("anchored").alias("anchored_sessions"),
-        F.max(F.col("gap_end_ms") - F.col("gap_start_ms")).alias("longest_gap_ms"),
-        F.max("longest_anchored").alias("longest_anchored_ms"),
+
+    def per_visitor(labelled_hits: DataFrame, count_name: str, longest_name: str) -> DataFrame:
+        per_session = labelled_hits.groupBy("client_ip", "session_start_ms").agg(
+            (F.max("ts_ms") - F.col("session_start_ms")).alias("d")
+        )
+        return per_session.groupBy("client_ip").agg(
+            F.count(F.lit(1)).alias(count_name), F.max("d").alias(longest_name)
+        )
+
+    gap = per_visitor(sessionize_gap(narrow, TIMEOUT_MS, id_col=None), "gap_sessions", "longest_gap_ms")
+    anchored = per_visitor(sessionize_anchored(narrow, TIMEOUT_MS, id_col=None), "anchored_sessions", "longest_anchored_ms")
+    return gap.join(anchored, "client_ip").select(
+        "client_ip", "gap_sessions", "anchored_sessions", "longest_gap_ms", "longest_anchored_ms"
     )
 
 

@@ -125,27 +125,35 @@ hits_strategy = st.lists(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(hits=hits_strategy, bucket=st.sampled_from([1_000_000, 3_600_000, 60_000]), parts=st.integers(1, 6))
-def test_rules_match_a_plain_scan(spark, hits, bucket, parts):
+@given(
+    hits=hits_strategy,
+    bucket=st.sampled_from([1_000_000, 3_600_000, 60_000]),
+    parts=st.integers(1, 6),
+    timeout=st.sampled_from([T, 20_000, 1]),
+)
+def test_rules_match_a_plain_scan(spark, hits, bucket, parts, timeout):
     rows = [(i, k, BASE_MS + t, "/") for i, (k, t) in enumerate(hits)]
     df = _frame(spark, rows).repartition(parts)
-    gap = {r["line_id"]: r["session_start_ms"] for r in sessionize_gap(df, T, bucket_ms=bucket, id_col=None).collect()}
-    anchored = {r["line_id"]: r["session_start_ms"] for r in sessionize_anchored(df, T, id_col=None, bucket_ms=bucket).collect()}
+    gap = {r["line_id"]: r["session_start_ms"] for r in sessionize_gap(df, timeout, bucket_ms=bucket, id_col=None).collect()}
+    anchored = {r["line_id"]: r["session_start_ms"] for r in sessionize_anchored(df, timeout, id_col=None).collect()}
     for key in {k for k, _ in hits}:
         ids = [i for i, (k, _) in enumerate(hits) if k == key]
         times = [BASE_MS + hits[i][1] for i in ids]
-        assert [gap[i] for i in ids] == brute_gap(times, T)
-        assert [anchored[i] for i in ids] == brute_anchor(times, T)
+        assert [gap[i] for i in ids] == brute_gap(times, timeout)
+        assert [anchored[i] for i in ids] == brute_anchor(times, timeout)
     assert len(gap) == len(rows) == len(anchored)
 
 
-def test_anchored_scan_over_many_small_batches(spark):
-    """A long gap session split over many Arrow batches keeps its anchor chain."""
+def test_anchored_walk_over_many_small_batches(spark):
+    """A busy visitor whose chunks span many Arrow batches keeps its anchor chain."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        times = [i * 100_000 for i in range(200)]
-        rows = [(i, "x", BASE_MS + t, "/") for i, t in enumerate(times)]
+        times = [i * 7_919 for i in range(3_000)] + [i * 100_000 for i in range(200)]
+        rows = [(i, "busy", BASE_MS + t, "/") for i, t in enumerate(times)]
+        rows += [(10_000 + i, "quiet", BASE_MS + i * 1_000_000, "/") for i in range(5)]
         got = {r["line_id"]: r["session_start_ms"] for r in sessionize_anchored(_frame(spark, rows), T, id_col=None).collect()}
-        assert [got[i] for i in range(200)] == brute_anchor([BASE_MS + t for t in times], T)
+        busy = [BASE_MS + t for t in times]
+        assert [got[i] for i in range(len(times))] == brute_anchor(busy, T)
+        assert [got[10_000 + i] for i in range(5)] == [BASE_MS + i * 1_000_000 for i in range(5)]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
