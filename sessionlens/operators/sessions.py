@@ -20,7 +20,7 @@ all hits, so neither rule sends a visitor's raw hits to one task.  The gap
 rule works on (visitor, time bucket) pairs and stitches buckets together
 through a per-bucket summary that is small next to the hits.  The anchored
 rule, whose every anchor depends on the one before, walks a per-visitor
-bitmap summary of occupied milliseconds instead of the hits themselves.
+summary of occupied milliseconds per chunk instead of the hits themselves.
 """
 
 from __future__ import annotations
@@ -102,26 +102,25 @@ def sessionize_gap(
     return labelled
 
 
-# Milliseconds covered by one Spark bitmap (32768 bits of 1 ms each).
+# Width, in ms, of the chunks the anchored rule summarises each visitor's hits into.
 CHUNK_MS = 32_768
 
 
 def _anchor_walk(timeout: int, key: str, key_type: pa.DataType):
     """Arrow scan over one visitor's occupied chunks in time order, emitting anchors per chunk.
 
-    Each input row is (key, _chunk, _first, _last, _bits): the first and last
-    hit time of a 32768-ms chunk and a bitmap of the milliseconds holding
-    hits.  State is the anchor in effect; a chunk's bitmap is unpacked only
-    when the next anchor falls strictly inside it.  Output per chunk: the
-    anchor in effect when the chunk starts (``_carry``) and the anchors that
-    fall inside it (``_anchors``).  The closure refers only to numpy and
-    pyarrow, so Python workers need nothing else to run it.
+    Each input row is (key, _chunk, _first, _last, _offsets): the first and
+    last hit time of a ``CHUNK_MS`` chunk and the distinct millisecond
+    offsets holding hits.  State is the anchor in effect; a chunk's offsets
+    are read only when the next anchor falls strictly inside it.  Output per
+    chunk: the anchor in effect when the chunk starts (``_carry``) and the
+    anchors that fall inside it (``_anchors``).  The closure refers only to
+    numpy and pyarrow, so Python workers need nothing else to run it.
     """
     chunk_ms = CHUNK_MS
 
-    def first_after(bits: bytes, chunk: int, target: int) -> int:
-        positions = np.flatnonzero(np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little"))
-        times = (chunk - 1) * chunk_ms + 1 + positions
+    def first_after(offsets: list, chunk: int, target: int) -> int:
+        times = np.sort(np.asarray(offsets, dtype=np.int64)) + chunk * chunk_ms
         return int(times[np.searchsorted(times, target, side="right")])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +131,7 @@ def _anchor_walk(timeout: int, key: str, key_type: pa.DataType):
             chunks = batch.column("_chunk").to_pylist()
             firsts = batch.column("_first").to_pylist()
             lasts = batch.column("_last").to_pylist()
-            bitmaps = batch.column("_bits")
+            offsets = batch.column("_offsets")
             carries: list = []
             found_lists: list = []
             for i, k in enumerate(keys):
@@ -146,11 +145,11 @@ def _anchor_walk(timeout: int, key: str, key_type: pa.DataType):
                 elif last <= anchor + timeout:
                     nxt = None
                 else:
-                    nxt = first_after(bitmaps[i].as_py(), chunks[i], anchor + timeout)
+                    nxt = first_after(offsets[i].as_py(), chunks[i], anchor + timeout)
                 while nxt is not None:
                     found.append(nxt)
                     anchor = nxt
-                    nxt = first_after(bitmaps[i].as_py(), chunks[i], anchor + timeout) if last > anchor + timeout else None
+                    nxt = first_after(offsets[i].as_py(), chunks[i], anchor + timeout) if last > anchor + timeout else None
                 found_lists.append(found)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -175,24 +174,25 @@ def sessionize_anchored(
 ) -> DataFrame:
     """Label each hit with its anchored session (no session outlasts the timeout).
 
-    Adds ``start_col`` (the anchor's epoch ms) and the session id.  Times
-    must be positive epoch milliseconds; ``key`` must not be null.
+    Adds ``start_col`` (the anchor's epoch ms) and the session id.  ``key``
+    must not be null.
 
     Plan: the hits are first reduced to one row per (visitor, 32768-ms
-    chunk): first and last time plus a bitmap of occupied milliseconds, a
-    combinable aggregate.  One ordered Arrow scan per visitor walks those
-    chunks from anchor to anchor; its input is bounded by the visitor's time
-    span, not by its number of hits.  The anchors per chunk are joined back
-    to the hits on (visitor, chunk), and each hit takes the latest anchor at
-    or before it, computed in the JVM.
+    chunk): first and last time plus the distinct occupied milliseconds, an
+    aggregate Spark combines map-side.  One ordered Arrow scan per visitor
+    walks those chunks from anchor to anchor; its input holds at most 32768
+    values per chunk, so it is bounded by the visitor's time span rather than
+    by its number of hits.  The anchors per chunk are joined back to the hits
+    on (visitor, chunk), and each hit takes the latest anchor at or before
+    it, computed in the JVM.
     """
     timeout = parse_timeout(timeout_ms)
     t = F.col(time_ms)
-    chunk = F.bitmap_bucket_number(t)
+    chunk = ((t - F.pmod(t, F.lit(CHUNK_MS))) / F.lit(CHUNK_MS)).cast("long")
     chunks = hits.groupBy(key, chunk.alias("_chunk")).agg(
         F.min(t).alias("_first"),
         F.max(t).alias("_last"),
-        F.bitmap_construct_agg(F.bitmap_bit_position(t)).alias("_bits"),
+        F.collect_set(F.pmod(t, F.lit(CHUNK_MS)).cast("int")).alias("_offsets"),
     )
     ordered = chunks.repartition(key).sortWithinPartitions(key, "_chunk")
     key_field = ordered.schema[key]

@@ -48,4 +48,4 @@ def test_first_hits_use_a_group_limit(spark, data_root):
 def test_anchored_rule_sends_only_chunk_summaries_through_python(spark, data_root):
     plan = _plan(sessions.sessionize_anchored_query(spark, f"{data_root}/sf0.001"))
     assert plan.count("MapInArrow") == 1
-    assert "bitmap_construct_agg" in plan
+    assert "collect_set" in plan
