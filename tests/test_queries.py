@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from sessionlens.plans import exports, hits, incremental, publish, records, sessions
+from sessionlens.plans import exports, hits, incremental, ingest, publish, records, sessions
 from sessionlens.plans.base import SESSION_DURATIONS_SQL
 
 CASES = [
@@ -63,6 +63,9 @@ CASES = [
     (records.sessionize_records, records.SESSIONIZE_RECORDS_SQL),
     (records.record_session_durations, records.RECORD_SESSION_DURATIONS_SQL),
     (records.record_most_engaged_visitors, records.RECORD_MOST_ENGAGED_VISITORS_SQL),
+    (ingest.ingest_access_logs, hits.INGEST_ACCESS_LOGS_SQL),
+    (ingest.quarantine_bad_lines, hits.QUARANTINE_BAD_LINES_SQL),
+    (ingest.clean_request_records, records.CLEAN_REQUEST_RECORDS_SQL),
     (exports.tsv_report_export, exports.TSV_REPORT_EXPORT_SQL),
     (exports.replace_report_output, exports.REPLACE_REPORT_OUTPUT_SQL),
     (publish.publish_session_reports, publish.PUBLISH_SESSION_REPORTS_SQL),

@@ -105,3 +105,18 @@ def test_report_job_from_gzip_files(spark, capsys):
         assert os.path.isdir(os.path.join(out, name, "_schema"))
     durations = read_tsv(spark, os.path.join(out, "session_time_per_ip_per_session"))
     assert sorted(r["duration_ms"] for r in durations.collect()) == [0, 2000]
+
+
+def test_ingest_job_accounts_for_every_line(spark, data_root):
+    from sessionlens.plans.ingest import clean_records_to_tables, ingest_to_tables
+
+    folder = f"{data_root}/odd"
+    lines = access_lines(spark, folder, ["line_id", "file_name", "line"])
+    stored = ingest_to_tables(spark, lines, os.path.join(_new_dir(), "ingest"))
+    assert stored.read == lines.count() == stored.kept_rows + stored.set_aside_rows
+    assert spark.read.parquet(stored.kept).count() == stored.kept_rows
+    assert {r[0] for r in spark.read.parquet(stored.set_aside).select("reason").distinct().collect()} <= {"format", "time"}
+    records = read_table(spark, folder, "request_records")
+    cleaned = clean_records_to_tables(spark, records, os.path.join(_new_dir(), "records"))
+    assert cleaned.read == records.select("record_id").distinct().count()
+    assert cleaned.kept_rows + cleaned.set_aside_rows == cleaned.read
