@@ -81,7 +81,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference(spark, tables, query, sql):
+def test_query_matches_its_sql(spark, tables, query, sql):
     folder, con = tables
     got, want = spark_rows(query(spark, folder)), duck_rows(con, sql)
     assert got == want, diff(got, want)

@@ -86,7 +86,7 @@ def test_truncated_average(spark, all_cases):
     assert avg["truncated_average"] == 3 and avg["exactly_timeout"] == 900_000 and avg["one_ms_over"] == 0
 
 
-def test_reference_ids(spark):
+def test_known_session_ids(spark):
     """Known ids: one hit, a duplicate hit, and two hits 900,005 ms apart."""
     h = "08185029ad71435639949446b9458edb"
     assert hashlib.md5(b"1.23.0.6").hexdigest() == h
