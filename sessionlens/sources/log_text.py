@@ -27,6 +27,6 @@ def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     raw = scan_log_folder(spark, folder)
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
     )
