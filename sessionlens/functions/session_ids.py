@@ -16,4 +16,5 @@ from pyspark.sql import functions as F
 
 
 def session_id(start_ms: Column, key: Column) -> Column:
+    """The id of the session starting at ``start_ms`` for visitor ``key``."""
     return F.concat(start_ms.cast("string"), F.lit("."), F.md5(key.cast("binary")))

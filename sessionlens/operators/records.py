@@ -32,6 +32,7 @@ def tidy_records(records: DataFrame) -> DataFrame:
 
 
 def usable(records: DataFrame) -> Column:
+    """True for records that carry both a request time and a client address."""
     return F.col("request_time").isNotNull() & F.col("client_ip").isNotNull()
 
 

@@ -65,19 +65,23 @@ def limit_hits(spark: SparkSession, sf_dir: str, n: int = 1000) -> DataFrame:
 
 
 def requests_per_client(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, requests: valid hits per client address, copies included."""
     return H.requests_per_key(hits(spark, sf_dir), "client_ip")
 
 
 def requests_per_backend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """backend_ip, requests: valid hits per backend address, to see how load spreads."""
     return H.requests_per_key(hits(spark, sf_dir), "backend_ip")
 
 
 def active_visitor_hits(spark: SparkSession, sf_dir: str, n: int = 2) -> DataFrame:
+    """The hits (line_id, client_ip, ts_ms, url) of visitors with more than n hits."""
     narrow = hits(spark, sf_dir).select("line_id", "client_ip", "ts_ms", "url")
     return H.active_visitor_hits(narrow, n)
 
 
 def visitor_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, hits: each visitor's whole history as one array in time order."""
     return H.visitor_histories(hits(spark, sf_dir).select("client_ip", "ts", "line_id", "ts_ms", "url"))
 
 
@@ -88,11 +92,13 @@ def ordered_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def first_hits_per_visitor(spark: SparkSession, sf_dir: str, n: int = 2) -> DataFrame:
+    """At most n earliest hits per visitor, with their hit numbers."""
     narrow = hits(spark, sf_dir).select("line_id", "client_ip", "ts", "url")
     return H.first_hits_per_visitor(narrow, n).select("line_id", "client_ip", "ts", "url", "hit_no")
 
 
 def out_of_order_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hits logged after a later hit of the same visitor (arrival order is line_id)."""
     return H.out_of_order_hits(hits(spark, sf_dir))
 
 
@@ -102,51 +108,63 @@ def session_gap_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_arrivals_report(spark: SparkSession, sf_dir: str, lateness_ms: int = 3_600_000) -> DataFrame:
+    """Hits that arrive more than the lateness behind the newest hit already seen."""
     return H.late_arrivals(hits(spark, sf_dir), lateness_ms)
 
 
 def hourly_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """hour, balancer, hits, visitors, sent_bytes, errors: load per UTC hour and balancer."""
     return T.hourly_traffic(hits(spark, sf_dir))
 
 
 def unique_visitors_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """day, visitors, hits: exact distinct visitors per UTC day."""
     return T.unique_visitors_per_day(hits(spark, sf_dir))
 
 
 def top_urls(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
+    """rank, url, hits, visitors: the k most requested URLs."""
     return T.top_urls(hits(spark, sf_dir), k)
 
 
 def backend_latency_per_backend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load, timed requests, mean and worst response time and errors per backend host."""
     return T.backend_latency(hits(spark, sf_dir))
 
 
 def duplicate_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Line texts seen more than once, with how often, where first seen and in how many files."""
     return D.duplicate_lines(access_lines(spark, sf_dir, ["line_id", "file_name", "line"]))
 
 
 def reconcile_log_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each delivery checked against the manifest: expected and found lines, status, copy number."""
     manifest = read_table(spark, sf_dir, "log_files", ["file_name", "delivered_at", "line_count"])
     return D.reconcile_deliveries(manifest, access_lines(spark, sf_dir, ["file_name", "delivered_at"]))
 
 
 def approx_unique_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """day, visitors_est: sketch-based distinct visitors per UTC day and overall."""
     return A.approx_unique_visitors(hits(spark, sf_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """sessions, p50_ms, p90_ms, p99_ms: approximate session-length percentiles."""
     return A.approx_duration_quantiles(M.session_durations(labelled(spark, sf_dir)))
 
 
 def approx_top_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """url, hits_est: the URLs that take at least 1% of all hits."""
     return A.approx_top_urls(hits(spark, sf_dir))
 
 
 def approx_backend_latency_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """backend_ip, timed, p50_secs, p95_secs: approximate backend response-time percentiles."""
     return A.approx_backend_latency_quantiles(hits(spark, sf_dir))
 
 
 def approx_unique_urls_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, urls_est: sketch-based distinct URLs per visitor."""
     return A.approx_unique_urls_per_visitor(hits(spark, sf_dir))
 
 

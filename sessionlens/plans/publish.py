@@ -92,6 +92,7 @@ def publish_session_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry: publish the eight datasets for a folder of log files."""
     parser = argparse.ArgumentParser(description="Publish the session reports for a folder of access logs.")
     parser.add_argument("--input", required=True, help="folder of (gzip) log files")
     parser.add_argument("--output", required=True, help="folder to write the eight datasets into")

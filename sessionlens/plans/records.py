@@ -26,14 +26,17 @@ def _labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sessionize_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """record_id, client_ip, ts_ms, session_id for every usable shipper record."""
     return _labelled(spark, sf_dir).select("record_id", "client_ip", "ts_ms", "session_id")
 
 
 def record_session_durations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per record session: start, end, length and distinct records."""
     return R.record_session_durations(_labelled(spark, sf_dir))
 
 
 def record_most_engaged_visitors(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """rank, client_ip, longest_ms: top visitors by longest record session."""
     durations = R.record_session_durations(_labelled(spark, sf_dir))
     return M.most_engaged_visitors(M.longest_session_per_visitor(durations), k)
 

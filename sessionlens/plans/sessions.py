@@ -40,6 +40,7 @@ def session_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def distinct_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, session_id: each visitor's sessions once."""
     return M.distinct_sessions(labelled(spark, sf_dir))
 
 
@@ -50,66 +51,82 @@ def session_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def session_durations(spark: SparkSession, sf_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """One row per session: first and last hit time and its length in ms."""
     return M.session_durations(labelled(spark, sf_dir, timeout_ms))
 
 
 def sessions_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, sessions: the number of sessions of each visitor."""
     return M.sessions_per_visitor(session_durations(spark, sf_dir))
 
 
 def returning_visitors(spark: SparkSession, sf_dir: str, n: int = 1) -> DataFrame:
+    """Visitors with more than n sessions (default: two or more)."""
     return M.returning_visitors(sessions_per_visitor(spark, sf_dir), n)
 
 
 def avg_session_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, avg_ms: average session length per visitor, remainder dropped."""
     return M.avg_session_per_visitor(session_durations(spark, sf_dir))
 
 
 def longest_session_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, longest_ms: each visitor's longest session."""
     return M.longest_session_per_visitor(session_durations(spark, sf_dir))
 
 
 def url_hits_per_session(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, session_id, url, hits: hits per exact URL text within each session."""
     return M.url_hits_per_session(labelled(spark, sf_dir))
 
 
 def unique_urls_per_session(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, session_id, unique_urls: distinct URLs visited per session."""
     return M.unique_urls_per_session(labelled(spark, sf_dir))
 
 
 def avg_session_overall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """sessions, avg_ms: one average over all sessions of all visitors."""
     return M.avg_session_overall(session_durations(spark, sf_dir))
 
 
 def most_engaged_visitors(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """rank, client_ip, longest_ms: the k visitors with the longest sessions."""
     return M.most_engaged_visitors(longest_session_per_visitor(spark, sf_dir), k)
 
 
 def most_engaged_by_average(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """rank, client_ip, avg_ms, sessions: top visitors with two or more sessions by average length."""
     return M.most_engaged_by_average(session_durations(spark, sf_dir), k)
 
 
 def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per session: span, hits, distinct URLs, entry and exit URL."""
     return M.session_summary(labelled(spark, sf_dir))
 
 
 def visitor_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One engagement row per visitor: hits, sessions, total/avg/longest time, URLs, first/last seen."""
     return M.visitor_profile(labelled(spark, sf_dir), hits(spark, sf_dir))
 
 
 def session_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, session_id, urls: each session's click path in visit order."""
     return M.session_paths(labelled(spark, sf_dir))
 
 
 def entry_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """url, sessions, visitors: how often sessions start on each URL."""
     return M.entry_pages(session_summary(spark, sf_dir))
 
 
 def exit_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """url, sessions, bounces: how often sessions end on each URL."""
     return M.exit_pages(session_summary(spark, sf_dir))
 
 
 def bounce_rate_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """client_ip, sessions, single_hit, bounce_rate: share of one-hit sessions per visitor."""
     return M.bounce_rate_per_visitor(session_summary(spark, sf_dir))
 
 
@@ -119,14 +136,17 @@ def error_sessions_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def session_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """bucket_start_ms, sessions, share: sessions by length bucket."""
     return M.session_length_histogram(session_durations(spark, sf_dir))
 
 
 def sessions_started_per_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """hour, sessions, visitors: session starts per UTC hour."""
     return M.sessions_started_per_hour(session_durations(spark, sf_dir))
 
 
 def sessions_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """day, sessions, visitors, avg_ms: sessions by the UTC day they start on."""
     return M.sessions_per_day(session_durations(spark, sf_dir))
 
 

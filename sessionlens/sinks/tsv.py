@@ -48,6 +48,7 @@ def write_tsv(df: DataFrame, path: str, observe_rows: bool = False) -> int | Non
 
 
 def read_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema stored beside a tab-separated dataset."""
     text = spark.read.text(f"{path.rstrip('/')}/{SCHEMA_DIR}").first()[0]
     return StructType.fromJson(json.loads(text))
 
