@@ -16,14 +16,26 @@ import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 SCHEMA_DIR = "_schema"
 
 
+# Timestamps are written as ISO-8601 with an explicit offset, so the text names
+# the same instant whatever the session time zone of the writer or reader.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def _as_text(df: DataFrame, name: str) -> F.Column:
+    col = F.col(f"`{name}`")
+    if isinstance(df.schema[name].dataType, TimestampType):
+        return F.date_format(col, TIMESTAMP_FORMAT)
+    return col.cast("string")
+
+
 def tsv_lines(df: DataFrame) -> DataFrame:
     """One ``text`` column per row: the values joined by tabs, nulls as empty fields."""
-    fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
+    fields = [F.coalesce(_as_text(df, c), F.lit("")) for c in df.columns]
     return df.select(F.concat_ws("\t", *fields).alias("text"))
 
 
@@ -66,6 +78,7 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("lineSep", "\n")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST")
         .csv(path)
     )

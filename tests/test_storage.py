@@ -33,6 +33,39 @@ def test_tsv_round_trip_and_format(spark):
     )
 
 
+def test_tsv_timestamps_name_the_same_instant_in_any_time_zone(spark):
+    import datetime as dt
+
+    instant = dt.datetime(2024, 3, 4, 23, 30, 0, 123456, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(1, instant)], "n bigint, ts timestamp")
+    path = os.path.join(_new_dir(), "times")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        write_tsv(df, path)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        back = read_tsv(spark, path).selectExpr("unix_micros(ts) AS us").first()["us"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert back == int(instant.timestamp()) * 1_000_000 + 123456
+
+
+def test_published_datasets_agree_on_session_ids(spark, data_root):
+    from sessionlens.plans.publish import publish_reports
+
+    out = os.path.join(_new_dir(), "reports")
+    lines = access_lines(spark, f"{data_root}/sf0.001", ["line_id", "file_name", "line"])
+    counts = publish_reports(spark, lines, out)
+    hits = read_tsv(spark, os.path.join(out, "sessionizer"))
+    durations = read_tsv(spark, os.path.join(out, "session_time_per_ip_per_session"))
+    url_hits = read_tsv(spark, os.path.join(out, "hitCnt_per_Disturl_per_session"))
+    labelled = {(r[0], r[1]) for r in hits.select("client_ip", "session_id").distinct().collect()}
+    assert {(r[0], r[1]) for r in durations.select("client_ip", "session_id").collect()} == labelled
+    assert {(r[0], r[1]) for r in url_hits.select("client_ip", "session_id").distinct().collect()} == labelled
+    assert counts["sessionizer"] == hits.count()
+    assert sum(r[0] for r in url_hits.select("hits").collect()) == counts["sessionizer"]
+
+
 def test_rewrite_replaces_earlier_output(spark):
     path = os.path.join(_new_dir(), "report")
     write_tsv(spark.range(10).withColumnRenamed("id", "n"), path)
