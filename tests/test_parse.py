@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
+from sessionlens.functions.logformat import FIELD_NAMES, LINE_PATTERN
 from sessionlens.functions.periods import timeout_ms
 from sessionlens.operators.ingest import classify_lines, ingest_lines, parse_lines, quarantine_lines
 
@@ -109,3 +114,59 @@ def test_timeout_periods():
     assert timeout_ms(1234) == 1234
     with pytest.raises(ValueError):
         timeout_ms("fifteen")
+
+
+# Pieces that random lines are assembled from, odd ones included: empty
+# fields, dashes, colons, quotes, tabs, non-ASCII text and the "- " protocol.
+_PIECES = st.sampled_from(
+    ["", "-", "0", "12", "1.5", "1.2.3", "-1", "a", "x:1", "::1:80", '"', '"GET', "HTTP/1.1", "HTTP/1.1\"",
+     "- ", "\t", "naïve", "%20", "1.2.3.4:5", "10.0.0.1:80", "200", "/a?b=c"]
+)
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parts=st.lists(st.lists(_PIECES, min_size=1, max_size=3), min_size=12, max_size=20), quoted=st.integers(0, 19))
+def test_parse_matches_a_plain_regex(spark, parts, quoted):
+    # Made up for the test: near-log lines built from random pieces.
+    tokens = ["".join(p) for p in parts]
+    if quoted < len(tokens):
+        tokens[quoted] = '"' + tokens[quoted]
+    line = " ".join(tokens)
+    got = parse_lines(spark.createDataFrame([(1, line)], "line_id long, line string")).first()
+    m = re.fullmatch(LINE_PATTERN, line, flags=re.DOTALL)
+    want = list(m.groups()) if m else [None] * 16
+    assert [got[name] for name in FIELD_NAMES] == want
+
+
+def test_known_line_matches_a_plain_regex(spark):
+    m = re.fullmatch(LINE_PATTERN, BASE, flags=re.DOTALL)
+    got = parse_lines(spark.createDataFrame([(1, BASE)], "line_id long, line string")).first()
+    assert [got[name] for name in FIELD_NAMES] == list(m.groups())
+
+
+_FREE = st.text(alphabet=st.sampled_from(list('ab:-."\t/?=é0')), max_size=6)
+_DIGITS = st.text(alphabet="0123456789", max_size=4)
+_DECIMAL = st.text(alphabet="0123456789.", max_size=5)
+_STATUS = st.one_of(st.just("-"), _DIGITS)
+_BYTES = st.text(alphabet="0123456789-", max_size=4)
+
+
+@settings(max_examples=80, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    head=st.tuples(_FREE, _FREE, _FREE, _DIGITS, _FREE, _DIGITS),
+    timings=st.tuples(_DECIMAL, _DECIMAL, _DECIMAL),
+    codes=st.tuples(_STATUS, _STATUS, _BYTES, _BYTES),
+    request=st.tuples(_FREE, _FREE, st.one_of(st.just("- "), _FREE)),
+    tail=st.text(alphabet=st.sampled_from(list(' a"\t-é')), max_size=8),
+)
+def test_parse_of_grammar_lines_matches_a_plain_regex(spark, head, timings, codes, request, tail):
+    # Made up for the test: lines built from the grammar with random field text.
+    ts, lb, ip, port, backend, bport = head
+    line = (
+        f"{ts} {lb} {ip}:{port} {backend}:{bport} {' '.join(timings)} {' '.join(codes)} "
+        f'"{request[0]} {request[1]} {request[2]}"{tail}'
+    )
+    got = parse_lines(spark.createDataFrame([(1, line)], "line_id long, line string")).first()
+    m = re.fullmatch(LINE_PATTERN, line, flags=re.DOTALL)
+    want = list(m.groups()) if m else [None] * 16
+    assert [got[name] for name in FIELD_NAMES] == want
