@@ -258,3 +258,21 @@ def error_sessions_per_visitor(labelled: DataFrame, key: str = KEY, start: str =
     failed = F.coalesce(F.col("balancer_status").startswith("5"), F.lit(False))
     per = labelled.groupBy(key, start).agg(F.max(failed.cast("int")).alias("_failed"))
     return per.groupBy(key).agg(F.count(F.lit(1)).alias("sessions"), F.sum("_failed").cast("long").alias("error_sessions"))
+
+
+def sessions_per_balancer(labelled: DataFrame, key: str = KEY, start: str = START) -> DataFrame:
+    """day, balancer, sessions, visitors, avg_ms: sessions by the balancer that served their first hit.
+
+    A session belongs to the UTC day it starts on and to the balancer of its
+    first hit by (ts, line_id), taken with ``min_by`` so it stays a
+    combinable aggregate.
+    """
+    per_session = labelled.groupBy(key, start).agg(
+        F.max("ts_ms").alias("end_ms"),
+        F.min_by(F.col("balancer"), F.struct("ts", "line_id")).alias("balancer"),
+    )
+    return per_session.groupBy(utc_day(F.col(start)).alias("day"), "balancer").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct(key).alias("visitors"),
+        F.expr(f"sum(end_ms - {start}) div count(1)").alias("avg_ms"),
+    )

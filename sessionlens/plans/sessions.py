@@ -135,6 +135,11 @@ def error_sessions_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.error_sessions_per_visitor(labelled(spark, sf_dir))
 
 
+def sessions_per_balancer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """day, balancer, sessions, visitors, avg_ms: sessions by start day and entry balancer."""
+    return M.sessions_per_balancer(labelled(spark, sf_dir))
+
+
 def session_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """bucket_start_ms, sessions, share: sessions by length bucket."""
     return M.session_length_histogram(session_durations(spark, sf_dir))
@@ -282,6 +287,13 @@ BOUNCE_RATE_PER_VISITOR_SQL = f"""
 SELECT client_ip, count(*) AS sessions, count(*) FILTER (WHERE hits = 1) AS single_hit,
        (count(*) FILTER (WHERE hits = 1)) / count(*) AS bounce_rate
 FROM ({SESSION_SUMMARY_SQL}) x GROUP BY client_ip"""
+SESSIONS_PER_BALANCER_SQL = f"""
+SELECT {utc_day_sql("start_ms")} AS day, balancer, count(*) AS sessions, count(DISTINCT client_ip) AS visitors,
+       CAST(sum(end_ms - start_ms) // count(*) AS BIGINT) AS avg_ms
+FROM (SELECT client_ip, session_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms,
+             arg_min(balancer, (epoch_us(ts), line_id)) AS balancer
+      FROM ({LABELLED_HITS_SQL}) s GROUP BY client_ip, session_id) x
+GROUP BY 1, 2"""
 ERROR_SESSIONS_PER_VISITOR_SQL = f"""
 SELECT client_ip, count(*) AS sessions, CAST(sum(failed) AS BIGINT) AS error_sessions FROM (
   SELECT client_ip, session_id, max(CASE WHEN starts_with(balancer_status, '5') THEN 1 ELSE 0 END) AS failed

@@ -53,6 +53,7 @@ CASES = [
     (sessions.bounce_rate_per_visitor, sessions.BOUNCE_RATE_PER_VISITOR_SQL),
     (sessions.session_length_histogram, sessions.SESSION_LENGTH_HISTOGRAM_SQL),
     (sessions.error_sessions_per_visitor, sessions.ERROR_SESSIONS_PER_VISITOR_SQL),
+    (sessions.sessions_per_balancer, sessions.SESSIONS_PER_BALANCER_SQL),
     (sessions.sessions_started_per_hour, sessions.SESSIONS_STARTED_PER_HOUR_SQL),
     (sessions.sessions_per_day, sessions.SESSIONS_PER_DAY_SQL),
     (sessions.session_count_by_timeout, sessions.SESSION_COUNT_BY_TIMEOUT_SQL),
