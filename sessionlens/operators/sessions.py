@@ -124,40 +124,72 @@ def _anchor_walk(timeout: int, key: str, key_type: pa.DataType):
         return int(times[np.searchsorted(times, target, side="right")])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = object()
-        anchor = None
+        prev_key: object = object()
+        prev_anchor = None
+        prev_last = 0
         for batch in batches:
-            keys = batch.column(key).to_pylist()
-            chunks = batch.column("_chunk").to_pylist()
-            firsts = batch.column("_first").to_pylist()
-            lasts = batch.column("_last").to_pylist()
+            n = batch.num_rows
+            if n == 0:
+                continue
+            key_col = batch.column(key)
+            chunks = batch.column("_chunk").to_numpy(zero_copy_only=False).astype(np.int64)
+            firsts = batch.column("_first").to_numpy(zero_copy_only=False).astype(np.int64)
+            lasts = batch.column("_last").to_numpy(zero_copy_only=False).astype(np.int64)
             offsets = batch.column("_offsets")
-            carries: list = []
-            found_lists: list = []
-            for i, k in enumerate(keys):
-                if k != current:
-                    current, anchor = k, None
-                carries.append(anchor)
-                found = []
-                first, last = firsts[i], lasts[i]
+
+            same = np.zeros(n, dtype=bool)
+            same[0] = key_col[0].as_py() == prev_key
+            if n > 1:
+                same[1:] = pc.fill_null(pc.equal(key_col.slice(1), key_col.slice(0, n - 1)), False).to_numpy(
+                    zero_copy_only=False
+                )
+            before = np.empty(n, dtype=np.int64)
+            before[0] = prev_last
+            before[1:] = lasts[:-1]
+            # A chunk more than the timeout after the visitor's previous hit opens
+            # an anchor at its first hit whatever came before; if its span also
+            # fits in the timeout, that is its only anchor.
+            opens = ~same | (firsts - before > timeout)
+            settled = opens & (lasts - firsts <= timeout)
+
+            after = np.where(settled, firsts, 0)
+            found: dict[int, list[int]] = {}
+            for i in np.flatnonzero(~settled):
+                anchor = (int(after[i - 1]) if i > 0 else prev_anchor) if same[i] else None
+                first, last = int(firsts[i]), int(lasts[i])
                 if anchor is None or first > anchor + timeout:
                     nxt = first
                 elif last <= anchor + timeout:
                     nxt = None
                 else:
-                    nxt = first_after(offsets[i].as_py(), chunks[i], anchor + timeout)
+                    nxt = first_after(offsets[i].as_py(), int(chunks[i]), anchor + timeout)
+                hits_here = []
                 while nxt is not None:
-                    found.append(nxt)
+                    hits_here.append(nxt)
                     anchor = nxt
-                    nxt = first_after(offsets[i].as_py(), chunks[i], anchor + timeout) if last > anchor + timeout else None
-                found_lists.append(found)
+                    nxt = first_after(offsets[i].as_py(), int(chunks[i]), anchor + timeout) if last > anchor + timeout else None
+                found[i] = hits_here
+                after[i] = anchor
+
+            carry = np.empty(n, dtype=np.int64)
+            carry[1:] = after[:-1]
+            carry[0] = prev_anchor if prev_anchor is not None else 0
+            counts = settled.astype(np.int64)
+            for i, hits_here in found.items():
+                counts[i] = len(hits_here)
+            ends = np.zeros(n + 1, dtype=np.int64)
+            np.cumsum(counts, out=ends[1:])
+            values = np.empty(int(ends[-1]), dtype=np.int64)
+            values[ends[:-1][settled]] = firsts[settled]
+            for i, hits_here in found.items():
+                values[ends[i] : ends[i + 1]] = hits_here
+            prev_key = key_col[n - 1].as_py()
+            prev_anchor = int(after[n - 1])
+            prev_last = int(lasts[n - 1])
+            anchors = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
+            carries = pa.array(carry, mask=~same)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(keys, type=key_type),
-                    pa.array(chunks, type=pa.int64()),
-                    pa.array(carries, type=pa.int64()),
-                    pa.array(found_lists, type=pa.list_(pa.int64())),
-                ],
+                [key_col.cast(key_type), pa.array(chunks, type=pa.int64()), carries, anchors],
                 names=[key, "_chunk", "_carry", "_anchors"],
             )
 
