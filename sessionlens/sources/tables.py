@@ -33,7 +33,13 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     input (a single row group, one gzip file) would otherwise be parsed by one
     task; many input files already give enough splits and are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) keep
+        # the scan's own splits.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
