@@ -32,7 +32,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from sessionlens.functions.periods import timeout_ms as parse_timeout
 from sessionlens.functions.session_ids import session_id
@@ -41,6 +41,16 @@ DEFAULT_TIMEOUT_MS = 900_000
 DEFAULT_BUCKET_MS = 900_000
 
 
+def _require(hits: DataFrame, keys: list[str], time_ms: str) -> None:
+    """Fail early, naming the problem, when the key or time columns are missing or not usable."""
+    fields = {f.name: f.dataType for f in hits.schema.fields}
+    missing = [c for c in [*keys, time_ms] if c not in fields]
+    if missing:
+        raise ValueError(f"missing column(s) {missing}; the input has {sorted(fields)}")
+    if not isinstance(fields[time_ms], (LongType, IntegerType)):
+        raise ValueError(f"{time_ms} must hold epoch milliseconds as an integer, not {fields[time_ms].simpleString()}")
+
+
 def _bucket(ts_ms: Column, width: Column) -> Column:
     return ((ts_ms - F.pmod(ts_ms, width)) / width).cast("long")
 
@@ -78,6 +88,7 @@ def sessionize_gap(
         timeout = F.lit(limit)
         width = F.lit(max(1, min(limit, bucket_ms)))
     keys = [key] if isinstance(key, str) else list(key)
+    _require(hits, keys, time_ms)
     t = F.col(time_ms)
     bucketed = hits.withColumn("_bucket", _bucket(t, width))
 
@@ -219,6 +230,7 @@ def sessionize_anchored(
     it, computed in the JVM.
     """
     timeout = parse_timeout(timeout_ms)
+    _require(hits, [key], time_ms)
     t = F.col(time_ms)
     chunk = ((t - F.pmod(t, F.lit(CHUNK_MS))) / F.lit(CHUNK_MS)).cast("long")
     chunks = hits.groupBy(key, chunk.alias("_chunk")).agg(

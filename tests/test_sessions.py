@@ -103,6 +103,15 @@ def test_empty_input(spark):
     assert M.avg_session_overall(M.session_durations(sessionize_gap(empty, T))).collect()[0][:] == (0, None)
 
 
+def test_unusable_inputs_are_named(spark):
+    no_time = spark.createDataFrame([("v", "x")], "client_ip string, when string")
+    with pytest.raises(ValueError, match="ts_ms"):
+        sessionize_gap(no_time, T)
+    text_time = spark.createDataFrame([("v", "1")], "client_ip string, ts_ms string")
+    with pytest.raises(ValueError, match="epoch milliseconds"):
+        sessionize_anchored(text_time, T)
+
+
 def test_urls_per_session(spark):
     rows = [(1, "v", BASE_MS, "/a"), (2, "v", BASE_MS + 1, "/a"), (3, "v", BASE_MS + 2, "/a?x=1")]
     labelled = sessionize_gap(_frame(spark, rows), T)
