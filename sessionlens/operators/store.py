@@ -92,10 +92,16 @@ def _start_day(col: str = "start_ms") -> F.Column:
     return utc_day(F.col(col))
 
 
+def create_store(spark: SparkSession, store: str) -> None:
+    """Create an empty session store at ``store`` (replacing whatever is there)."""
+    spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").partitionBy("day").parquet(store)
+
+
 def upsert_sessions(spark: SparkSession, store: str, new_hits: DataFrame, staging: str, timeout_ms: int) -> None:
     """Merge ``new_hits`` (client_ip, ts_ms) into the session store at ``store``.
 
-    The store is partitioned by the UTC day each session starts on.  Stored
+    The store (made by ``create_store``) is partitioned by the UTC day each
+    session starts on.  Stored
     sessions within the timeout of a visitor's new hits are merged with them;
     only the days holding such sessions or the merged results are rewritten.
     The rewritten days are staged first and then swapped in with a dynamic
@@ -107,10 +113,7 @@ def upsert_sessions(spark: SparkSession, store: str, new_hits: DataFrame, stagin
     bounds = hits.agg(F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi")).first()
     if bounds["lo"] is None:
         return
-    try:
-        stored = spark.read.parquet(store)
-    except Exception:
-        stored = spark.createDataFrame([], STORE_SCHEMA)
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store)
     # A pushed-down range on end/start skips row groups of sessions far from the new hits.
     window = stored.filter(
         (F.col("end_ms") >= bounds["lo"] - timeout_ms) & (F.col("start_ms") <= bounds["hi"] + timeout_ms)

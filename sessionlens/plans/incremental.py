@@ -23,6 +23,8 @@ from sessionlens.operators.ingest import HIT_COLUMNS, classify_lines, ingest_lin
 from sessionlens.operators.store import (
     LEDGER_SCHEMA,
     SESSION_COLUMNS,
+    STORE_SCHEMA,
+    create_store,
     ledger_entries,
     pending_deliveries,
     upsert_sessions,
@@ -92,14 +94,13 @@ def upsert_session_store(spark: SparkSession, sf_dir: str, timeout_ms: int = TIM
     run = scratch_dir(spark, "session-store")
     lines = access_lines(spark, sf_dir, ["line_id", "line", "delivered_at"])
     days = [r[0] for r in lines.select(_day("delivered_at").alias("d")).distinct().orderBy("d").collect()]
+    create_store(spark, f"{run}/store")
     for i, day in enumerate(days):
         start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
         delivered = (F.col("delivered_at") >= F.lit(start)) & (F.col("delivered_at") < F.lit(start + dt.timedelta(days=1)))
         batch = ingest_lines(spread_for_parsing(lines.filter(delivered)), keep=["line_id"])
         upsert_sessions(spark, f"{run}/store", batch, f"{run}/staging/{i}", timeout_ms)
-    if not days:
-        return spark.createDataFrame([], "client_ip string, session_id string, end_ms bigint, start_ms bigint, duration_ms bigint")
-    return spark.read.parquet(f"{run}/store").select(*SESSION_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(f"{run}/store").select(*SESSION_COLUMNS)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

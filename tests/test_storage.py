@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sessionlens.operators.store import LEDGER_SCHEMA, upsert_sessions
+from sessionlens.operators.store import LEDGER_SCHEMA, create_store, upsert_sessions
 from sessionlens.plans.incremental import ingest_pending
 from sessionlens.sinks.tsv import read_tsv, write_tsv
 from sessionlens.sources.tables import access_lines, read_table
@@ -99,6 +99,7 @@ def test_ingest_restart_takes_nothing_twice(spark, data_root):
 def test_upsert_is_idempotent_and_merges_late_hits(spark):
     run = _new_dir()
     store = os.path.join(run, "store")
+    create_store(spark, store)
     base = 1_704_067_200_000
     # Made up for the test: a visitor whose late hit joins two stored sessions.
     early = spark.createDataFrame([("v", base), ("v", base + 1_500_000)], "client_ip string, ts_ms long")
