@@ -166,3 +166,21 @@ def test_anchored_walk_over_many_small_batches(spark):
         assert [got[10_000 + i] for i in range(5)] == [BASE_MS + i * 1_000_000 for i in range(5)]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_thresholds_and_ties(spark):
+    # Made up for the test: visitors with 1, 2 and 3 sessions and equal longest sessions.
+    rows, line_id = [], 0
+    for ip, sessions in {"c": 3, "a": 2, "b": 2, "d": 1}.items():
+        for k in range(sessions):
+            for offset in (0, 5_000):
+                rows.append((line_id, ip, BASE_MS + k * 10 * T + offset, "/"))
+                line_id += 1
+    durations = M.session_durations(sessionize_gap(_frame(spark, rows), T))
+    per_visitor = M.sessions_per_visitor(durations)
+    assert {r["client_ip"] for r in M.returning_visitors(per_visitor, 1).collect()} == {"a", "b", "c"}
+    assert {r["client_ip"] for r in M.returning_visitors(per_visitor, 2).collect()} == {"c"}
+    top = M.most_engaged_visitors(M.longest_session_per_visitor(durations), 3).collect()
+    assert [(r["rank"], r["client_ip"], r["longest_ms"]) for r in top] == [(1, "a", 5_000), (2, "b", 5_000), (3, "c", 5_000)]
+    ranked = M.most_engaged_by_average(durations, 10).collect()
+    assert [r["client_ip"] for r in ranked] == ["a", "b", "c"]
