@@ -112,6 +112,9 @@ def test_timeout_periods():
     assert timeout_ms("90s") == 90_000
     assert timeout_ms("90.7s") == 90_000
     assert timeout_ms(1234) == 1234
+    assert timeout_ms("1H30M") == 5_400_000
+    assert timeout_ms("pt2h") == 7_200_000
+    assert timeout_ms("0.9s") == 0
     with pytest.raises(ValueError):
         timeout_ms("fifteen")
 
