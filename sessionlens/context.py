@@ -2,21 +2,20 @@
 
 Jobs that must materialise intermediate data (stream checkpoints, report
 folders, state stores) put it under the folder the cluster names in
-``spark.checkpoint.dir``, which every executor can reach.  Only when the
-session names none (a local test session) do we create one.
+``spark.checkpoint.dir``, which every executor can reach.  Only a session on
+one machine may go without: it gets a temporary folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of this session, setting one only if unset."""
+    """The shared checkpoint folder of this session; set here only for a local session without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
         sc = spark.sparkContext
@@ -29,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="sessionlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -40,10 +41,12 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a scratch folder and read back.
+
+    Later steps then read the files instead of repeating the work, also after
+    executors are lost.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
