@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.context import scratch_dir
-from sessionlens.llm import decontamination, mixing, quality, simhash, token_files
+from sessionlens.llm import (
+    decontamination, mixing, neighbours, perspectives, quality, secret_scan, sharding, simhash, token_counts, token_files,
+)
 from sessionlens.sources.tables import read_table
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+SHARDS = 40
 #: One document in this many classes of a hash of its id is kept out of the fit, to measure the classifier on.
 FOLDS, HELD_OUT = 3, 1
 
@@ -78,3 +81,46 @@ def token_index(documents: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, start, n_tokens, ids_crc32 of every document, read back from the token files."""
     return token_index(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """query_id, rank, vec_id, score: the 5 nearest vectors of every 50th one."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
+    return neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, size, text_crc32, law, shard, slot, grown_shard: all documents in 40 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(read_table(spark, folder, "documents", ["doc_id", "text"]), SHARDS)
+    return placed.select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many secrets of each base kind it holds, a digest of those, and where all secrets stand."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        F.col("id").alias("doc_id"), *[_count_of(k).alias(f"n_{k}") for k in kinds],
+        F.sha2(secret_scan.written(base), 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"),
+    )
+
+
+def _count_of(kind: str) -> F.Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, n_tokens: the number of word pieces of each document."""
+    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    return read_table(spark, folder, "documents", ["doc_id", "text"]).select(
+        "doc_id", token_counts.piece_count(F.col("text"), vocabulary).alias("n_tokens")
+    )
+
+
+def rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
+    """conv_id, perspective, part, text, learnt: every conversation from each participant's side."""
+    return perspectives.rotate_perspectives(read_table(spark, folder, "conversations")).withColumnRenamed("dialogue", "conv_id")
