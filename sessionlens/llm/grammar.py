@@ -15,7 +15,7 @@ import numpy as np
 
 #: Ids from here on stand for pairs.
 FIRST_RULE = 1 << 24
-HASH_BITS = 20
+HASH_BITS = 18
 
 
 @dataclass
@@ -27,45 +27,45 @@ class Grammar:
     lengths: np.ndarray
 
 
-def _frequent_pairs(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of each key, the key that each slot stands for, and how often that key occurs."""
+def _frequent_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slot of each key that owns one (others: -1), the key that each slot stands for, and how often that key occurs."""
     slots = ((keys * np.int64(-7046029254386353131)) >> np.int64(64 - HASH_BITS)) & ((1 << HASH_BITS) - 1)
     owner = np.full(1 << HASH_BITS, -1, dtype=np.int64)
     owner[slots] = keys
-    counts = np.bincount(slots[owner[slots] == keys], minlength=1 << HASH_BITS)
-    return slots, owner, counts
+    slots = np.where(owner[slots] == keys, slots, -1)
+    return slots, owner, np.bincount(slots + 1, minlength=(1 << HASH_BITS) + 1)[1:]
 
 
-def compress(ids: np.ndarray, least: int = 32, step: int = 4, rounds: int = 8) -> Grammar:
+def compress(ids: np.ndarray, least: int = 32, step: int = 8, rounds: int = 6) -> Grammar:
     """Grammar of ``ids`` (each below FIRST_RULE); pairs seen fewer than ``least`` times stay as they are.
 
     A round takes every pair that occurs at least 1 / ``step`` as often as the
     most frequent one.
     """
-    sequence = np.asarray(ids, dtype=np.int64)
+    sequence = np.array(ids, dtype=np.int64)
     rules, lengths = [np.zeros((0, 2), dtype=np.int64)], np.zeros(0, dtype=np.int64)
     for _ in range(rounds):
         if len(sequence) < 2:
             break
         keys = (sequence[:-1] << 32) | sequence[1:]
-        slots, owner, counts = _frequent_pairs(keys, least)
+        slots, owner, counts = _frequent_pairs(keys)
         top = int(counts.max())
         if top < least:
             break
-        chosen = counts >= max(least, top // step)
+        chosen = np.append(counts >= max(least, top // step), False)
         at = np.flatnonzero(chosen[slots])
-        at = at[owner[slots[at]] == keys[at]]
         # Of overlapping pairs, every other one is replaced, from the left.
-        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        pairs, number = np.unique(keys[at], return_inverse=True)
-        first = FIRST_RULE + len(lengths)
+        places = np.arange(len(at))
+        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, places, 0))
+        at = at[(places - run_start) % 2 == 0]
+        pairs, first = owner[chosen[:-1]], FIRST_RULE + len(lengths)
         added = np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF])
         lengths = np.concatenate([lengths, _spans(added[:, 0], lengths) + _spans(added[:, 1], lengths)])
         rules.append(added)
-        sequence = sequence.copy()
-        sequence[at] = first + number
-        sequence = np.delete(sequence, at + 1)
+        sequence[at] = first + (np.cumsum(chosen) - 1)[slots[at]]
+        left = np.ones(len(sequence), dtype=bool)
+        left[at + 1] = False
+        sequence = sequence[left]
     return Grammar(sequence.astype("<u4"), np.concatenate(rules).astype("<u4"), lengths.astype("<u4"))
 
 
@@ -77,6 +77,22 @@ def _spans(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return spans
 
 
+def _expansions(grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
+    """The original ids of all rules one after the other, and where each rule's begin."""
+    begins = np.cumsum(grammar.lengths, dtype=np.int64) - grammar.lengths
+    table = np.zeros(max(1, int(np.sum(grammar.lengths, dtype=np.int64))), dtype="<u4")
+    for at, pair in zip(begins.tolist(), grammar.rules.tolist()):
+        for side in pair:
+            if side < FIRST_RULE:
+                table[at] = side
+                at += 1
+            else:
+                begin, length = begins[side - FIRST_RULE], grammar.lengths[side - FIRST_RULE]
+                table[at:at + length] = table[begin:begin + length]
+                at += length
+    return table, begins
+
+
 def decode(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarray:
     """Original ids from position ``start`` up to ``end``; only the part of the sequence that holds them is expanded."""
     reach = np.cumsum(_spans(grammar.sequence, grammar.lengths))
@@ -86,13 +102,13 @@ def decode(grammar: Grammar, start: int = 0, end: int | None = None) -> np.ndarr
         return np.zeros(0, dtype="<u4")
     low, high = np.searchsorted(reach, start, side="right"), np.searchsorted(reach, end, side="left") + 1
     skipped = int(reach[low - 1]) if low else 0
-    part = grammar.sequence[low:high].astype(np.int64)
-    while (made := part >= FIRST_RULE).any():
-        width = np.where(made, 2, 1)
-        place = np.cumsum(width) - width
-        grown = np.empty(int(width.sum()), dtype=np.int64)
-        grown[place[~made]] = part[~made]
-        pairs = grammar.rules[part[made] - FIRST_RULE]
-        grown[place[made]], grown[place[made] + 1] = pairs[:, 0], pairs[:, 1]
-        part = grown
-    return part[start - skipped:end - skipped].astype("<u4")
+    part, table, begins = grammar.sequence[low:high], *_expansions(grammar)
+    spans = _spans(part, grammar.lengths)
+    ends = np.cumsum(spans)
+    # Where each id's expansion begins in the table; plain ids are filled in afterwards.
+    made = part >= FIRST_RULE
+    source = np.zeros(len(part), dtype=np.int64)
+    source[made] = begins[part[made] - FIRST_RULE]
+    ids = table[np.repeat(source - ends + spans, spans) + np.arange(ends[-1])]
+    ids[ends[~made] - 1] = part[~made]
+    return ids[start - skipped:end - skipped]

@@ -10,7 +10,6 @@ only, so a lost executor leaves none half written.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -25,9 +24,8 @@ from sessionlens.llm.grammar import Grammar, compress, decode
 
 END_ID = 2
 SHARD_IDS = 1 << 20
-#: Words that a worker remembers with their ids.
+#: A worker remembers the ids of up to twice as many words.
 REMEMBERED_WORDS = 300_000
-_SPACES_TOGETHER = re.compile(r"\s | \s|^ | $")
 
 
 def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
@@ -49,35 +47,48 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     by_word = described.get("normalizer") is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
     opens_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-    known: dict[str, bytes] = {}
+    # When the recent words are full, they become the older ones, and what is met again moves back.
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
-    def whole(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(words: list[str]) -> None:
+        """Encode words in one go and cut the ids where a new word opens."""
         for i in range(0, len(words), 1000):
             some = words[i:i + 1000]
-            ids = whole([" " + " ".join(some)])[0]
-            ends = np.append(np.flatnonzero(opens_word[ids])[1:], len(ids)) * 4
-            data, start = ids.tobytes(), 0
-            for word, end in zip(some, ends.tolist()):
-                known[word] = data[start:end]
+            data, start = whole([" " + " ".join(some)])[0], 0
+            opens = np.flatnonzero(opens_word[np.frombuffer(data, dtype="<u4")])
+            for word, end in zip(some, [*(opens[1:] * 4).tolist(), len(data)]):
+                recent[word] = data[start:end]
                 start = end
 
+    def by_words(text: str) -> bytes | None:
+        """Ids of a text with single spaces only; None for any other text."""
+        nonlocal recent, older
+        first, *words = text.split(" ")
+        ids = list(map(recent.get, words))
+        if None in ids:
+            missing = dict.fromkeys(w for w, known in zip(words, ids) if known is None)
+            again = {w: older[w] for w in missing if w in older}
+            new = [w for w in missing if w not in again]
+            # Other white space beside a space would be joined with it.
+            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+                return None
+            if len(recent) > REMEMBERED_WORDS:
+                recent, older = {}, recent
+                return by_words(text)
+            recent.update(again)
+            learn(new)
+            ids = [recent[w] for w in words]
+        if first and first[-1].isspace():
+            return None
+        return (whole([first])[0] if first or not words else b"") + b"".join(ids)
+
     def encode(texts: list[str]) -> list[bytes]:
-        result: list[bytes] = []
-        for text in texts:
-            if not by_word or not text or _SPACES_TOGETHER.search(text):
-                result.append(whole([text])[0].tobytes())
-                continue
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            first, *words = text.split(" ")
-            missing = [w for w in dict.fromkeys(words) if w not in known]
-            if missing:
-                learn(missing)
-            result.append(whole([first])[0].tobytes() + b"".join([known[w] for w in words]))
-        return result
+        found = [by_words(text) if by_word else None for text in texts]
+        return [whole([text])[0] if ids is None else ids for text, ids in zip(texts, found)]
 
     return encode
 
