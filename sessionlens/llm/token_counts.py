@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -85,29 +86,37 @@ def read_vocabulary(path: str) -> list[bytes]:
         return [base64.b64decode(line.split()[0]) for line in file if line.strip()]
 
 
-def piece_count(text: Column, vocabulary: list[bytes]) -> Column:
+@lru_cache(maxsize=1)
+def text_counter(vocabulary: tuple[bytes, ...]) -> Callable[[str | None], int]:
+    """A function that counts a text's pieces; a worker keeps it, and the words it has met, from task to task."""
+    counter, known = PieceCounter(vocabulary), {}
+
+    def count(text: str | None) -> int:
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        pieces = 0
+        for word in (text or "").encode("utf-8", "replace").split():
+            n = known.get(word)
+            if n is None:
+                n = known[word] = counter.count(b" " + word)
+            pieces += n
+        return pieces
+
+    return count
+
+
+def piece_count(text: Column, vocabulary: Iterable[bytes]) -> Column:
     """Number of word pieces of the whole text as a bigint; 0 for a null text.
 
     Words are runs of anything but ASCII white space.  Each is split with a
     space before it, so that pieces which open a word differ from those inside.
     """
+    pieces = tuple(vocabulary)
 
     @F.pandas_udf(LongType())
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter, known = PieceCounter(vocabulary), {}
-
-        def total(text: str | None) -> int:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            pieces = 0
-            for word in (text or "").encode("utf-8", "replace").split():
-                n = known.get(word)
-                if n is None:
-                    n = known[word] = counter.count(b" " + word)
-                pieces += n
-            return pieces
-
+        count = text_counter(pieces)
         for texts in batches:
-            yield pd.Series([total(t) for t in texts], dtype="int64")
+            yield pd.Series([count(t) for t in texts], dtype="int64")
 
     return counts(text)
