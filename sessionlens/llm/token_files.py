@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,13 +29,15 @@ SHARD_IDS = 1 << 20
 REMEMBERED_WORDS = 300_000
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function that encodes texts without special tokens, as little-endian unsigned 32-bit ids.
 
     A byte-level BPE tokenizer never joins a single space with what stands
     before it.  With such a tokenizer, a text with single spaces only is
     encoded word by word, each with its space, and frequent words are
-    remembered.  All other texts are encoded whole.
+    remembered, also from task to task of the same worker.  All other texts are
+    encoded whole.
     """
     from tokenizers import Tokenizer
 
