@@ -9,6 +9,7 @@ curve fitted on labelled texts that built neither dictionary.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -103,29 +104,32 @@ def fit_curve(difference: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def fit_quality(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
     texts_per_class: int = 3000,
     max_sample_text: int = 20_000,
     dictionary_bytes: int = 512 * 1024,
 ) -> CompressionClassifier:
-    """Fit on at most ``texts_per_class`` labelled texts of each class (1 good, 0 bad).
-
-    The sample is drawn by a hash of the text, so reruns agree; equal texts
-    count once.  Texts longer than ``max_sample_text`` characters are left out
-    of the sample, which bounds what reaches the driver.  Two thirds of the
-    sample build the dictionaries, one third fits the curve.  Rows with a null
-    text or a label other than 0 and 1 are not used.  With one class or none,
-    every text gets the same score.
+    """Fit on the texts of at most ``texts_per_class`` labels of each class (1 good, 0 bad).
+
+    The sample is drawn by a hash of the id, so reruns agree; equal texts count
+    once.  Texts longer than ``max_sample_text`` characters are left out of the
+    sample, which bounds what reaches the driver.  Two thirds of the sample
+    build the dictionaries, one third fits the curve.  Labels without a text or
+    other than 0 and 1 are not used.  With one class or none, every text gets
+    the same score.
     """
-    texts = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).filter(
-        F.col("label").isin(0, 1) & (F.length("text") <= max_sample_text)
-    ).withColumn("draw", F.xxhash64("text", F.lit("sample")))
-    sample = {}
-    for label in (0, 1):
-        lowest = texts.filter(F.col("label") == label).dropDuplicates(["draw"]).orderBy("draw").limit(texts_per_class)
-        sample[label] = [r["text"] for r in lowest.select("text").collect()]
+    known = labels.select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("label")).distinct()
+    drawn = [
+        known.filter(F.col("label") == label).orderBy(F.xxhash64("labelled"), "labelled").limit(texts_per_class) for label in (0, 1)
+    ]
+    # The labels drawn are bounded by the parameter, so the texts need not be shuffled to meet them.
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.length("text") <= max_sample_text)
+    found = texts.join(F.broadcast(drawn[0].union(drawn[1])), F.col("id") == F.col("labelled")).select("label", "text").collect()
+    sample = {label: sorted({r["text"] for r in found if r["label"] == label}, key=lambda t: zlib.crc32(t.encode())) for label in (0, 1)}
     built = {label: build_dictionary([t for i, t in enumerate(ts) if i % 3], dictionary_bytes) for label, ts in sample.items()}
     good, bad = compressor(built[1]), compressor(built[0])
     held = [(size_difference(t, good, bad), label) for label, ts in sample.items() for t in ts[::3]]

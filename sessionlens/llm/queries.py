@@ -27,7 +27,7 @@ def quality_model(spark: SparkSession, folder: str, documents: DataFrame | None
     """The compression classifier, fitted on labelled documents outside the held-out fold."""
     documents = read_table(spark, folder, "documents") if documents is None else documents
     labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).filter(~held_out("doc_id"))
-    return quality.fit_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(documents, labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

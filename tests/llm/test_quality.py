@@ -23,7 +23,7 @@ def labelled(spark, n=150):
 
 def test_scores_tell_unseen_texts_apart(spark):
     rows = labelled(spark)
-    model = fit_quality(rows.filter("doc_id < 100"))
+    model = fit_quality(rows.select("doc_id", "text"), rows.filter("doc_id < 100"))
     scored = rows.filter("doc_id >= 100").select("quality", model.score(F.col("text")).alias("s")).collect()
     assert all((r["s"] >= 0.5) == bool(r["quality"]) for r in scored)
 
@@ -31,11 +31,11 @@ def test_scores_tell_unseen_texts_apart(spark):
 def test_odd_texts_and_labels(spark):
     rows = labelled(spark)
     odd = spark.createDataFrame([(1, None, 1, ""), (2, "", 0, None), (3, "?", None, ""), (None, "x " * 300_000, 7, "")], rows.schema)
-    model = fit_quality(rows.union(odd).union(rows))
+    model = fit_quality(rows.union(odd).union(rows), odd.union(rows).union(odd))
     scores = [r[0] for r in odd.select(model.score(F.col("text"))).collect()]
     assert len(scores) == 4 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
     for few in (rows.limit(0), rows.filter("quality = 1").limit(3), rows.filter("quality = 0").limit(1)):
-        assert all(0 <= r[0] <= 1 for r in rows.select(fit_quality(few).score(F.col("text"))).collect())
+        assert all(0 <= r[0] <= 1 for r in rows.select(fit_quality(rows, few).score(F.col("text"))).collect())
     assert rows.limit(0).select(model.score(F.col("text"))).collect() == []
 
 
