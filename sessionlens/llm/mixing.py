@@ -66,7 +66,7 @@ def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
 
 def mix_plan(
     documents: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, text_col: str = "text",
-    source_col: str = "source", blocks: int = 1_000_000, rows_per_shard: int = 100_000, seed: int = 42,
+    source_col: str = "source", blocks: int = 1_000_000, rows_per_shard: int = 5_000, seed: int = 42,
 ) -> DataFrame:
     """(row, size, source_size, target, taken, copies, pieces) for every row of ``documents``.
 
