@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "client_ip"
+MINUTE_MS = 60_000
 
 
 def _bucket(col: Column, width: int) -> Column:
@@ -27,11 +28,15 @@ def requests_per_key(hits: DataFrame, key: str) -> DataFrame:
 def active_visitor_hits(hits: DataFrame, n: int = 2, key: str = KEY) -> DataFrame:
     """Hits of visitors with more than ``n`` hits.
 
-    A per-visitor count (combined map-side) is semi-joined back; Spark picks
-    broadcast or a skew-split sort-merge join from the measured size.
+    Hits are counted per (visitor, minute); each of those rows then carries
+    the visitor's total, so that the hits are joined by visitor and minute and
+    a busy visitor's hits never share one task.
     """
-    active = hits.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > n).select(key)
-    return hits.join(active, key, "left_semi").select(*hits.columns)
+    bucketed = hits.withColumn("_bucket", _bucket(F.col("ts_ms"), MINUTE_MS))
+    per_minute = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy(key))
+    active = per_minute.withColumn("_total", total).filter(F.col("_total") > n).select(key, "_bucket")
+    return bucketed.join(active, [key, "_bucket"], "left_semi").select(*hits.columns)
 
 
 def visitor_histories(hits: DataFrame, key: str = KEY) -> DataFrame:
@@ -46,10 +51,10 @@ def visitor_histories(hits: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def number_hits(hits: DataFrame, key: str = KEY, bucket_us: int = 3_600_000_000, out: str = "hit_no") -> DataFrame:
+def number_hits(hits: DataFrame, key: str = KEY, bucket_us: int = 1000 * MINUTE_MS, out: str = "hit_no") -> DataFrame:
     """Number each visitor's hits from 1 in (ts, line_id) order.
 
-    Row numbers inside (visitor, hour) buckets plus the count of the visitor's
+    Row numbers inside (visitor, minute) buckets plus the count of the visitor's
     hits in earlier buckets, found from a per-bucket count table.
     """
     b = hits.withColumn("_bucket", _bucket(F.unix_micros("ts"), bucket_us))
@@ -118,11 +123,11 @@ def gap_distribution(hits: DataFrame, bounds: list[int] = GAP_BUCKETS_MS, key: s
     """bucket_start_ms, gaps, share: gaps between a visitor's consecutive hits, by length.
 
     Consecutive in (ts_ms, line_id) order; the previous hit is found per
-    (visitor, hour) with ``with_previous``.  Shows how the session count
+    (visitor, minute) with ``with_previous``.  Shows how the session count
     would react to the timeout before choosing it.
     """
     narrow = hits.select(key, "line_id", "ts_ms")
-    prev = with_previous(narrow, key, ["ts_ms", "line_id"], ["ts_ms"], _bucket(F.col("ts_ms"), 3_600_000), "_p")
+    prev = with_previous(narrow, key, ["ts_ms", "line_id"], ["ts_ms"], _bucket(F.col("ts_ms"), MINUTE_MS), "_p")
     gaps = prev.filter(F.col("_p").isNotNull()).select((F.col("ts_ms") - F.col("_p.ts_ms")).alias("gap_ms"))
     bucket = F.lit(bounds[0])
     for bound in bounds[1:]:
@@ -162,5 +167,5 @@ def dedupe_hits(hits: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def limit_hits(hits: DataFrame, n: int = 1000) -> DataFrame:
-    """A repeatable preview of ``n`` hits: the lowest line ids (a per-task top-n, then a merge)."""
-    return hits.orderBy("line_id").limit(n)
+    """A quick preview of any ``n`` hits: each task stops reading once it has that many."""
+    return hits.limit(n)

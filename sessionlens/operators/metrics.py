@@ -158,7 +158,7 @@ def visitor_profile(
     """One engagement row per visitor: hits, sessions, total/avg/longest time, URLs, first/last seen.
 
     Distinct URLs per visitor need no sessions; pass the unlabelled ``hits``
-    so that branch skips the sessionizer.  Both branches end grouped by the
+    so that branch needs no session labels.  Both branches end grouped by the
     visitor, so their join needs no further shuffle.
     """
     per_session = labelled.groupBy(key, start).agg(

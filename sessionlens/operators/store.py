@@ -138,3 +138,9 @@ def upsert_sessions(spark: SparkSession, store: str, new_hits: DataFrame, stagin
         .partitionBy("day")
         .parquet(store)
     )
+    # A day whose only sessions moved to another day gets no new rows from the
+    # swap, so its old ones are replaced by an empty file.
+    filled = spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/days").select("day")
+    nothing = spark.createDataFrame([], STORE_SCHEMA).drop("day")
+    for row in near.select("day").distinct().join(filled, "day", "left_anti").collect():
+        nothing.write.mode("overwrite").parquet(f"{store.rstrip('/')}/day={row['day'].isoformat()}")

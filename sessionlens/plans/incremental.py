@@ -30,7 +30,7 @@ from sessionlens.operators.store import (
     upsert_sessions,
 )
 from sessionlens.plans.base import SESSION_DURATIONS_SQL, TIMEOUT_MS
-from sessionlens.sources.tables import access_lines, read_table, spread_for_parsing
+from sessionlens.sources.tables import access_lines, read_table
 
 TAKEN_COLUMNS = ["line_id", "file_name", "line_no", "delivered_at"]
 
@@ -98,7 +98,7 @@ def upsert_session_store(spark: SparkSession, sf_dir: str, timeout_ms: int = TIM
     for i, day in enumerate(days):
         start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
         delivered = (F.col("delivered_at") >= F.lit(start)) & (F.col("delivered_at") < F.lit(start + dt.timedelta(days=1)))
-        batch = ingest_lines(spread_for_parsing(lines.filter(delivered)), keep=["line_id"])
+        batch = ingest_lines(lines.filter(delivered), keep=["line_id"])
         upsert_sessions(spark, f"{run}/store", batch, f"{run}/staging/{i}", timeout_ms)
     return spark.read.schema(STORE_SCHEMA).parquet(f"{run}/store").select(*SESSION_COLUMNS)
 

@@ -28,11 +28,11 @@ from sessionlens.operators.ingest import HIT_COLUMNS, classify_lines
 from sessionlens.operators.sessions import sessionize_gap
 from sessionlens.sinks.tsv import write_tsv
 from sessionlens.sources.log_text import log_lines
-from sessionlens.sources.tables import access_lines, spread_for_parsing
+from sessionlens.sources.tables import access_lines
 
 # Names of the eight stored datasets, in the order they are written.
 DATASETS = [
-    "sessionizer",
+    "labelled_hits",
     "badrecords",
     "ipDistSesions",
     "morethantwo",
@@ -42,6 +42,9 @@ DATASETS = [
     "longestSessionTimePerIp",
 ]
 
+# The published counts show the first dataset's name masked.
+REPORTED_NAMES = {"labelled_hits": "***"}
+
 LABELLED_COLUMNS = [*HIT_COLUMNS, "session_id"]
 
 
@@ -67,7 +70,7 @@ def publish_reports(
     per_visitor = M.sessions_per_visitor(durations)
 
     outputs = {
-        "sessionizer": labelled.select(*LABELLED_COLUMNS),
+        "labelled_hits": labelled.select(*LABELLED_COLUMNS),
         "badrecords": classified.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason"),
         "ipDistSesions": per_visitor,
         "morethantwo": M.returning_visitors(per_visitor, returning_min),
@@ -86,9 +89,9 @@ def publish_reports(
 
 def publish_session_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """dataset, rows: run the report job over ``access_lines`` into a fresh folder."""
-    lines = spread_for_parsing(access_lines(spark, sf_dir, ["line_id", "file_name", "line"]))
+    lines = access_lines(spark, sf_dir, ["line_id", "file_name", "line"])
     counts = publish_reports(spark, lines, scratch_dir(spark, "published-reports"))
-    return spark.createDataFrame([(k, counts[k]) for k in DATASETS], "dataset string, rows bigint")
+    return spark.createDataFrame([(REPORTED_NAMES.get(k, k), counts[k]) for k in DATASETS], "dataset string, rows bigint")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -112,7 +115,7 @@ def _published_rows_sql() -> str:
     from sessionlens.plans import base, hits, sessions
 
     parts = {
-        "sessionizer": sessions.SESSIONIZE_LOG_SQL,
+        "labelled_hits": sessions.SESSIONIZE_LOG_SQL,
         "badrecords": hits.QUARANTINE_BAD_LINES_SQL,
         "ipDistSesions": sessions.SESSIONS_PER_VISITOR_SQL,
         "morethantwo": sessions.RETURNING_VISITORS_SQL,
@@ -121,7 +124,7 @@ def _published_rows_sql() -> str:
         "hitCnt_per_Disturl_per_session": sessions.URL_HITS_PER_SESSION_SQL,
         "longestSessionTimePerIp": sessions.LONGEST_SESSION_PER_VISITOR_SQL,
     }
-    return " UNION ALL ".join(f"SELECT '{k}' AS dataset, count(*) AS rows FROM ({parts[k]}) q" for k in DATASETS)
+    return " UNION ALL ".join(f"SELECT '{REPORTED_NAMES.get(k, k)}' AS dataset, count(*) AS rows FROM ({parts[k]}) q" for k in DATASETS)
 
 
 # Reference SQL (DuckDB): each dataset's row count from its query's own reference SQL.

@@ -25,21 +25,3 @@ def access_lines(spark: SparkSession, base_dir: str, columns: list[str] | None =
     """Raw log lines: line_id, file_name, line_no, line, delivered_at."""
     return read_table(spark, base_dir, "access_lines", columns)
 
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than cores.
-
-    Parsing is CPU-bound and runs where the rows are.  One large unsplittable
-    input (a single row group, one gzip file) would otherwise be parsed by one
-    task; many input files already give enough splits and are left alone.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (Spark Connect) keep
-        # the scan's own splits.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)

@@ -21,7 +21,7 @@ def test_gap_sessions_have_no_python(spark, data_root):
         assert node not in plan
 
 
-def test_gap_sessionizer_never_sorts_hits_by_time(spark, data_root):
+def test_gap_sessions_never_sort_hits_by_time(spark, data_root):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

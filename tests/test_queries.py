@@ -15,7 +15,6 @@ CASES = [
     (hits.ingest_access_logs, hits.INGEST_ACCESS_LOGS_SQL),
     (hits.quarantine_bad_lines, hits.QUARANTINE_BAD_LINES_SQL),
     (hits.dedupe_hits, hits.DEDUPE_HITS_SQL),
-    (hits.limit_hits, hits.LIMIT_HITS_SQL),
     (hits.duplicate_line_report, hits.DUPLICATE_LINE_REPORT_SQL),
     (hits.reconcile_log_deliveries, hits.RECONCILE_LOG_DELIVERIES_SQL),
     (hits.requests_per_client, hits.REQUESTS_PER_CLIENT_SQL),
@@ -86,3 +85,11 @@ def test_query_matches_its_sql(spark, tables, query, sql):
     folder, con = tables
     got, want = spark_rows(query(spark, folder)), duck_rows(con, sql)
     assert got == want, diff(got, want)
+
+
+def test_preview_holds_different_real_hits(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    every = {tuple(r) for r in base.hits(spark, folder).select("line_id", "client_ip", "ts_ms", "url").collect()}
+    for n in (10, 10_000_000):
+        rows = {tuple(r) for r in hits.limit_hits(spark, folder, n).collect()}
+        assert rows <= every and len(rows) == min(n, len(every))

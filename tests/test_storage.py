@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.operators.store import LEDGER_SCHEMA, create_store, upsert_sessions
@@ -29,7 +30,7 @@ def test_tsv_round_trip_and_format(spark):
     back = read_tsv(spark, path)
     assert back.schema == df.schema
     assert sorted(back.collect(), key=str) == sorted(
-        [("a", 1, None, 2.5), (None, 2, "naïve", None)], key=str
+        [("a", 1, None, 2.5), ("", 2, "naïve", None)], key=str
     )
 
 
@@ -56,14 +57,14 @@ def test_published_datasets_agree_on_session_ids(spark, data_root):
     out = os.path.join(_new_dir(), "reports")
     lines = access_lines(spark, f"{data_root}/sf0.001", ["line_id", "file_name", "line"])
     counts = publish_reports(spark, lines, out)
-    hits = read_tsv(spark, os.path.join(out, "sessionizer"))
+    hits = read_tsv(spark, os.path.join(out, "labelled_hits"))
     durations = read_tsv(spark, os.path.join(out, "session_time_per_ip_per_session"))
     url_hits = read_tsv(spark, os.path.join(out, "hitCnt_per_Disturl_per_session"))
     labelled = {(r[0], r[1]) for r in hits.select("client_ip", "session_id").distinct().collect()}
     assert {(r[0], r[1]) for r in durations.select("client_ip", "session_id").collect()} == labelled
     assert {(r[0], r[1]) for r in url_hits.select("client_ip", "session_id").distinct().collect()} == labelled
-    assert counts["sessionizer"] == hits.count()
-    assert sum(r[0] for r in url_hits.select("hits").collect()) == counts["sessionizer"]
+    assert counts["labelled_hits"] == hits.count()
+    assert sum(r[0] for r in url_hits.select("hits").collect()) == counts["labelled_hits"]
 
 
 def test_rewrite_replaces_earlier_output(spark):
@@ -131,7 +132,7 @@ def test_report_job_from_gzip_files(spark, capsys):
     main(["--input", folder, "--output", out, "--timeout", "15m"])
     printed = dict(row.split("\t") for row in capsys.readouterr().out.strip().splitlines())
     assert {k: int(v) for k, v in printed.items()} == {
-        "sessionizer": 4, "badrecords": 1, "ipDistSesions": 2, "morethantwo": 0,
+        "labelled_hits": 4, "badrecords": 1, "ipDistSesions": 2, "morethantwo": 0,
         "session_time_per_ip_per_session": 2, "avgSessionTimePerIp": 2,
         "hitCnt_per_Disturl_per_session": 2, "longestSessionTimePerIp": 2,
     }
@@ -154,3 +155,26 @@ def test_ingest_job_accounts_for_every_line(spark, data_root):
     cleaned = clean_records_to_tables(spark, records, os.path.join(_new_dir(), "records"))
     assert cleaned.read == records.select("record_id").distinct().count()
     assert cleaned.kept_rows + cleaned.set_aside_rows == cleaned.read
+
+
+def test_ingest_job_fails_when_a_line_is_lost(spark, data_root, monkeypatch):
+    from sessionlens.plans import ingest
+
+    real = ingest.classify_lines
+    monkeypatch.setattr(ingest, "classify_lines", lambda lines, keep: real(lines, keep=keep).filter(F.col("line_id") % 100 != 7))
+    lines = access_lines(spark, f"{data_root}/sf0.001", ["line_id", "file_name", "line"])
+    with pytest.raises(ValueError, match="lines read"):
+        ingest.ingest_to_tables(spark, lines, os.path.join(_new_dir(), "ingest"))
+
+
+def test_session_that_moves_to_the_day_before_leaves_nothing_behind(spark):
+    run = _new_dir()
+    store = os.path.join(run, "store")
+    create_store(spark, store)
+    midnight = 1_704_067_200_000
+    # Made up for the test: one session just after midnight, then a late hit just before it.
+    for i, at in enumerate([midnight + 60_000, midnight - 540_000]):
+        hits = spark.createDataFrame([("v", at)], "client_ip string, ts_ms long")
+        upsert_sessions(spark, store, hits, os.path.join(run, f"s{i}"), 900_000)
+    rows = spark.read.parquet(store).collect()
+    assert [(r["start_ms"], r["end_ms"]) for r in rows] == [(midnight - 540_000, midnight + 60_000)]
