@@ -26,7 +26,7 @@ from sessionlens.llm.grammar import Grammar, compress, decode
 END_ID = 2
 SHARD_IDS = 1 << 20
 #: A worker remembers the ids of up to twice as many words.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 @lru_cache(maxsize=1)
