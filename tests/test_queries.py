@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from sessionlens.plans import exports, hits, incremental, ingest, publish, records, sessions
+from sessionlens.plans import base, exports, hits, incremental, ingest, publish, records, sessions
 from sessionlens.plans.base import SESSION_DURATIONS_SQL
 
 CASES = [
