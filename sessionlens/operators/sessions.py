@@ -91,9 +91,22 @@ def sessionize_gap(
     _require(hits, keys, time_ms)
     t = F.col(time_ms)
     bucketed = hits.withColumn("_bucket", _bucket(t, width))
+    per_row = isinstance(timeout_ms, Column)
+    starts = _bucket_starts(bucketed, keys, t, timeout, per_row, start_col).select(*keys, "_bucket", start_col)
+    labelled = bucketed.join(starts, [*keys, "_bucket"]).drop("_bucket")
+    if id_col:
+        if len(keys) != 1:
+            raise ValueError("a session id needs exactly one key column")
+        labelled = labelled.withColumn(id_col, session_id(F.col(start_col), F.col(keys[0])))
+    return labelled
 
+
+def _bucket_starts(
+    bucketed: DataFrame, keys: list[str], t: Column, timeout: Column, per_row: bool, start_col: str
+) -> DataFrame:
+    """keys, _bucket, _last and ``start_col``: each bucket's last hit and the start of its session."""
     group = [*keys, "_bucket"]
-    if isinstance(timeout_ms, Column):
+    if per_row:
         group.append(timeout.alias("_timeout"))
         timeout = F.col("_timeout")
     per_bucket = bucketed.groupBy(*group).agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
@@ -103,14 +116,25 @@ def sessionize_gap(
         "_open", F.when(prev_last.isNull() | (F.col("_first") - prev_last > timeout), F.col("_first"))
     )
     so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = opens.select(*keys, "_bucket", F.max("_open").over(so_far).alias(start_col))
+    return opens.select(*keys, "_bucket", "_last", F.max("_open").over(so_far).alias(start_col))
 
-    labelled = bucketed.join(starts, [*keys, "_bucket"]).drop("_bucket")
-    if id_col:
-        if len(keys) != 1:
-            raise ValueError("a session id needs exactly one key column")
-        labelled = labelled.withColumn(id_col, session_id(F.col(start_col), F.col(keys[0])))
-    return labelled
+
+def session_spans(
+    hits: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS, key: str = "client_ip", time_ms: str = "ts_ms",
+    start_col: str = "session_start_ms",
+) -> DataFrame:
+    """key, ``start_col``, ``time_ms``: one or a few rows per session that stand for all of its hits.
+
+    Each row carries the last hit time of a bucket of the session.  Durations
+    and session counts follow from these rows alone, so the hits are read once
+    and never joined.
+    """
+    limit = parse_timeout(timeout_ms)
+    _require(hits, [key], time_ms)
+    t = F.col(time_ms)
+    bucketed = hits.select(key, time_ms, _bucket(t, F.lit(max(1, min(limit, DEFAULT_BUCKET_MS)))).alias("_bucket"))
+    starts = _bucket_starts(bucketed, [key], t, F.lit(limit), False, start_col)
+    return starts.select(key, start_col, F.col("_last").alias(time_ms))
 
 
 # Width, in ms, of the chunks the anchored rule summarises each visitor's hits into.

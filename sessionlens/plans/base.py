@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens.functions.logformat import LINE_PATTERN
 from sessionlens.operators.ingest import ingest_lines
-from sessionlens.operators.sessions import sessionize_gap
+from sessionlens.operators.sessions import session_spans, sessionize_gap
 from sessionlens.sources.tables import access_lines
 
 TIMEOUT_MS = 900_000
@@ -29,6 +29,11 @@ def labelled(spark: SparkSession, sf_dir: str, timeout_ms: int = TIMEOUT_MS) ->
     return sessionize_gap(hits(spark, sf_dir), timeout_ms)
 
 
+def spans(spark: SparkSession, sf_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """A few rows per session with its start and last hits, enough for durations and counts."""
+    return session_spans(hits(spark, sf_dir), timeout_ms)
+
+
 # --- reference SQL ---------------------------------------------------------
 
 _SQL_PATTERN = "(?s)^" + LINE_PATTERN.replace("'", "''") + "$"

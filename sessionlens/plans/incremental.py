@@ -3,8 +3,8 @@
 ``ingest_pending`` resumes an interrupted ingest: it takes the deliveries the
 ledger has not committed, in delivered_at order, one day of deliveries per
 step.  Each step writes 'started' entries, then the step's hits and
-quarantined lines (overwriting that step's own folders, so a crashed step
-redone later leaves no copies), then 'committed' entries.
+quarantined lines to a folder of its own, then 'committed' entries.  Readers
+see committed steps only, so a crashed step that is redone leaves no copies.
 
 ``upsert_session_store`` keeps a session table current as deliveries arrive
 day by day, merging late hits into the sessions they extend or join.
@@ -16,10 +16,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionlens.context import scratch_dir
 from sessionlens.functions.logformat import utc_day
-from sessionlens.operators.ingest import HIT_COLUMNS, classify_lines, ingest_lines
+from sessionlens.operators.ingest import ingest_lines
 from sessionlens.operators.store import (
     LEDGER_SCHEMA,
     SESSION_COLUMNS,
@@ -30,6 +31,7 @@ from sessionlens.operators.store import (
     upsert_sessions,
 )
 from sessionlens.plans.base import SESSION_DURATIONS_SQL, TIMEOUT_MS
+from sessionlens.plans.ingest import store_lines
 from sessionlens.sources.tables import access_lines, read_table
 
 TAKEN_COLUMNS = ["line_id", "file_name", "line_no", "delivered_at"]
@@ -39,16 +41,25 @@ def _day(col: str) -> F.Column:
     return utc_day(F.unix_millis(F.col(col)))
 
 
+def _delivered_on(day: dt.date) -> F.Column:
+    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+    return (F.col("delivered_at") >= F.lit(start)) & (F.col("delivered_at") < F.lit(start + dt.timedelta(days=1)))
+
+
 def ingest_pending(
     spark: SparkSession, lines: DataFrame, ledger_path: str, out_dir: str, run_id: str
 ) -> DataFrame:
     """Take every pending delivery once and return its lines (line_id, file_name, line_no, delivered_at).
 
-    ``ledger_path`` is a Parquet ledger that this job appends to; hits go to
-    ``out_dir/hits``, rejects to ``out_dir/quarantine`` and the lines taken by
-    this run to ``out_dir/taken``, each in one folder per step.
+    ``ledger_path`` is a Parquet ledger that this job appends to.  Each step
+    stores its lines under ``out_dir/lines`` in a folder of this run and day,
+    so no run touches what another one stored; ``committed_lines`` reads the
+    steps that were committed.  A run id is used again only to repeat a run
+    that committed nothing.
     """
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    if not ledger.filter((F.col("run_id") == run_id) & (F.col("status") == "committed")).isEmpty():
+        raise ValueError(f"run {run_id!r} has committed lines already; give the new run an id of its own")
     base = out_dir.rstrip("/")
     plan = f"{base}/_plans/{run_id}"
     pending = pending_deliveries(lines, ledger).withColumn("step", _day("delivered_at"))
@@ -60,16 +71,11 @@ def ingest_pending(
         next_id = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).agg(F.max("entry_id")).first()[0]
         next_id = 0 if next_id is None else next_id + 1
         ledger_entries(spark, todo, run_id, "started", next_id).write.mode("append").parquet(ledger_path)
-        taken = lines.join(todo.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_semi")
-        folder = f"step={step.isoformat()}"
-        rows = classify_lines(taken, keep=["line_id", "file_name"])
-        rows.write.mode("overwrite").parquet(f"{base}/_classified/{folder}")
-        rows = spark.read.parquet(f"{base}/_classified/{folder}")
-        rows.filter(F.col("reason").isNull()).select(*HIT_COLUMNS).write.mode("overwrite").parquet(f"{base}/hits/{folder}")
-        rows.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{base}/quarantine/{folder}")
-        taken.select(*TAKEN_COLUMNS).write.mode("overwrite").parquet(f"{base}/taken/run={run_id}/{folder}")
+        delivered = lines.filter(_delivered_on(step))
+        taken = delivered.join(todo.select("file_name", "delivered_at"), ["file_name", "delivered_at"], "left_semi")
+        folder = f"run={run_id}/step={step.isoformat()}"
+        store_lines(taken, f"{base}/lines/{folder}")
+        taken.select(*TAKEN_COLUMNS).write.mode("overwrite").parquet(f"{base}/taken/{folder}")
         ledger_entries(spark, todo, run_id, "committed", next_id + todo.count()).write.mode("append").parquet(
             ledger_path
         )
@@ -78,6 +84,20 @@ def ingest_pending(
     return spark.read.parquet(f"{base}/taken/run={run_id}").select(*TAKEN_COLUMNS)
 
 
+def committed_lines(spark: SparkSession, ledger_path: str, out_dir: str) -> DataFrame:
+    """All stored lines of committed steps; ``valid`` tells hits from quarantined lines.
+
+    What a run stored before it stopped, without committing it, is left out.
+    """
+    path = f"{out_dir.rstrip('/')}/lines"
+    found = spark.read.parquet(path).schema
+    # Run ids are text, also those that look like numbers.
+    schema = StructType([StructField(f.name, StringType()) if f.name == "run" else f for f in found])
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).filter(F.col("status") == "committed")
+    done = ledger.select(F.col("run_id").alias("run"), _day("delivered_at").alias("step")).distinct()
+    return spark.read.schema(schema).parquet(path).join(done, ["run", "step"], "left_semi").drop("run", "step")
+
+
 def incremental_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resume the interrupted run recorded in ``ingest_ledger``; return the lines taken."""
     run = scratch_dir(spark, "resumed-ingest")
@@ -96,9 +116,7 @@ def upsert_session_store(spark: SparkSession, sf_dir: str, timeout_ms: int = TIM
     days = [r[0] for r in lines.select(_day("delivered_at").alias("d")).distinct().orderBy("d").collect()]
     create_store(spark, f"{run}/store")
     for i, day in enumerate(days):
-        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-        delivered = (F.col("delivered_at") >= F.lit(start)) & (F.col("delivered_at") < F.lit(start + dt.timedelta(days=1)))
-        batch = ingest_lines(lines.filter(delivered), keep=["line_id"])
+        batch = ingest_lines(lines.filter(_delivered_on(day)), keep=["line_id"])
         upsert_sessions(spark, f"{run}/store", batch, f"{run}/staging/{i}", timeout_ms)
     return spark.read.schema(STORE_SCHEMA).parquet(f"{run}/store").select(*SESSION_COLUMNS)
 

@@ -47,8 +47,8 @@ def _write_split(rows: DataFrame, valid: Column, path: str) -> StoredTables:
     return StoredTables(kept, aside, found["kept"] + found["set_aside"], found["kept"], found["set_aside"])
 
 
-def ingest_to_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> StoredTables:
-    """Write the hits and the quarantined lines of lines (line_id, file_name, line) under ``out_dir/lines``.
+def store_lines(lines: DataFrame, path: str) -> StoredTables:
+    """Write the hits and the quarantined lines of lines (line_id, file_name, line) under ``path``.
 
     Only quarantined lines keep their text.  The lines are counted before they
     are parsed; the job fails if as many do not arrive.
@@ -58,13 +58,18 @@ def ingest_to_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> Sto
     rows = classify_lines(counted, keep=["line_id", "file_name"])
     valid = F.col("reason").isNull()
     slim = rows.withColumn("line", F.when(~valid, F.col("line")))
-    stored = _write_split(slim, valid, f"{out_dir.rstrip('/')}/lines")
+    stored = _write_split(slim, valid, path)
     read = int(incoming.get["read"])
     if stored.read != read:
         raise ValueError(f"{read} lines read, but {stored.kept_rows} kept and {stored.set_aside_rows} set aside")
     return stored
 
 
+def ingest_to_tables(spark: SparkSession, lines: DataFrame, out_dir: str) -> StoredTables:
+    """Store the hits and the quarantined lines under ``out_dir/lines``."""
+    return store_lines(lines, f"{out_dir.rstrip('/')}/lines")
+
+
 def clean_records_to_tables(spark: SparkSession, records: DataFrame, out_dir: str) -> StoredTables:
     """Write the usable records, one per record_id, and those set aside under ``out_dir/records``."""
     usable = F.col("request_time").isNotNull() & F.col("client_ip").isNotNull()

@@ -19,6 +19,7 @@ from sessionlens.plans.base import (
     hits,
     instant_sql,
     labelled,
+    spans,
     utc_day_sql,
 )
 
@@ -41,18 +42,18 @@ def session_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distinct_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """client_ip, session_id: each visitor's sessions once."""
-    return M.distinct_sessions(labelled(spark, sf_dir))
+    return M.distinct_sessions(spans(spark, sf_dir))
 
 
 def session_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """client_ip, start_ms, session_id: how each session is named."""
-    per = labelled(spark, sf_dir).select("client_ip", "session_start_ms").distinct()
+    per = spans(spark, sf_dir).select("client_ip", "session_start_ms").distinct()
     return per.select("client_ip", F.col("session_start_ms").alias("start_ms"), M._sid())
 
 
 def session_durations(spark: SparkSession, sf_dir: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """One row per session: first and last hit time and its length in ms."""
-    return M.session_durations(labelled(spark, sf_dir, timeout_ms))
+    return M.session_durations(spans(spark, sf_dir, timeout_ms))
 
 
 def sessions_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:

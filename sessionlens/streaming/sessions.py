@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sessionlens.functions.periods import timeout_ms as parse_timeout
 from sessionlens.functions.session_ids import session_id
 from sessionlens.operators.ingest import HIT_COLUMNS, classify_lines
 
@@ -44,11 +45,11 @@ def hit_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     return timed.withWatermark("event_time", lateness).filter(_not_heartbeat()).select(*HIT_COLUMNS, "event_time")
 
 
-def _gap(timeout_ms: int) -> str:
-    return f"{int(timeout_ms)} milliseconds"
+def _gap(timeout_ms: int | str) -> str:
+    return f"{parse_timeout(timeout_ms)} milliseconds"
 
 
-def session_stream(hits: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS, extra: list[Column] | None = None) -> DataFrame:
+def session_stream(hits: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS, extra: list[Column] | None = None) -> DataFrame:
     """Closed sessions: client_ip, session_id, end_ms, start_ms, duration_ms (plus ``extra`` aggregates)."""
     grouped = hits.groupBy("client_ip", F.session_window("event_time", _gap(timeout_ms)))
     agg = grouped.agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), *(extra or []))
@@ -70,7 +71,7 @@ def hourly_traffic_stream(hits: DataFrame) -> DataFrame:
     return agg.select(F.col("window.start").alias("hour"), "balancer", "hits", "visitors")
 
 
-def record_session_stream(records: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def record_session_stream(records: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Closed sessions of shipper records, each record_id counted once across micro-batches.
 
     Columns: client_ip, session_id, start_ms, end_ms, duration_ms, records.

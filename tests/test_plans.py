@@ -49,3 +49,10 @@ def test_anchored_rule_sends_only_chunk_summaries_through_python(spark, data_roo
     plan = _plan(sessions.sessionize_anchored_query(spark, f"{data_root}/sf0.001"))
     assert plan.count("MapInArrow") == 1
     assert "collect_set" in plan
+
+
+def test_durations_parse_once_and_never_join_the_hits(spark, data_root):
+    from sessionlens.plans.sessions import session_durations
+
+    plan = session_durations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.operators.store import LEDGER_SCHEMA, create_store, upsert_sessions
-from sessionlens.plans.incremental import ingest_pending
+from sessionlens.plans.incremental import committed_lines, ingest_pending
 from sessionlens.sinks.tsv import read_tsv, write_tsv
 from sessionlens.sources.tables import access_lines, read_table
 
@@ -92,9 +92,43 @@ def test_ingest_restart_takes_nothing_twice(spark, data_root):
     assert entries.select("entry_id").distinct().count() == entries.count()
     mine = entries.filter(F.col("run_id") == "first")
     assert mine.filter(F.col("status") == "committed").agg(F.sum("lines_committed")).first()[0] == taken
-    hits = spark.read.parquet(os.path.join(run, "out", "hits")).count()
-    bad = spark.read.parquet(os.path.join(run, "out", "quarantine")).count()
-    assert hits + bad == taken
+    assert committed_lines(spark, ledger, os.path.join(run, "out")).count() == taken
+
+
+def test_later_runs_keep_what_earlier_ones_committed(spark, monkeypatch):
+    import datetime as dt
+
+    from sessionlens.plans import incremental
+
+    run = _new_dir()
+    ledger, out = os.path.join(run, "ledger"), os.path.join(run, "out")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(ledger)
+    noon = dt.datetime(2024, 3, 4, 12, tzinfo=dt.timezone.utc)
+    # Made up for the test: lines of three files that land on one day.
+    rows = [(i, f"f{i}", 1, "not a log line", noon + dt.timedelta(hours=i)) for i in range(3)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string, delivered_at timestamp")
+
+    def stored():
+        return sorted(r["line_id"] for r in committed_lines(spark, ledger, out).collect())
+
+    ingest_pending(spark, lines.filter("line_id < 2"), ledger, out, "1")
+    assert stored() == [0, 1]
+    real = incremental.ledger_entries
+
+    def stops(spark, deliveries, run_id, status, first):
+        if status == "committed":
+            raise RuntimeError("stopped")
+        return real(spark, deliveries, run_id, status, first)
+
+    monkeypatch.setattr(incremental, "ledger_entries", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest_pending(spark, lines, ledger, out, "2")
+    monkeypatch.setattr(incremental, "ledger_entries", real)
+    assert stored() == [0, 1]
+    ingest_pending(spark, lines, ledger, out, "3")
+    assert stored() == [0, 1, 2]
+    with pytest.raises(ValueError, match="id of its own"):
+        ingest_pending(spark, lines, ledger, out, "3")
 
 
 def test_upsert_is_idempotent_and_merges_late_hits(spark):
