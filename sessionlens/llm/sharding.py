@@ -2,13 +2,15 @@
 
 Rows are ordered by a key made of their text's hash and their own.  A sample
 in which large rows weigh more gives the quantiles that cut the keys into many
-narrow ranges; ranges that turn out overfull are divided further.  Shards are
-runs of whole ranges, so equal texts stay together unless there are so many of
+narrow ranges; ranges that turn out overfull are divided further.  A shard is
+made of whole ranges, so equal texts stay together unless there are so many of
 them that they need ranges of their own.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -64,8 +66,8 @@ def assign_shards(
     """(id, size, text_crc32, shard, slot) for every row of ``documents``.
 
     ``size`` is the UTF-8 bytes of the text plus 16 and shards are nearly equal
-    in total size: each differs from the mean by about a range, or by one row
-    where a row is larger.  ``slot`` numbers a shard's rows from 0 without
+    in total size: they differ by less than their largest range, or row, and
+    mostly by far less.  ``slot`` numbers a shard's rows from 0 without
     gaps.  A null text counts as having no bytes.  Null ids and repeated rows
     are rows like others.
     """
@@ -108,11 +110,13 @@ def assign_shards(
         splitters = sorted({*splitters, *more})
 
     shard_of, first_slot = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
-    before, held = 0, [0] * shards
-    for r in filled:
-        shard = min(shards - 1, int((before + r["bytes"] / 2) * shards / total))
+    # The fullest range left always goes to the shard with the fewest bytes.
+    emptiest, held = [(0, shard) for shard in range(shards)], [0] * shards
+    for r in sorted(filled, key=lambda r: (-r["bytes"], r["range"])):
+        size, shard = emptiest[0]
+        heapq.heapreplace(emptiest, (size + r["bytes"], shard))
         shard_of[r["range"]], first_slot[r["range"]] = shard, held[shard]
-        before, held[shard] = before + r["bytes"], held[shard] + r["rows"]
+        held[shard] += r["rows"]
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "id", "size")) - 1
     return rows.withColumn("range", range_of(F.col("key"), splitters)).select(
         "id", "size", "text_crc32", F.get(numbers(shard_of), F.col("range")).cast("int").alias("shard"),

@@ -22,7 +22,7 @@ def check(frame, rows, shards, largest=None):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(0 <= s < shards for s in slots)
     mean = sum(sizes.values()) / shards
-    assert all(abs(sizes[s] - mean) <= 0.05 * mean + (largest or 0) for s in range(shards))
+    assert all(abs(sizes[s] - mean) <= 0.01 * mean + (largest or 0) for s in range(shards))
     return got
 
 
