@@ -10,6 +10,7 @@ only, so a lost executor leaves none half written.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -25,19 +26,21 @@ from sessionlens.llm.grammar import Grammar, compress, decode
 
 END_ID = 2
 SHARD_IDS = 1 << 20
-#: A worker remembers the ids of up to twice as many words.
-REMEMBERED_WORDS = 100_000
+#: A worker remembers the ids of up to twice as many pieces of text, none longer than the given characters.
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 250_000, 40
+#: A word with the space before it, or white space up to the last character before a word.  Unlike Python, tokenizers
+#: do not take the characters 1C to 1F for white space.
+PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]")
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
-    """A function that encodes texts without special tokens, as little-endian unsigned 32-bit ids.
-
-    A byte-level BPE tokenizer never joins a single space with what stands
-    before it.  With such a tokenizer, a text with single spaces only is
-    encoded word by word, each with its space, and frequent words are
-    remembered, also from task to task of the same worker.  All other texts are
-    encoded whole.
+def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A function that encodes a text without special tokens, as little-endian unsigned 32-bit ids.
+
+    A byte-level BPE tokenizer never joins what stands on both sides of white
+    space.  With such a tokenizer, texts are encoded in the pieces that white
+    space sets apart, and frequent pieces are remembered, also from task to
+    task of the same worker.  Other tokenizers encode whole texts.
     """
     from tokenizers import Tokenizer
 
@@ -45,55 +48,45 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    described = json.loads(tokenizer_json)
-    before = described.get("pre_tokenizer") or {}
-    by_word = described.get("normalizer") is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
     opens_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-    # When the recent words are full, they become the older ones, and what is met again moves back.
+    # When the recent pieces are full, they become the older ones, and what is met again moves back.
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
 
     def whole(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(words: list[str]) -> None:
-        """Encode words in one go and cut the ids where a new word opens."""
-        for i in range(0, len(words), 1000):
-            some = words[i:i + 1000]
-            data, start = whole([" " + " ".join(some)])[0], 0
-            opens = np.flatnonzero(opens_word[np.frombuffer(data, dtype="<u4")])
-            for word, end in zip(some, [*(opens[1:] * 4).tolist(), len(data)]):
-                recent[word] = data[start:end]
-                start = end
-
-    def by_words(text: str) -> bytes | None:
-        """Ids of a text with single spaces only; None for any other text."""
+    def learn(pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece; words with a space are encoded in one go and the ids cut where a new word opens."""
+        spaced = [p for p in pieces if p[0] == " " and not p.isspace()]
+        others = [p for p in pieces if p[0] != " " or p.isspace()]
+        found = dict(zip(others, whole(others)))
+        for i in range(0, len(spaced), 1000):
+            some = spaced[i:i + 1000]
+            data = whole(["".join(some)])[0]
+            opens = (np.flatnonzero(opens_word[np.frombuffer(data, dtype="<u4")]) * 4).tolist()
+            found.update((p, data[a:b]) for p, a, b in zip(some, opens, [*opens[1:], len(data)]))
+        return found
+
+    def by_pieces(text: str) -> bytes:
         nonlocal recent, older
-        first, *words = text.split(" ")
-        ids = list(map(recent.get, words))
+        pieces = PIECE.findall(text)
+        ids = list(map(recent.get, pieces))
         if None in ids:
-            missing = dict.fromkeys(w for w, known in zip(words, ids) if known is None)
-            again = {w: older[w] for w in missing if w in older}
-            new = [w for w in missing if w not in again]
-            # Other white space beside a space would be joined with it.
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-                return None
-            if len(recent) > REMEMBERED_WORDS:
+            missing = {p for p, known in zip(pieces, ids) if known is None}
+            met = {p: older[p] for p in missing if p in older}
+            met |= learn([p for p in missing if p not in met])
+            ids = [met[p] if known is None else known for p, known in zip(pieces, ids)]
+            if len(recent) > REMEMBERED_PIECES:
                 recent, older = {}, recent
-                return by_words(text)
-            recent.update(again)
-            learn(new)
-            ids = [recent[w] for w in words]
-        if first and first[-1].isspace():
-            return None
-        return (whole([first])[0] if first or not words else b"") + b"".join(ids)
+            recent.update((p, i) for p, i in met.items() if len(p) <= LONGEST_REMEMBERED)
+        return b"".join(ids)
 
-    def encode(texts: list[str]) -> list[bytes]:
-        found = [by_words(text) if by_word else None for text in texts]
-        return [whole([text])[0] if ids is None else ids for text, ids in zip(texts, found)]
-
-    return encode
+    described = json.loads(tokenizer_json)
+    before = described.get("pre_tokenizer") or {}
+    splits_words = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+    return by_pieces if splits_words and described.get("normalizer") is None else lambda text: whole([text])[0]
 
 
 SHARD_FIELDS = "part int, shard int, doc_ids {id}, n_tokens array<int>, sequence binary, rules binary, lengths binary"
@@ -126,15 +119,14 @@ def write_token_files(
             return pd.DataFrame([row], columns=["part", "shard", "doc_ids", "n_tokens", "sequence", "rules", "lengths"])
 
         for batch in batches:
-            for i in range(0, len(batch), 100):
-                some = batch.iloc[i:i + 100]
-                for name, ids in zip(some["id"], encode([t or "" for t in some["text"]])):
-                    names.append(None if pd.isna(name) else name)
-                    texts.append(ids + end)
-                    held += len(ids) // 4 + 1
-                    if held >= shard_ids:
-                        yield shard()
-                        names, texts, held, number = [], [], 0, number + 1
+            for name, text in zip(batch["id"], batch["text"]):
+                ids = encode(text or "") + end
+                names.append(None if pd.isna(name) else name)
+                texts.append(ids)
+                held += len(ids) // 4
+                if held >= shard_ids:
+                    yield shard()
+                    names, texts, held, number = [], [], 0, number + 1
         if names:
             yield shard()
 

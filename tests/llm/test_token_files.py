@@ -44,10 +44,10 @@ def test_grammar_shortens_repetitions():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=" \n\taZé'1.<|>  s", max_size=40))
-def test_word_by_word_encoding_equals_whole_texts(text):
+@given(st.text(alphabet=" \n\t\x1c\x85aZé'1.<|>  s", max_size=40))
+def test_encoding_by_pieces_equals_whole_texts(text):
     encode, whole = ENCODERS
-    assert np.frombuffer(encode([text])[0], dtype="<u4").tolist() == whole(text)
+    assert np.frombuffer(encode(text), dtype="<u4").tolist() == whole(text)
 
 
 ENCODERS = (encoder(tokenizer_json()), plain())
