@@ -10,6 +10,7 @@ only, so a lost executor leaves none half written.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -44,6 +45,8 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """
     from tokenizers import Tokenizer
 
+    # Spark keeps every core busy already; the library's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
