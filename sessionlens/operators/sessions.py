@@ -110,6 +110,11 @@ def _bucket_starts(
         group.append(timeout.alias("_timeout"))
         timeout = F.col("_timeout")
     per_bucket = bucketed.groupBy(*group).agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    return _open_sessions(per_bucket, keys, timeout, start_col)
+
+
+def _open_sessions(per_bucket: DataFrame, keys: list[str], timeout: Column, start_col: str) -> DataFrame:
+    """keys, _bucket, _last and ``start_col`` from each bucket's first and last hit."""
     by_key = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last").over(by_key)
     opens = per_bucket.withColumn(
@@ -137,6 +142,23 @@ def session_spans(
     return starts.select(key, start_col, F.col("_last").alias(time_ms))
 
 
+def spans_by_timeout(
+    hits: DataFrame, timeouts_ms: list[int], key: str = "client_ip", time_ms: str = "ts_ms", start_col: str = "session_start_ms"
+) -> DataFrame:
+    """timeout_ms, key, ``start_col``, ``time_ms``: the rows of ``session_spans`` for each of several timeouts.
+
+    The hits are summarised once, in buckets no wider than the shortest
+    timeout, and only that summary is copied for each timeout.
+    """
+    _require(hits, [key], time_ms)
+    t = F.col(time_ms)
+    width = F.lit(max(1, min([*timeouts_ms, DEFAULT_BUCKET_MS])))
+    per_bucket = hits.groupBy(key, _bucket(t, width).alias("_bucket")).agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    copied = per_bucket.withColumn("timeout_ms", F.explode(F.array(*[F.lit(ms).cast("long") for ms in timeouts_ms])))
+    opened = _open_sessions(copied, ["timeout_ms", key], F.col("timeout_ms"), start_col)
+    return opened.select("timeout_ms", key, start_col, F.col("_last").alias(time_ms))
+
+
 # Width, in ms, of the chunks the anchored rule summarises each visitor's hits into.
 CHUNK_MS = 32_768
 

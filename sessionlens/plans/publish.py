@@ -7,7 +7,9 @@ Run it from the command line::
 
 or call ``publish_reports`` with a DataFrame of lines.  The job parses every
 line once, sessionizes the valid hits once, and derives all datasets from
-those two staged tables, so session ids agree across every output.  Staged
+those two staged tables, so session ids agree across every output.  Where the
+hits are stored already, ``reports_from_hits`` starts from them and parses
+nothing; on the command line, give their folder as ``--hits``.  Staged
 tables are written as Parquet under the session's checkpoint folder, which
 both cuts the lineage and lets a lost executor's work be re-read rather than
 recomputed from the raw logs.
@@ -19,13 +21,13 @@ import argparse
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionlens.context import scratch_dir
 from sessionlens.functions.periods import timeout_ms as parse_timeout
 from sessionlens.operators import metrics as M
-from sessionlens.operators.ingest import HIT_COLUMNS, classify_lines
+from sessionlens.operators.ingest import HIT_COLUMNS
 from sessionlens.operators.sessions import sessionize_gap
+from sessionlens.plans.ingest import store_lines
 from sessionlens.sinks.tsv import write_tsv
 from sessionlens.sources.log_text import log_lines
 from sessionlens.sources.tables import access_lines
@@ -61,17 +63,24 @@ def publish_reports(
     ``lines`` needs line_id, file_name and line.  Earlier output under
     ``out_dir`` is replaced dataset by dataset.
     """
+    stored = store_lines(lines, scratch_dir(spark, "report-lines"))
+    rejected = spark.read.parquet(stored.set_aside).select("line_id", "file_name", "line", "reason")
+    counts = reports_from_hits(spark.read.parquet(stored.kept), out_dir, timeout, returning_min)
+    counts["badrecords"] = write_tsv(rejected, f"{out_dir.rstrip('/')}/badrecords", True)
+    return {name: counts[name] for name in DATASETS}
+
+
+def reports_from_hits(hits: DataFrame, out_dir: str, timeout: int | str = "15m", returning_min: int = 1) -> dict[str, int]:
+    """Write the datasets that follow from a stored table of hits, all but the rejected lines; return the rows of each."""
     timeout = parse_timeout(timeout)
-    stage = scratch_dir(spark, "session-reports")
-    classified = _stage(classify_lines(lines, keep=["line_id", "file_name"]), f"{stage}/classified")
-    hits = classified.filter(F.col("reason").isNull()).select(*HIT_COLUMNS)
+    stage = scratch_dir(hits.sparkSession, "session-reports")
+    hits = hits.select(*HIT_COLUMNS)
     labelled = _stage(sessionize_gap(hits, timeout).select(*LABELLED_COLUMNS, "session_start_ms"), f"{stage}/labelled")
     durations = _stage(M.session_durations(labelled), f"{stage}/durations")
     per_visitor = M.sessions_per_visitor(durations)
 
     outputs = {
         "labelled_hits": labelled.select(*LABELLED_COLUMNS),
-        "badrecords": classified.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason"),
         "ipDistSesions": per_visitor,
         "morethantwo": M.returning_visitors(per_visitor, returning_min),
         "session_time_per_ip_per_session": durations,
@@ -82,9 +91,9 @@ def publish_reports(
     base = out_dir.rstrip("/")
     # The datasets only read the staged tables, so their writes run as
     # concurrent Spark jobs and share the cluster instead of queueing.
-    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
-        futures = {name: pool.submit(write_tsv, outputs[name], f"{base}/{name}", True) for name in DATASETS}
-        return {name: futures[name].result() for name in DATASETS}
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(write_tsv, outputs[name], f"{base}/{name}", True) for name in outputs}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def publish_session_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,15 +103,28 @@ def publish_session_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame([(REPORTED_NAMES.get(k, k), counts[k]) for k in DATASETS], "dataset string, rows bigint")
 
 
+def reports_from_stored_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """dataset, rows: store the hits of ``access_lines`` with the ingest job, then derive the reports from that table alone."""
+    lines = access_lines(spark, sf_dir, ["line_id", "file_name", "line"])
+    hits = spark.read.parquet(store_lines(lines, scratch_dir(spark, "stored-hits")).kept)
+    counts = reports_from_hits(hits, scratch_dir(spark, "reports-from-hits"))
+    return spark.createDataFrame([(REPORTED_NAMES.get(k, k), n) for k, n in counts.items()], "dataset string, rows bigint")
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command-line entry: publish the eight datasets for a folder of log files."""
     parser = argparse.ArgumentParser(description="Publish the session reports for a folder of access logs.")
-    parser.add_argument("--input", required=True, help="folder of (gzip) log files")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder of (gzip) log files")
+    source.add_argument("--hits", help="folder of hits that the ingest job stored")
     parser.add_argument("--output", required=True, help="folder to write the eight datasets into")
     parser.add_argument("--timeout", default="15m", help="inactivity timeout, such as 15m or 900000")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("session-reports").getOrCreate()
-    counts = publish_reports(spark, log_lines(spark, args.input), args.output, args.timeout)
+    if args.hits:
+        counts = reports_from_hits(spark.read.parquet(args.hits), args.output, args.timeout)
+    else:
+        counts = publish_reports(spark, log_lines(spark, args.input), args.output, args.timeout)
     for name in DATASETS:
         print(f"{name}\t{counts[name]}")
 
@@ -129,3 +151,4 @@ def _published_rows_sql() -> str:
 
 # Reference SQL (DuckDB): each dataset's row count from its query's own reference SQL.
 PUBLISH_SESSION_REPORTS_SQL = _published_rows_sql()
+REPORTS_FROM_STORED_HITS_SQL = f"SELECT * FROM ({PUBLISH_SESSION_REPORTS_SQL}) r WHERE dataset <> 'badrecords'"

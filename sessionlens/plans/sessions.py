@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import metrics as M
-from sessionlens.operators.sessions import sessionize_anchored, sessionize_gap
+from sessionlens.operators.sessions import session_spans, sessionize_anchored, spans_by_timeout
 from sessionlens.plans.base import (
     HITS_SQL,
     LABELLED_HITS_SQL,
@@ -163,16 +163,9 @@ SWEEP_TIMEOUTS_MS = [300_000, 900_000, 1_800_000, 3_600_000, 21_600_000]
 def session_count_by_timeout(spark: SparkSession, sf_dir: str, timeouts: list[int] = SWEEP_TIMEOUTS_MS) -> DataFrame:
     """Per timeout: sessions, visitors with several, average and longest duration.
 
-    The hits are fanned out once per timeout (an explode, not a join) and
-    sessionized in one pass keyed by (timeout, visitor).
+    The hits are summarised once; only that summary is copied per timeout.
     """
-    fanned = hits(spark, sf_dir).select(
-        F.explode(F.array(*[F.lit(t).cast("long") for t in timeouts])).alias("timeout_ms"),
-        "client_ip",
-        "ts_ms",
-    )
-    sessions = sessionize_gap(fanned, F.col("timeout_ms"), key=["timeout_ms", "client_ip"], id_col=None)
-    per_session = sessions.groupBy("timeout_ms", "client_ip", "session_start_ms").agg(
+    per_session = spans_by_timeout(hits(spark, sf_dir), timeouts).groupBy("timeout_ms", "client_ip", "session_start_ms").agg(
         (F.max("ts_ms") - F.col("session_start_ms")).alias("duration_ms")
     )
     per_visitor = per_session.groupBy("timeout_ms", "client_ip").agg(
@@ -225,7 +218,7 @@ def gap_vs_anchored_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias(count_name), F.max("d").alias(longest_name)
         )
 
-    gap = per_visitor(sessionize_gap(narrow, TIMEOUT_MS, id_col=None), "gap_sessions", "longest_gap_ms")
+    gap = per_visitor(session_spans(narrow, TIMEOUT_MS), "gap_sessions", "longest_gap_ms")
     anchored = per_visitor(sessionize_anchored(narrow, TIMEOUT_MS, id_col=None), "anchored_sessions", "longest_anchored_ms")
     return gap.join(anchored, "client_ip").select(
         "client_ip", "gap_sessions", "anchored_sessions", "longest_gap_ms", "longest_anchored_ms"

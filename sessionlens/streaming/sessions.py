@@ -65,12 +65,36 @@ def session_stream(hits: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS,
 
 
 def hourly_traffic_stream(hits: DataFrame) -> DataFrame:
-    """hour, balancer, hits, visitors per UTC hour window (exact visitors from a set per window)."""
-    grouped = hits.groupBy(F.window("event_time", "1 hour"), "balancer")
-    agg = grouped.agg(F.count(F.lit(1)).alias("hits"), F.size(F.collect_set("client_ip")).cast("long").alias("visitors"))
+    """hour, balancer, hits, visitors per UTC hour window.
+
+    Hits are counted per visitor first, so the state holds one small row per
+    visitor and hour, never a set of visitors.
+    """
+    per_visitor = hits.groupBy(F.window("event_time", "1 hour").alias("own"), "balancer", "client_ip").agg(F.count(F.lit(1)).alias("n"))
+    agg = per_visitor.groupBy(F.window("own", "1 hour"), "balancer").agg(F.sum("n").alias("hits"), F.count(F.lit(1)).alias("visitors"))
     return agg.select(F.col("window.start").alias("hour"), "balancer", "hits", "visitors")
 
 
+def url_count_stream(hits: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS) -> DataFrame:
+    """client_ip, url, bucket_ms, hits: hits per visitor and URL in time buckets as wide as the timeout."""
+    grouped = hits.groupBy(F.window("event_time", _gap(timeout_ms)), "client_ip", "url")
+    counted = grouped.agg(F.count(F.lit(1)).alias("hits"))
+    return counted.select("client_ip", "url", F.unix_millis("window.start").alias("bucket_ms"), "hits")
+
+
+def url_hits_of_sessions(sessions: DataFrame, url_counts: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS) -> DataFrame:
+    """client_ip, session_id, url, hits from stored sessions and stored URL counts of the same timeout.
+
+    No session breaks inside a bucket, so each bucket's counts belong to one
+    session.  When a session has closed, so have all of its buckets.
+    """
+    width = F.lit(parse_timeout(timeout_ms)).cast("long")
+    first, last = (F.col(c) - F.pmod(F.col(c), width) for c in ("start_ms", "end_ms"))
+    buckets = sessions.select("client_ip", "session_id", F.explode(F.sequence(first, last, width)).alias("bucket_ms"))
+    joined = url_counts.join(buckets, ["client_ip", "bucket_ms"])
+    return joined.groupBy("client_ip", "session_id", "url").agg(F.sum("hits").alias("hits"))
+
+
 def record_session_stream(records: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Closed sessions of shipper records, each record_id counted once across micro-batches.
 
@@ -120,9 +144,3 @@ def ingest_routes(batch: DataFrame) -> dict[str, DataFrame]:
 def session_counts(batch: DataFrame) -> dict[str, DataFrame]:
     """Per-visitor counts of the sessions that closed in one micro-batch."""
     return {"counts": batch.groupBy("client_ip").agg(F.count(F.lit(1)).alias("sessions"))}
-
-
-def url_counts(batch: DataFrame) -> dict[str, DataFrame]:
-    """URL hit counts of the sessions that closed in one micro-batch."""
-    exploded = batch.select("client_ip", "session_id", F.explode("urls").alias("url"))
-    return {"url_hits": exploded.groupBy("client_ip", "session_id", "url").agg(F.count(F.lit(1)).alias("hits"))}

@@ -69,6 +69,7 @@ CASES = [
     (exports.tsv_report_export, exports.TSV_REPORT_EXPORT_SQL),
     (exports.replace_report_output, exports.REPLACE_REPORT_OUTPUT_SQL),
     (publish.publish_session_reports, publish.PUBLISH_SESSION_REPORTS_SQL),
+    (publish.reports_from_stored_hits, publish.REPORTS_FROM_STORED_HITS_SQL),
     (incremental.incremental_log_ingest, incremental.INCREMENTAL_LOG_INGEST_SQL),
     (incremental.upsert_session_store, incremental.UPSERT_SESSION_STORE_SQL),
 ]
