@@ -29,9 +29,10 @@ END_ID = 2
 SHARD_IDS = 1 << 20
 #: A worker remembers the ids of up to twice as many pieces of text, none longer than the given characters.
 REMEMBERED_PIECES, LONGEST_REMEMBERED = 250_000, 40
-#: A word with the space before it, or white space up to the last character before a word.  Unlike Python, tokenizers
-#: do not take the characters 1C to 1F for white space.
-PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]")
+#: A word with the space before it, or white space up to the last character before a word.
+PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
+#: Python takes these for white space, tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 @lru_cache(maxsize=1)
@@ -74,6 +75,8 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     def by_pieces(text: str) -> bytes:
         nonlocal recent, older
+        if any(c in text for c in SEPARATORS):
+            return whole([text])[0]
         pieces = PIECE.findall(text)
         ids = list(map(recent.get, pieces))
         if None in ids:
@@ -83,7 +86,9 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
             ids = [met[p] if known is None else known for p, known in zip(pieces, ids)]
             if len(recent) > REMEMBERED_PIECES:
                 recent, older = {}, recent
-            recent.update((p, i) for p, i in met.items() if len(p) <= LONGEST_REMEMBERED)
+            if max(map(len, met)) > LONGEST_REMEMBERED:
+                met = {p: i for p, i in met.items() if len(p) <= LONGEST_REMEMBERED}
+            recent.update(met)
         return b"".join(ids)
 
     described = json.loads(tokenizer_json)
