@@ -2,12 +2,12 @@
 
 Each source has a target number of words.  The mix is made of many equal
 blocks; each goes to the source with the highest quotient target / (2 n + 1),
-n being the blocks the source has already.  A source's blocks are dealt to its
-shards the same way, by the shards' sizes, so every shard gets an integer
-quota.  In a shard, the documents lie in a seeded random order on one line of
-words; a quota beyond the shard's size takes the whole line once, and the rest
-is a run of blocks from a seeded start, so at most the documents at its ends
-are cut.
+n being the blocks the source has already.  A source too small for its share
+gives all it may, however few words that is.  The documents of a source lie in
+a seeded random order on one line of words; a quota beyond the source's size
+takes the whole line once, and the rest is taken from the line's beginning, so
+at most one document of a source is cut.  Shards only split the work: each
+knows how many words of the line lie before it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Sequence
+from itertools import accumulate, islice
 
 import numpy as np
 import pandas as pd
@@ -64,16 +65,23 @@ def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
     return [int(n) for n in won]
 
 
+def fill_quotas(sizes: Sequence[int], targets: Sequence[float], block: int) -> list[int]:
+    """Words to take from each source: all that the copies hold where that is the target, else blocks of ``block`` words."""
+    limits = [MOST_COPIES * size for size in sizes]
+    shared = [target if target < limit else 0.0 for target, limit in zip(targets, limits)]
+    won = sainte_lague(shared, round(sum(shared) / block))
+    return [min(n * block, limit) if share else limit for n, share, limit in zip(won, shared, limits)]
+
+
 def mix_plan(
     documents: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, text_col: str = "text",
     source_col: str = "source", blocks: int = 1_000_000, rows_per_shard: int = 5_000, seed: int = 42,
 ) -> DataFrame:
-    """(row, size, source_size, target, taken, copies, pieces) for every row of ``documents``.
+    """(row, size, source_size, target, taken, copies, part) for every row of ``documents``.
 
     ``row`` holds the document's own columns.  ``size`` is its number of words
     and ``taken`` the words that the mix takes, repeats counted: the whole
-    text ``copies`` times and the words of each (start, end) in ``pieces``
-    once.  The sources, ordered by their names' code points with null last,
+    text ``copies`` times and its first ``part`` words once more.  The sources, ordered by their names' code points with null last,
     weigh ``weights`` in turn and share ``total_share`` times all words; a
     target stops at twice its source's size.  What a source gives differs from
     its target by about one of ``blocks`` blocks.  The driver holds one total
@@ -96,71 +104,56 @@ def mix_plan(
     everything = sum(source_sizes)
     targets = fill_targets(source_sizes, [weights[i % len(weights)] for i in range(len(sources))], total_share * everything)
     block = max(1, round(total_share * everything / blocks))
-    quotas = sainte_lague(targets, round(sum(targets) / block))
+    quotas = fill_quotas(source_sizes, targets, block)
     plan = [
-        (s, shard, source_sizes[i], targets[i], words, min(quota * block, MOST_COPIES * words), block)
+        (s, shard, before, source_sizes[i], targets[i], quotas[i])
         for i, s in enumerate(sources)
-        for shard, (words, quota) in enumerate(zip(sizes[s], sainte_lague(sizes[s], quotas[i])))
+        for shard, before in enumerate(accumulate(sizes[s][:-1], initial=0))
     ]
     quota_rows = spark.createDataFrame(
-        plan, "of_source string, of_shard int, source_size long, target double, shard_words long, quota long, block long"
+        plan, "of_source string, of_shard int, shard_before long, source_size long, target double, quota long"
     )
     placed = sized.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).withColumn(
         "before",
         F.sum("size").over(Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)),
-    ).withColumn("before", F.coalesce("before", F.lit(0)))
-    joined = placed.join(quota_rows, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
-    begin = F.expr("pmod(xxhash64(source, shard, %d), greatest(1, ceil(shard_words / block))) * block" % seed)
-    # The run of words [begin, begin + rest) goes round the end of the shard's line.
-    runs = joined.withColumn("copies", F.expr("if(shard_words = 0, 0, quota div greatest(shard_words, 1))")).withColumn(
-        "rest", F.expr("quota - copies * shard_words")).withColumn("begin", begin)
-    pieces = F.filter(
-        F.array(*[
-            F.struct(
-                F.greatest(F.lit(0), F.expr(f"begin - {turn} - before")).alias("start"),
-                F.least("size", F.expr(f"begin + rest - {turn} - before")).alias("end"),
-            ) for turn in ("0", "shard_words")
-        ]),
-        lambda p: p["end"] > p["start"],
     )
-    return runs.withColumn("pieces", pieces).select(
-        "row", "size", "source_size", "target",
-        (F.col("copies") * F.col("size") + F.aggregate("pieces", F.lit(0).cast("long"), lambda a, p: a + p["end"] - p["start"])).alias("taken"),
-        "copies", "pieces",
+    joined = placed.join(quota_rows, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
+    runs = joined.withColumn("before", F.expr("shard_before + coalesce(before, 0)")).withColumn(
+        "copies", F.expr("quota div greatest(source_size, 1)")).withColumn(
+        "part", F.expr("greatest(0, least(size, quota - copies * source_size - before))"))
+    return runs.select(
+        "row", "size", "source_size", "target", F.expr("copies * size + part").alias("taken"), "copies", "part",
     )
 
 
 @F.pandas_udf(StringType())
-def _words_between(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    """The text from word ``start`` up to word ``end``, with the white space between them."""
+def _first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
+    """The text up to the end of its word number ``count``."""
 
-    def cut(text: str | None, start: int, end: int) -> str | None:
+    def cut(text: str | None, count: int) -> str | None:
         if text is None:
             return None
-        spans = [m.span() for m in re.finditer(WORD, text)]
-        return text[spans[start][0]:spans[end - 1][1]]
+        spans = [m.span() for m in islice(re.finditer(WORD, text), count)]
+        return text[spans[0][0]:spans[-1][1]]
 
-    return pd.Series([cut(*x) for x in zip(texts, starts, ends)], dtype=object)
+    return pd.Series([cut(*x) for x in zip(texts, counts)], dtype=object)
 
 
 def mix_documents(documents: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The mixed corpus, with the columns of ``documents``; takes the options of ``mix_plan``.
 
-    A document that is taken several times is repeated.  Of the few at the
-    ends of a run only the taken words remain, and other columns stay as they
-    were.  Texts without words add nothing to a mix of words and are kept once.
+    A document that is taken several times is repeated.  Of the one at the end
+    of a source's run only the taken words remain, and other columns stay as
+    they were.  Texts without words add nothing to a mix of words and are kept
+    once.
     """
     plan = mix_plan(documents, text_col=text_col, **options)
-    whole = plan.withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(
-        F.col("copies") + F.size(F.filter("pieces", lambda p: p["end"] - p["start"] == F.col("size")))))
-    cut = F.filter("pieces", lambda p: p["end"] - p["start"] < F.col("size"))
-    parts = F.concat(
-        F.array_repeat(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")), F.col("copies").cast("int")), cut
-    )
-    rows = whole.select("row", "size", F.explode(parts).alias("part"))
-    text, complete = F.col("row").getField(text_col), F.col("part.end") - F.col("part.start") == F.col("size")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("copies")).cast("int")
+    parts = F.concat(F.array_repeat("size", copies), F.filter(F.array("part"), lambda n: n > 0))
+    rows = plan.select("row", "size", F.explode(parts).alias("words"))
+    text, complete = F.col("row").getField(text_col), F.col("words") == F.col("size")
     # Only the texts that are cut go to Python.
-    shortened = _words_between(F.when(~complete, text), F.col("part.start"), F.col("part.end"))
+    shortened = _first_words(F.when(~complete, text), F.col("words"))
     return rows.withColumn("text", F.when(complete, text).otherwise(shortened)).select(
         F.col("row").withField(f"`{text_col}`", F.col("text")).alias("row")
     ).select("row.*")

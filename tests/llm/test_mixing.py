@@ -59,6 +59,20 @@ def test_each_source_comes_near_its_target(spark):
     assert Counter((tuple(r["row"]), r["taken"]) for r in again) == Counter((tuple(r["row"]), r["taken"]) for r in plan)
 
 
+def test_small_sources_beside_a_huge_one_reach_their_targets(spark):
+    rows = [(i, "word " * 50, "huge") for i in range(4000)] + [(i, "word " * 10, "small") for i in range(4000, 4020)] + [(5000, "a b c", "tiny")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # Many shards and blocks of 300 words, as in a large corpus.
+    options = {"rows_per_shard": 10, "blocks": 1000}
+    taken = Counter()
+    for r in mix_plan(frame, **options).collect():
+        taken[r["row"]["source"]] += r["taken"]
+    assert taken["small"] == 400 and taken["tiny"] == 6
+    assert abs(taken["huge"] - (1.5 * 200_203 - 406)) <= 301
+    kept = {r["doc_id"] for r in mix_documents(frame, **options).collect()}
+    assert kept == {r[0] for r in rows}
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     frame, rows = corpus(spark)
     mixed = mix_documents(frame, rows_per_shard=100)
