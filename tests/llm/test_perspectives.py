@@ -21,11 +21,13 @@ def plain(turns, part_turns):
     for d, turn, who, said, _ in turns:
         dialogues[d].add((turn is not None, turn or 0, who or "unknown", said or ""))
     for d, said in dialogues.items():
+        # A turn's part follows from the number of turns with lower numbers.
+        part_of = {s[:2]: sum(o[:2] < s[:2] for o in said) // part_turns for s in said}
         for own in {s[2] for s in said} - {"system"}:
-            for part in {s[1] // part_turns for s in said}:
+            for part in set(part_of.values()):
                 text, spans = "", []
-                for _, turn, who, words in sorted(said):
-                    if turn // part_turns != part:
+                for known, turn, who, words in sorted(said):
+                    if part_of[known, turn] != part:
                         continue
                     text += "<|assistant|>\n" if who == own else "<|system|>\n" if who == "system" else f"<|user name={who}|>\n"
                     start = len(text)
@@ -41,3 +43,15 @@ def test_every_participant_becomes_the_assistant(spark, monkeypatch):
         got = [(r[0], r[1], r[2], r[3], [tuple(s) for s in r[4]]) for r in rotate_perspectives(frame).collect()]
         assert sorted(got, key=str) == sorted(plain(TURNS, part_turns), key=str)
     assert rotate_perspectives(frame.limit(0)).collect() == []
+
+
+def test_turns_that_share_a_number_are_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(perspectives, "PART_TURNS", 100)
+    # Made up for the test: one dialogue whose turns have no number or one of two.
+    rows = [(7, (None, 0, 3)[i % 3], "ann", f"{(None, 0, 3)[i % 3]}:{i}") for i in range(3000)]
+    got = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).orderBy("part").collect()
+    said = [[r["text"][a:b].removesuffix("<|end|>\n") for a, b in r["learnt"]] for r in got]
+    assert sorted(t for part in said for t in part) == sorted(r[3] for r in rows)
+    assert max(map(len, said)) <= 250
+    numbers = [t.split(":")[0] for part in said for t in part]
+    assert numbers == ["None"] * 1000 + ["0"] * 1000 + ["3"] * 1000
