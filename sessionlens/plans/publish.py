@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import argparse
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionlens.context import scratch_dir
 from sessionlens.functions.periods import timeout_ms as parse_timeout
@@ -28,7 +30,7 @@ from sessionlens.operators import metrics as M
 from sessionlens.operators.ingest import HIT_COLUMNS
 from sessionlens.operators.sessions import sessionize_gap
 from sessionlens.plans.ingest import store_lines
-from sessionlens.sinks.tsv import write_tsv
+from sessionlens.sinks.tsv import read_tsv, write_tsv
 from sessionlens.sources.log_text import log_lines
 from sessionlens.sources.tables import access_lines
 
@@ -47,6 +49,17 @@ DATASETS = [
 # The published counts show the first dataset's name masked.
 REPORTED_NAMES = {"labelled_hits": "***"}
 
+# The query that each dataset derived from hits equals, and the control sum over its rows.
+CONTROL_SUMS = {
+    "labelled_hits": ("sessionize_log", "count(DISTINCT session_id)"),
+    "ipDistSesions": ("sessions_per_visitor", "sum(sessions)"),
+    "morethantwo": ("returning_visitors", "sum(sessions)"),
+    "session_time_per_ip_per_session": ("session_durations", "sum(duration_ms)"),
+    "avgSessionTimePerIp": ("avg_session_per_visitor", "sum(avg_ms)"),
+    "hitCnt_per_Disturl_per_session": ("url_hits_per_session", "sum(hits)"),
+    "longestSessionTimePerIp": ("longest_session_per_visitor", "sum(longest_ms)"),
+}
+
 LABELLED_COLUMNS = [*HIT_COLUMNS, "session_id"]
 
 
@@ -104,11 +117,20 @@ def publish_session_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reports_from_stored_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """dataset, rows: store the hits of ``access_lines`` with the ingest job, then derive the reports from that table alone."""
+    """dataset, rows, total: the session reports derived from a stored table of hits alone, with a control sum of each.
+
+    The ingest job stores the hits of ``access_lines`` first.  The sums are
+    taken from the written datasets.
+    """
     lines = access_lines(spark, sf_dir, ["line_id", "file_name", "line"])
     hits = spark.read.parquet(store_lines(lines, scratch_dir(spark, "stored-hits")).kept)
-    counts = reports_from_hits(hits, scratch_dir(spark, "reports-from-hits"))
-    return spark.createDataFrame([(REPORTED_NAMES.get(k, k), n) for k, n in counts.items()], "dataset string, rows bigint")
+    out_dir = scratch_dir(spark, "reports-from-hits")
+    counts = reports_from_hits(hits, out_dir)
+    return reduce(DataFrame.union, [
+        read_tsv(spark, f"{out_dir}/{name}").agg(F.coalesce(F.expr(total), F.lit(0)).cast("long").alias("total")).select(
+            F.lit(query).alias("dataset"), F.lit(counts[name]).cast("long").alias("rows"), "total")
+        for name, (query, total) in CONTROL_SUMS.items()
+    ])
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -125,18 +147,18 @@ def main(argv: list[str] | None = None) -> None:
         counts = reports_from_hits(spark.read.parquet(args.hits), args.output, args.timeout)
     else:
         counts = publish_reports(spark, log_lines(spark, args.input), args.output, args.timeout)
-    for name in DATASETS:
-        print(f"{name}\t{counts[name]}")
+    for name, rows in counts.items():
+        print(f"{name}\t{rows}")
 
 
 if __name__ == "__main__":
     main()
 
 
-def _published_rows_sql() -> str:
+def _dataset_sql() -> dict[str, str]:
     from sessionlens.plans import base, hits, sessions
 
-    parts = {
+    return {
         "labelled_hits": sessions.SESSIONIZE_LOG_SQL,
         "badrecords": hits.QUARANTINE_BAD_LINES_SQL,
         "ipDistSesions": sessions.SESSIONS_PER_VISITOR_SQL,
@@ -146,9 +168,13 @@ def _published_rows_sql() -> str:
         "hitCnt_per_Disturl_per_session": sessions.URL_HITS_PER_SESSION_SQL,
         "longestSessionTimePerIp": sessions.LONGEST_SESSION_PER_VISITOR_SQL,
     }
-    return " UNION ALL ".join(f"SELECT '{REPORTED_NAMES.get(k, k)}' AS dataset, count(*) AS rows FROM ({parts[k]}) q" for k in DATASETS)
 
 
-# Reference SQL (DuckDB): each dataset's row count from its query's own reference SQL.
-PUBLISH_SESSION_REPORTS_SQL = _published_rows_sql()
-REPORTS_FROM_STORED_HITS_SQL = f"SELECT * FROM ({PUBLISH_SESSION_REPORTS_SQL}) r WHERE dataset <> 'badrecords'"
+# Reference SQL (DuckDB): each dataset's row count, and control sum, from its query's own reference SQL.
+PUBLISH_SESSION_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{REPORTED_NAMES.get(k, k)}' AS dataset, count(*) AS rows FROM ({sql}) q" for k, sql in _dataset_sql().items()
+)
+REPORTS_FROM_STORED_HITS_SQL = " UNION ALL ".join(
+    f"SELECT '{query}' AS dataset, count(*) AS rows, CAST(coalesce({total}, 0) AS BIGINT) AS total FROM ({_dataset_sql()[k]}) q"
+    for k, (query, total) in CONTROL_SUMS.items()
+)

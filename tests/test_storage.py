@@ -67,6 +67,27 @@ def test_published_datasets_agree_on_session_ids(spark, data_root):
     assert sum(r[0] for r in url_hits.select("hits").collect()) == counts["labelled_hits"]
 
 
+def test_reports_from_stored_hits_agree_with_each_other(spark, data_root):
+    from sessionlens.plans.publish import reports_from_stored_hits
+
+    reports = {r["dataset"]: r for r in reports_from_stored_hits(spark, f"{data_root}/sf0.001").collect()}
+    assert len(reports) == 7
+    assert reports["sessionize_log"]["rows"] == reports["url_hits_per_session"]["total"] > 0
+    sessions = reports["session_durations"]["rows"]
+    assert sessions == reports["sessionize_log"]["total"] == reports["sessions_per_visitor"]["total"]
+
+
+def test_report_job_from_stored_hits(spark, data_root, capsys):
+    from sessionlens.plans.ingest import store_lines
+    from sessionlens.plans.publish import DATASETS, main
+
+    lines = access_lines(spark, f"{data_root}/sf0.001", ["line_id", "file_name", "line"])
+    hits = store_lines(lines, os.path.join(_new_dir(), "hits")).kept
+    main(["--hits", hits, "--output", _new_dir()])
+    printed = [row.split("\t")[0] for row in capsys.readouterr().out.strip().splitlines()]
+    assert printed == [name for name in DATASETS if name != "badrecords"]
+
+
 def test_rewrite_replaces_earlier_output(spark):
     path = os.path.join(_new_dir(), "report")
     write_tsv(spark.range(10).withColumnRenamed("id", "n"), path)
