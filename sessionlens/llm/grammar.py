@@ -10,12 +10,13 @@ for, allow decoding from any position.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
 #: Ids from here on stand for pairs.
 FIRST_RULE = 1 << 24
-HASH_BITS = 18
+HASH_BITS = 20
 
 
 @dataclass
@@ -27,28 +28,48 @@ class Grammar:
     lengths: np.ndarray
 
 
-def _frequent_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of each key that owns one (others: -1), the key that each slot stands for, and how often that key occurs."""
-    slots = ((keys * np.int64(-7046029254386353131)) >> np.int64(64 - HASH_BITS)) & ((1 << HASH_BITS) - 1)
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return ((keys * np.int64(-7046029254386353131)) >> np.int64(64 - HASH_BITS)) & ((1 << HASH_BITS) - 1)
+
+
+def _frequent_pairs(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slot of each key that owns one (others: -1), the key that each slot stands for, and how often that key occurs.
+
+    If any key occurs ``least`` times, so does one that owns a slot.
+    """
+    wanted = _slots(keys)
     owner = np.full(1 << HASH_BITS, -1, dtype=np.int64)
-    owner[slots] = keys
-    slots = np.where(owner[slots] == keys, slots, -1)
-    return slots, owner, np.bincount(slots + 1, minlength=(1 << HASH_BITS) + 1)[1:]
+    owner[wanted] = keys
+
+    def tally() -> tuple[np.ndarray, np.ndarray]:
+        slots = np.where(owner[wanted] == keys, wanted, -1)
+        return slots, np.bincount(slots + 1, minlength=(1 << HASH_BITS) + 1)[1:]
+
+    slots, counts = tally()
+    if counts.max() < least:
+        # Frequent keys may have lost their slots to rare ones.
+        lost, times = np.unique(keys[slots < 0], return_counts=True)
+        lost = lost[times >= least]
+        if len(lost):
+            owner[_slots(lost)] = lost
+            slots, counts = tally()
+    return slots, owner, counts
 
 
-def compress(ids: np.ndarray, least: int = 32, step: int = 8, rounds: int = 6) -> Grammar:
+def compress(ids: np.ndarray, least: int = 32, step: int = 8, rounds: int | None = None) -> Grammar:
     """Grammar of ``ids`` (each below FIRST_RULE); pairs seen fewer than ``least`` times stay as they are.
 
     A round takes every pair that occurs at least 1 / ``step`` as often as the
-    most frequent one.
+    most frequent one.  Without a number of ``rounds`` they go on until no pair
+    is seen ``least`` times.
     """
     sequence = np.array(ids, dtype=np.int64)
     rules, lengths = [np.zeros((0, 2), dtype=np.int64)], np.zeros(0, dtype=np.int64)
-    for _ in range(rounds):
+    for _ in count() if rounds is None else range(rounds):
         if len(sequence) < 2:
             break
         keys = (sequence[:-1] << 32) | sequence[1:]
-        slots, owner, counts = _frequent_pairs(keys)
+        slots, owner, counts = _frequent_pairs(keys, least)
         top = int(counts.max())
         if top < least:
             break

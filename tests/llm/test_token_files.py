@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from sessionlens.llm import grammar
 from sessionlens.llm.grammar import FIRST_RULE, compress, decode
 from sessionlens.llm.queries import tokenizer_json
 from sessionlens.llm.token_files import document_ids, encoder, read_token_files, write_token_files
@@ -43,6 +44,18 @@ def test_grammar_shortens_repetitions():
     assert (decode(grammar) == ids).all()
 
 
+@pytest.mark.parametrize("hash_bits", [20, 6])
+def test_no_frequent_pair_is_left(monkeypatch, hash_bits):
+    monkeypatch.setattr(grammar, "HASH_BITS", hash_bits)
+    rng = np.random.default_rng(1)
+    passage = rng.permutation(3000)
+    ids = np.concatenate([np.append(passage, rng.integers(3000, 50_000, 9)) for _ in range(100)])
+    short = compress(ids)
+    pairs = np.unique(np.column_stack([short.sequence[:-1], short.sequence[1:]]), axis=0, return_counts=True)[1]
+    assert pairs.max() < 32 and len(short.sequence) < 3000
+    assert (decode(short) == ids).all()
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=" \n\t\x1c\x85aZé'1.<|>  s", max_size=40))
 def test_encoding_by_pieces_equals_whole_texts(text):
