@@ -32,8 +32,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents taken from each source as often as the target weights ask."""
-    return mixing.mix_documents(docs)
+    """Whole documents taken from each source as often as the target weights ask."""
+    return mixing.mix_documents(docs, whole_texts=True)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

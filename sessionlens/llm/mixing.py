@@ -76,6 +76,7 @@ def fill_quotas(sizes: Sequence[int], targets: Sequence[float], block: int) -> l
 def mix_plan(
     documents: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, text_col: str = "text",
     source_col: str = "source", blocks: int = 1_000_000, rows_per_shard: int = 5_000, seed: int = 42,
+    whole_texts: bool = False,
 ) -> DataFrame:
     """(row, size, source_size, target, taken, copies, part) for every row of ``documents``.
 
@@ -84,7 +85,8 @@ def mix_plan(
     text ``copies`` times and its first ``part`` words once more.  The sources, ordered by their names' code points with null last,
     weigh ``weights`` in turn and share ``total_share`` times all words; a
     target stops at twice its source's size.  What a source gives differs from
-    its target by about one of ``blocks`` blocks.  The driver holds one total
+    its target by about one of ``blocks`` blocks; with ``whole_texts`` no text is
+    cut, and it differs by up to half a document more.  The driver holds one total
     for each source and shard, so ``source_col`` must be a category, not an
     id.  Reruns agree.
     """
@@ -121,6 +123,8 @@ def mix_plan(
     runs = joined.withColumn("before", F.expr("shard_before + coalesce(before, 0)")).withColumn(
         "copies", F.expr("quota div greatest(source_size, 1)")).withColumn(
         "part", F.expr("greatest(0, least(size, quota - copies * source_size - before))"))
+    if whole_texts:
+        runs = runs.withColumn("part", F.expr("if(2 * part >= size, size, 0)"))
     return runs.select(
         "row", "size", "source_size", "target", F.expr("copies * size + part").alias("taken"), "copies", "part",
     )
@@ -143,8 +147,8 @@ def mix_documents(documents: DataFrame, text_col: str = "text", **options) -> Da
     """The mixed corpus, with the columns of ``documents``; takes the options of ``mix_plan``.
 
     A document that is taken several times is repeated.  Of the one at the end
-    of a source's run only the taken words remain, and other columns stay as
-    they were.  Texts without words add nothing to a mix of words and are kept
+    of a source's run only the taken words remain, unless ``whole_texts`` is
+    set, and other columns stay as they were.  Texts without words add nothing to a mix of words and are kept
     once.
     """
     plan = mix_plan(documents, text_col=text_col, **options)

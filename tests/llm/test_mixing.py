@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corpus_pipeline import mix_sources
 from sessionlens.llm.mixing import fill_targets, mix_documents, mix_plan, sainte_lague
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,6 +88,19 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert +words == +taken
 
 
+def test_the_pipeline_mixes_whole_documents(spark):
+    frame, rows = corpus(spark)
+    mixed = mix_sources(spark, frame, "").collect()
+    assert {tuple(r) for r in mixed} <= set(rows)
+    taken, words = Counter(), Counter()
+    for r in mix_plan(frame, whole_texts=True).collect():
+        taken[r["row"]["source"]] += r["taken"]
+        assert r["taken"] in (0, r["size"], 2 * r["size"])
+    for r in mixed:
+        words[r["source"]] += count(r["text"])
+    assert +words == +taken
+
+
 def test_no_documents(spark):
     frame, _ = corpus(spark)
     assert mix_plan(frame.limit(0)).collect() == [] and mix_documents(frame.limit(0)).collect() == []
