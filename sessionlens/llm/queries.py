@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sessionlens.context import scratch_dir
 from sessionlens.llm import (
-    decontamination, mixing, neighbours, perspectives, quality, secret_scan, sharding, simhash, token_counts, token_files,
+    decontamination, languages, mixing, neighbours, periodic_runs, perspectives, quality, secret_scan, sharding, simhash,
+    token_counts, token_files,
 )
 from sessionlens.sources.tables import read_table
 
@@ -17,10 +18,12 @@ TOKENIZER, PIECES = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 SHARDS = 40
 #: One document in this many classes of a hash of its id is kept out of the fit, to measure the classifier on.
 FOLDS, HELD_OUT = 3, 1
+#: The same for the language model.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
 
 
-def held_out(doc_id: str) -> F.Column:
-    return F.crc32(F.col(doc_id).cast("string")) % FOLDS == HELD_OUT
+def held_out(doc_id: str, folds: int = FOLDS, fold: int = HELD_OUT) -> F.Column:
+    return F.crc32(F.col(doc_id).cast("string")) % folds == fold
 
 
 def quality_model(spark: SparkSession, folder: str, documents: DataFrame | None = None) -> quality.CompressionClassifier:
@@ -124,3 +127,27 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
     """conv_id, perspective, part, text, learnt: every conversation from each participant's side."""
     return perspectives.rotate_perspectives(read_table(spark, folder, "conversations")).withColumnRenamed("dialogue", "conv_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, held_out, lang_pred, score: the language that most of each text is in, and its share."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    aside = F.coalesce(held_out("doc_id", LANGUAGE_FOLDS, LANGUAGE_HELD_OUT), F.lit(False))
+    model = languages.fit_languages(documents.filter(~aside))
+    first = F.get(F.col("mixture"), F.lit(0))
+    judged = documents.select("doc_id", aside.alias("held_out"), model.mixture(F.col("text")).alias("mixture"))
+    return judged.select(
+        "doc_id", "held_out", F.coalesce(first["lang"], F.lit("und")).alias("lang_pred"), F.coalesce(first["share"], F.lit(0.0)).alias("score")
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.rank")).alias("length"), "longest.period",
+        F.floor(-1000 * F.col("longest.rank") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
