@@ -102,44 +102,51 @@ def sessionize_gap(
 
 
 def _bucket_starts(
-    bucketed: DataFrame, keys: list[str], t: Column, timeout: Column, per_row: bool, start_col: str
+    bucketed: DataFrame, keys: list[str], t: Column, timeout: Column, per_row: bool, start_col: str,
+    sums: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """keys, _bucket, _last and ``start_col``: each bucket's last hit and the start of its session."""
+    """keys, _bucket, _last and ``start_col``: each bucket's last hit and the start of its session; then the ``sums``."""
+    sums = sums or {}
     group = [*keys, "_bucket"]
     if per_row:
         group.append(timeout.alias("_timeout"))
         timeout = F.col("_timeout")
-    per_bucket = bucketed.groupBy(*group).agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
-    return _open_sessions(per_bucket, keys, timeout, start_col)
+    per_bucket = bucketed.groupBy(*group).agg(
+        F.min(t).alias("_first"), F.max(t).alias("_last"), *[F.sum(c).alias(name) for name, c in sums.items()]
+    )
+    return _open_sessions(per_bucket, keys, timeout, start_col, list(sums))
 
 
-def _open_sessions(per_bucket: DataFrame, keys: list[str], timeout: Column, start_col: str) -> DataFrame:
-    """keys, _bucket, _last and ``start_col`` from each bucket's first and last hit."""
+def _open_sessions(
+    per_bucket: DataFrame, keys: list[str], timeout: Column, start_col: str, carried: list[str] | None = None
+) -> DataFrame:
+    """keys, _bucket, _last and ``start_col`` from each bucket's first and last hit; then the ``carried`` columns."""
     by_key = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_last").over(by_key)
     opens = per_bucket.withColumn(
         "_open", F.when(prev_last.isNull() | (F.col("_first") - prev_last > timeout), F.col("_first"))
     )
     so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return opens.select(*keys, "_bucket", "_last", F.max("_open").over(so_far).alias(start_col))
+    return opens.select(*keys, "_bucket", "_last", F.max("_open").over(so_far).alias(start_col), *(carried or []))
 
 
 def session_spans(
     hits: DataFrame, timeout_ms: int | str = DEFAULT_TIMEOUT_MS, key: str = "client_ip", time_ms: str = "ts_ms",
-    start_col: str = "session_start_ms",
+    start_col: str = "session_start_ms", sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """key, ``start_col``, ``time_ms``: one or a few rows per session that stand for all of its hits.
 
     Each row carries the last hit time of a bucket of the session.  Durations
     and session counts follow from these rows alone, so the hits are read once
-    and never joined.
+    and never joined.  ``sums`` names further columns, each the sum of an
+    expression over the bucket's hits.
     """
     limit = parse_timeout(timeout_ms)
     _require(hits, [key], time_ms)
     t = F.col(time_ms)
-    bucketed = hits.select(key, time_ms, _bucket(t, F.lit(max(1, min(limit, DEFAULT_BUCKET_MS)))).alias("_bucket"))
-    starts = _bucket_starts(bucketed, [key], t, F.lit(limit), False, start_col)
-    return starts.select(key, start_col, F.col("_last").alias(time_ms))
+    bucketed = hits.withColumn("_bucket", _bucket(t, F.lit(max(1, min(limit, DEFAULT_BUCKET_MS)))))
+    starts = _bucket_starts(bucketed, [key], t, F.lit(limit), False, start_col, sums)
+    return starts.select(key, start_col, F.col("_last").alias(time_ms), *(sums or {}))
 
 
 def spans_by_timeout(

@@ -42,3 +42,47 @@ def backend_latency(hits: DataFrame) -> DataFrame:
         F.max("backend_secs").alias("max_secs"),
         F.count_if(F.col("backend_status").startswith("5") | (F.col("backend_status") == "-")).alias("errors"),
     )
+
+
+HOUR_MS = 3_600_000
+
+
+def peak_open_sessions(sessions: DataFrame, timeout_ms: int) -> DataFrame:
+    """hour, peak, peak_ms: the most sessions open at one millisecond of each UTC hour, and when first.
+
+    ``sessions`` has ``start_ms`` and ``end_ms``.  A session stays open until
+    ``timeout_ms`` after its last hit, that moment included.  Every hour with
+    an open session is listed, also one in which none begins or ends.
+
+    Beginnings and ends are first added up per millisecond.  Each hour's
+    changes are summed in order on their own, and the sessions open when it
+    begins follow from a table with one row per hour.
+    """
+    changes = sessions.select(F.explode(F.array(
+        F.struct(F.col("start_ms").alias("ms"), F.lit(1).alias("change")),
+        F.struct((F.col("end_ms") + timeout_ms + 1).alias("ms"), F.lit(-1).alias("change")),
+    )).alias("_c")).select("_c.*").groupBy("ms").agg(F.sum("change").alias("change"))
+    hourly = changes.withColumn("_hour", F.col("ms") - F.pmod("ms", F.lit(HOUR_MS)))
+    so_far = Window.partitionBy("_hour").orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Relative to the sessions open before the hour; the hour's first millisecond may have no change of its own.
+    highest = F.min(F.struct((-F.col("_level")).alias("_less"), "ms"))
+    per_hour = hourly.withColumn("_level", F.sum("change").over(so_far)).groupBy("_hour").agg(
+        highest.alias("_top"), F.sum("change").alias("_net"), F.min("ms").alias("_first")
+    )
+    begins_still = F.struct(F.lit(0).cast("long").alias("_less"), F.col("_hour").alias("ms"))
+    top = F.when((F.col("_first") == F.col("_hour")) | (F.col("_top._less") < 0), F.col("_top")).otherwise(begins_still)
+    in_order = Window.orderBy("_hour")
+    carried = per_hour.select(
+        "_hour", top.alias("_top"), "_net",
+        F.coalesce(F.sum("_net").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_open"),
+        F.lead("_hour").over(in_order).alias("_next"),
+    )
+    # Hours without a change keep the sessions that the one before them left open.
+    quiet = carried.filter((F.col("_open") + F.col("_net") > 0) & (F.col("_next") > F.col("_hour") + HOUR_MS)).select(
+        F.explode(F.sequence(F.col("_hour") + HOUR_MS, F.col("_next") - HOUR_MS, F.lit(HOUR_MS).cast("long"))).alias("_ms"),
+        (F.col("_open") + F.col("_net")).alias("peak"),
+    ).select(F.timestamp_millis("_ms").alias("hour"), "peak", F.col("_ms").alias("peak_ms"))
+    busy = carried.select(
+        F.timestamp_millis("_hour").alias("hour"), (F.col("_open") - F.col("_top._less")).alias("peak"), F.col("_top.ms").alias("peak_ms")
+    ).filter("peak > 0")
+    return busy.unionByName(quiet)

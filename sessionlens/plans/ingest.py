@@ -47,15 +47,17 @@ def _write_split(rows: DataFrame, valid: Column, path: str) -> StoredTables:
     return StoredTables(kept, aside, found["kept"] + found["set_aside"], found["kept"], found["set_aside"])
 
 
-def store_lines(lines: DataFrame, path: str) -> StoredTables:
-    """Write the hits and the quarantined lines of lines (line_id, file_name, line) under ``path``.
+def store_lines(lines: DataFrame, path: str, keep: list[str] | None = None) -> StoredTables:
+    """Write the hits and the quarantined lines of ``lines`` under ``path``.
 
+    ``keep`` names the columns stored besides the line's own fields (default:
+    line_id and file_name).
     Only quarantined lines keep their text.  The lines are counted before they
     are parsed; the job fails if as many do not arrive.
     """
     incoming = Observation()
     counted = lines.observe(incoming, F.count(F.lit(1)).alias("read"))
-    rows = classify_lines(counted, keep=["line_id", "file_name"])
+    rows = classify_lines(counted, keep=keep)
     valid = F.col("reason").isNull()
     slim = rows.withColumn("line", F.when(~valid, F.col("line")))
     stored = _write_split(slim, valid, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from sessionlens.plans import base, exports, hits, incremental, ingest, publish, records, sessions
+from sessionlens.plans import base, exports, hits, incremental, ingest, journeys, publish, records, sessions, unified
 from sessionlens.plans.base import SESSION_DURATIONS_SQL
 
 CASES = [
@@ -72,6 +72,12 @@ CASES = [
     (publish.reports_from_stored_hits, publish.REPORTS_FROM_STORED_HITS_SQL),
     (incremental.incremental_log_ingest, incremental.INCREMENTAL_LOG_INGEST_SQL),
     (incremental.upsert_session_store, incremental.UPSERT_SESSION_STORE_SQL),
+    (journeys.page_transitions, journeys.PAGE_TRANSITIONS_SQL),
+    (journeys.checkout_funnel_per_day, journeys.CHECKOUT_FUNNEL_PER_DAY_SQL),
+    (journeys.peak_open_sessions_per_hour, journeys.PEAK_OPEN_SESSIONS_PER_HOUR_SQL),
+    (journeys.visitor_retention, journeys.VISITOR_RETENTION_SQL),
+    (journeys.clockwork_visitors, journeys.CLOCKWORK_VISITORS_SQL),
+    (unified.unified_sessions, unified.UNIFIED_SESSIONS_SQL),
 ]
 
 
