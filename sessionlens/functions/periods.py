@@ -1,15 +1,16 @@
 """Session timeouts written as the time part of an ISO-8601 period.
 
-``15m``, ``PT15M``, ``1h30m``, ``90s`` and ``2h`` are accepted, in either case;
-fractions of a second are dropped.  Plain integers are taken as milliseconds.
+``15m``, ``PT15M``, ``1h30m``, ``90s`` and ``2h`` are accepted, in either case:
+hours, minutes and seconds, each at most once and in that order.  Fractions of
+a second are dropped.  Milliseconds are given as an integer, not as text.
 """
 
 from __future__ import annotations
 
 import re
 
-_PART = re.compile(r"(\d+(?:\.\d+)?)([hms])")
-_UNIT_MS = {"h": 3_600_000, "m": 60_000, "s": 1_000}
+_PERIOD = re.compile(r"(?:PT)?(?=[0-9])(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)(?:[.][0-9]+)?S)?", re.IGNORECASE)
+_UNITS_MS = (3_600_000, 60_000, 1_000)
 
 
 def timeout_ms(value: str | int) -> int:
@@ -18,23 +19,7 @@ def timeout_ms(value: str | int) -> int:
         if value < 0:
             raise ValueError("timeout must not be negative")
         return value
-    text = value.strip().lower()
-    if text.isdigit():
-        return int(text)
-    if text.startswith("pt"):
-        text = text[2:]
-    pos, total = 0, 0
-    for m in _PART.finditer(text):
-        if m.start() != pos:
-            break
-        amount, unit = m.groups()
-        if unit == "s":
-            total += int(float(amount)) * _UNIT_MS["s"]
-        else:
-            if "." in amount:
-                raise ValueError(f"only seconds may have a fraction: {value!r}")
-            total += int(amount) * _UNIT_MS[unit]
-        pos = m.end()
-    if pos != len(text) or not text:
+    parts = _PERIOD.fullmatch(value.strip())
+    if not parts:
         raise ValueError(f"not a timeout period: {value!r}")
-    return total
+    return sum(int(amount or 0) * unit for amount, unit in zip(parts.groups(), _UNITS_MS))

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """line, copies, first_line_id, files for every line text seen two or more times."""
-    per = lines.groupBy("line").agg(
+    """line, copies, first_line_id, files for every line text seen two or more times.
+
+    A count per hash finds the few lines that may be repeated, and only those
+    are grouped by their text.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64("line"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
+    per = hashed.join(repeated, "_hash", "left_semi").groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("line_id").alias("first_line_id"),
         F.count_distinct("file_name").alias("files"),

@@ -10,6 +10,8 @@ partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,21 +125,31 @@ def most_engaged_by_average(durations: DataFrame, k: int = 10, min_sessions: int
     return top_k(kept, [F.desc("avg_ms"), F.asc(KEY)], k, [KEY, "avg_ms", "sessions"])
 
 
+def hit_place(ts: str = "ts", line_id: str = "line_id") -> Column:
+    """A hit's place in (ts, line_id) order as one number, which Spark can aggregate by hashing."""
+    micros = F.unix_micros(ts).cast("decimal(18,0)") * F.lit(Decimal(1 << 63))
+    return (micros + F.col(line_id).cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
 def session_summary(
     labelled: DataFrame, key: str = KEY, start: str = START, url: str = "url", order: tuple[str, ...] = ("ts", "line_id")
 ) -> DataFrame:
     """One row per session: span, hit count, distinct URLs, entry and exit URL.
 
-    Entry and exit are the URLs of the first and last hit by (ts, line_id);
-    ``min_by``/``max_by`` keep that a combinable aggregate.
+    Entry and exit are the URLs of the first and last hit by (ts, line_id).
+    Hits are first counted per (session, URL), with their places as numbers;
+    what follows reads one row per URL of a session instead of its hits.
     """
-    position = F.struct(*[F.col(c) for c in order])
-    per = labelled.groupBy(key, start).agg(
-        F.max("ts_ms").alias("end_ms"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct(url).alias("unique_urls"),
-        F.min_by(F.col(url), position).alias("entry_url"),
-        F.max_by(F.col(url), position).alias("exit_url"),
+    place = hit_place(*order)
+    per_url = labelled.groupBy(key, start, url).agg(
+        F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("hits"), F.min(place).alias("_first"), F.max(place).alias("_last")
+    )
+    per = per_url.groupBy(key, start).agg(
+        F.max("end_ms").alias("end_ms"),
+        F.sum("hits").alias("hits"),
+        F.count(F.lit(1)).alias("unique_urls"),
+        F.min_by(F.col(url), F.col("_first")).alias("entry_url"),
+        F.max_by(F.col(url), F.col("_last")).alias("exit_url"),
     )
     return per.select(
         F.col(key),
@@ -213,9 +225,9 @@ def exit_pages(summary: DataFrame) -> DataFrame:
     )
 
 
-def bounce_rate_per_visitor(summary: DataFrame) -> DataFrame:
-    """client_ip, sessions, single_hit, bounce_rate (share of one-hit sessions)."""
-    per = summary.groupBy(KEY).agg(
+def bounce_rate_per_visitor(counted: DataFrame) -> DataFrame:
+    """client_ip, sessions, single_hit, bounce_rate (share of one-hit sessions) from sessions with their ``hits``."""
+    per = counted.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("hits") == 1).alias("single_hit")
     )
     return per.withColumn("bounce_rate", F.col("single_hit") / F.col("sessions"))
@@ -264,12 +276,11 @@ def sessions_per_balancer(labelled: DataFrame, key: str = KEY, start: str = STAR
     """day, balancer, sessions, visitors, avg_ms: sessions by the balancer that served their first hit.
 
     A session belongs to the UTC day it starts on and to the balancer of its
-    first hit by (ts, line_id), taken with ``min_by`` so it stays a
-    combinable aggregate.
+    first hit by (ts, line_id), found among one row per balancer of a session.
     """
-    per_session = labelled.groupBy(key, start).agg(
-        F.max("ts_ms").alias("end_ms"),
-        F.min_by(F.col("balancer"), F.struct("ts", "line_id")).alias("balancer"),
+    per_front = labelled.groupBy(key, start, "balancer").agg(F.max("ts_ms").alias("end_ms"), F.min(hit_place()).alias("_first"))
+    per_session = per_front.groupBy(key, start).agg(
+        F.max("end_ms").alias("end_ms"), F.min_by("balancer", "_first").alias("balancer")
     )
     return per_session.groupBy(utc_day(F.col(start)).alias("day"), "balancer").agg(
         F.count(F.lit(1)).alias("sessions"),

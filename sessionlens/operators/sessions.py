@@ -167,7 +167,7 @@ def spans_by_timeout(
 
 
 # Width, in ms, of the chunks the anchored rule summarises each visitor's hits into.
-CHUNK_MS = 32_768
+CHUNK_MS = 4_096
 
 
 def _anchor_walk(timeout: int, key: str, key_type: pa.DataType):
@@ -273,10 +273,10 @@ def sessionize_anchored(
     Adds ``start_col`` (the anchor's epoch ms) and the session id.  ``key``
     must not be null.
 
-    Plan: the hits are first reduced to one row per (visitor, 32768-ms
+    Plan: the hits are first reduced to one row per (visitor, 4096-ms
     chunk): first and last time plus the distinct occupied milliseconds, an
     aggregate Spark combines map-side.  One ordered Arrow scan per visitor
-    walks those chunks from anchor to anchor; its input holds at most 32768
+    walks those chunks from anchor to anchor; its input holds at most 4096
     values per chunk, so it is bounded by the visitor's time span rather than
     by its number of hits.  The anchors per chunk are joined back to the hits
     on (visitor, chunk), and each hit takes the latest anchor at or before

@@ -86,3 +86,24 @@ def peak_open_sessions(sessions: DataFrame, timeout_ms: int) -> DataFrame:
         F.timestamp_millis("_hour").alias("hour"), (F.col("_open") - F.col("_top._less")).alias("peak"), F.col("_top.ms").alias("peak_ms")
     ).filter("peak > 0")
     return busy.unionByName(quiet)
+
+
+MINUTE_MS = 60_000
+
+
+def forecast_requests(hits: DataFrame, window_minutes: int = 20) -> DataFrame:
+    """minute, actual, predicted for each minute of the latest UTC day with hits.
+
+    A minute's forecast is the mean of the ``window_minutes`` before it,
+    minutes without hits included; 0 where nothing came before.
+    """
+    per_minute = hits.groupBy(F.floor(F.col("ts_ms") / MINUTE_MS).alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
+    day = per_minute.agg((F.floor(F.max("_minute") / 1440) * 1440).alias("_first")).filter("_first IS NOT NULL")
+    # The day's minutes and those just before it are at most 1440 and one window's.
+    grid = day.select(F.explode(F.sequence(F.col("_first") - window_minutes, F.col("_first") + 1439)).alias("_minute"), "_first")
+    before = Window.orderBy("_minute").rowsBetween(-window_minutes, -1)
+    counted = grid.join(per_minute, "_minute", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    forecast = counted.withColumn("predicted", F.coalesce(F.avg("_n").over(before), F.lit(0.0)))
+    return forecast.filter(F.col("_minute") >= F.col("_first")).select(
+        F.timestamp_millis(F.col("_minute") * MINUTE_MS).alias("minute"), F.col("_n").alias("actual"), "predicted"
+    )

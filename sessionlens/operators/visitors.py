@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.logformat import utc_day
+from sessionlens.functions.pages import page_of
 from sessionlens.operators.hits import MINUTE_MS, _bucket, with_previous
 
 KEY = "client_ip"
@@ -50,3 +51,23 @@ def clockwork_visitors(
         (F.col("gaps") >= min_gaps) & (F.col("beat_secs") >= 1) & (F.col("on_beat") >= min_share * F.col("gaps"))
     )
     return steady.join(longest, key).select(key, "gaps", "beat_secs", "on_beat", "longest_ms")
+
+
+def visitors_lost_to_errors(labelled: DataFrame, key: str = KEY, start: str = "session_start_ms") -> DataFrame:
+    """page, failed, recovered, went_on, lost: what visitors did after an answer 5xx, by page.
+
+    A failed hit is recovered if the same request succeeds later in the
+    session; otherwise the visitor went on with anything else, or left.  Only
+    the last success of each request and the last hit of each session matter,
+    so no session is put in order.
+    """
+    request = [key, start, "method", "url"]
+    failed = labelled.filter(F.col("balancer_status").startswith("5")).groupBy(*request, "ts").agg(F.count(F.lit(1)).alias("_n"))
+    succeeded = labelled.filter(F.substring("balancer_status", 1, 1).isin("2", "3")).groupBy(*request).agg(F.max("ts").alias("_success"))
+    last = labelled.groupBy(key, start).agg(F.max("ts").alias("_last"))
+    judged = failed.join(succeeded, request, "left").join(last, [key, start]).select(
+        page_of(F.col("url")).alias("page"), "_n",
+        F.when(F.col("_success") > F.col("ts"), "recovered").when(F.col("_last") > F.col("ts"), "went_on").otherwise("lost").alias("_outcome"),
+    )
+    outcomes = [F.sum(F.when(F.col("_outcome") == o, F.col("_n")).otherwise(0)).alias(o) for o in ("recovered", "went_on", "lost")]
+    return judged.groupBy("page").agg(F.sum("_n").alias("failed"), *outcomes)

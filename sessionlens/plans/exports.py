@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.context import scratch_dir
+from sessionlens.context import scratch_dir, stored
 from sessionlens.operators import metrics as M
-from sessionlens.plans.base import SESSION_DURATIONS_SQL, labelled
+from sessionlens.plans.base import SESSION_DURATIONS_SQL, spans
 from sessionlens.sinks.tsv import read_tsv, write_tsv
 
 
 def tsv_report_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """text: the data lines written for session_durations as a tab-separated dataset."""
     folder = scratch_dir(spark, "tsv-export")
-    write_tsv(M.session_durations(labelled(spark, sf_dir)), folder)
+    write_tsv(M.session_durations(spans(spark, sf_dir)), folder)
     return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "text")
 
 
 def replace_report_output(spark: SparkSession, sf_dir: str) -> DataFrame:
     """session_durations read back after writing it twice over an earlier, different output."""
     folder = scratch_dir(spark, "replaced-report")
-    write_tsv(M.session_durations(labelled(spark, sf_dir, timeout_ms=21_600_000)), folder)
-    durations = M.session_durations(labelled(spark, sf_dir))
+    write_tsv(M.session_durations(spans(spark, sf_dir, timeout_ms=21_600_000)), folder)
+    durations = stored(M.session_durations(spans(spark, sf_dir)), "session-durations")
     write_tsv(durations, folder)
     write_tsv(durations, folder)
     return read_tsv(spark, folder)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.context import stored
+from sessionlens.context import scratch_dir, stored
 from sessionlens.functions.pages import PAGE_PATTERN, page_of
+from sessionlens.functions.pseudonyms import pseudonym
 from sessionlens.operators import journeys as J
 from sessionlens.operators import metrics as M
+from sessionlens.operators import sequences as S
 from sessionlens.operators import traffic as T
 from sessionlens.operators import visitors as V
 from sessionlens.operators.sessions import session_spans, sessionize_gap
@@ -49,6 +51,39 @@ def clockwork_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return V.clockwork_visitors(times, longest)
 
 
+def frequent_page_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """pages, sessions: sequences of 2 to 4 pages that at least 1% of all sessions follow."""
+    paged = page_hits(spark, sf_dir)
+    sessions = session_spans(paged, TIMEOUT_MS).select(M.KEY, M.START).distinct().count()
+    return S.frequent_sequences(sessionize_gap(paged, TIMEOUT_MS, id_col=None), sessions)
+
+
+def visitors_lost_to_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """page, failed, recovered, went_on, lost: what visitors did after a server error, by page."""
+    return V.visitors_lost_to_errors(sessionize_gap(hits(spark, sf_dir), TIMEOUT_MS, id_col=None))
+
+
+def forecast_requests_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """minute, actual, predicted: requests of each minute of the latest day, forecast from the minutes before."""
+    return T.forecast_requests(hits(spark, sf_dir))
+
+
+def export_pseudonymous_hits(labelled: DataFrame, secret: str, path: str) -> None:
+    """Write labelled hits to ``path`` without addresses, URLs' queries or ids that lead back to an address."""
+    named = labelled.withColumn("visitor", pseudonym(F.col("client_ip"), secret))
+    named.select(
+        "line_id", "visitor", F.concat_ws(".", F.col("session_start_ms").cast("string"), "visitor").alias("session"),
+        "ts_ms", "method", page_of(F.col("url")).alias("page"), "balancer_status", "sent_bytes",
+    ).write.parquet(path)
+
+
+def pseudonymous_hits(spark: SparkSession, sf_dir: str, secret: str = "rotate-me-2024") -> DataFrame:
+    """Every hit under a keyed pseudonym of its visitor, as written for analysts outside."""
+    path = scratch_dir(spark, "pseudonymous-hits")
+    export_pseudonymous_hits(sessionize_gap(hits(spark, sf_dir), TIMEOUT_MS, id_col=None), secret, path)
+    return spark.read.parquet(path)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 # Labelled hits with their page and place within the session.
@@ -104,3 +139,29 @@ beats AS (
 SELECT client_ip, CAST(gaps AS BIGINT) AS gaps, beat_secs, on_beat, longest_ms
 FROM beats JOIN (SELECT client_ip, max(duration_ms) AS longest_ms FROM ({SESSION_DURATIONS_SQL}) d GROUP BY 1) l USING (client_ip)
 WHERE gaps >= 20 AND beat_secs >= 1 AND 2 * on_beat >= gaps"""
+VISITORS_LOST_TO_ERRORS_SQL = f"""
+WITH s AS ({LABELLED_HITS_SQL}),
+failed AS (
+  SELECT regexp_extract(f.url, '{PAGE_PATTERN}', 1) AS page,
+         EXISTS (SELECT 1 FROM s l WHERE l.session_id = f.session_id AND l.client_ip = f.client_ip AND l.ts > f.ts AND l.method = f.method
+                 AND l.url = f.url AND (starts_with(l.balancer_status, '2') OR starts_with(l.balancer_status, '3'))) AS recovered,
+         EXISTS (SELECT 1 FROM s l WHERE l.session_id = f.session_id AND l.client_ip = f.client_ip AND l.ts > f.ts) AS followed
+  FROM s f WHERE starts_with(f.balancer_status, '5'))
+SELECT page, count(*) AS failed, count(*) FILTER (recovered) AS recovered,
+       count(*) FILTER (followed AND NOT recovered) AS went_on, count(*) FILTER (NOT followed) AS lost
+FROM failed GROUP BY page"""
+# Every sequence that any session holds, from all choices of two, three or four of its hits in order.
+FREQUENT_PAGE_SEQUENCES_SQL = f"""
+WITH placed AS ({PLACED_HITS_SQL}),
+total AS (SELECT count(DISTINCT (client_ip, session_id)) AS n FROM placed),
+pages AS (SELECT page FROM placed, total GROUP BY page, total.n HAVING count(DISTINCT (client_ip, session_id)) * 100 >= total.n),
+s AS (SELECT client_ip, session_id, page, place FROM placed SEMI JOIN pages USING (page)),
+one AS (SELECT client_ip, session_id, [page] AS pages, min(place) AS place FROM s GROUP BY ALL),
+two AS (SELECT o.client_ip, o.session_id, list_append(pages, page) AS pages, min(s.place) AS place
+        FROM one o JOIN s ON s.session_id = o.session_id AND s.client_ip = o.client_ip AND s.place > o.place GROUP BY ALL),
+three AS (SELECT o.client_ip, o.session_id, list_append(pages, page) AS pages, min(s.place) AS place
+        FROM two o JOIN s ON s.session_id = o.session_id AND s.client_ip = o.client_ip AND s.place > o.place GROUP BY ALL),
+four AS (SELECT o.client_ip, o.session_id, list_append(pages, page) AS pages, min(s.place) AS place
+        FROM three o JOIN s ON s.session_id = o.session_id AND s.client_ip = o.client_ip AND s.place > o.place GROUP BY ALL)
+SELECT pages, count(*) AS sessions FROM (FROM two UNION ALL FROM three UNION ALL FROM four) a, total
+GROUP BY pages, total.n HAVING count(*) * 100 >= total.n"""

@@ -140,7 +140,7 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--input", help="folder of (gzip) log files")
     source.add_argument("--hits", help="folder of hits that the ingest job stored")
     parser.add_argument("--output", required=True, help="folder to write the eight datasets into")
-    parser.add_argument("--timeout", default="15m", help="inactivity timeout, such as 15m or 900000")
+    parser.add_argument("--timeout", default="15m", help="inactivity timeout, such as 15m or 1h30m")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("session-reports").getOrCreate()
     if args.hits:

@@ -128,7 +128,8 @@ def exit_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bounce_rate_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """client_ip, sessions, single_hit, bounce_rate: share of one-hit sessions per visitor."""
-    return M.bounce_rate_per_visitor(session_summary(spark, sf_dir))
+    counted = session_spans(hits(spark, sf_dir), TIMEOUT_MS, sums={"hits": F.lit(1)})
+    return M.bounce_rate_per_visitor(counted.groupBy(M.KEY, M.START).agg(F.sum("hits").alias("hits")))
 
 
 def error_sessions_per_visitor(spark: SparkSession, sf_dir: str) -> DataFrame:

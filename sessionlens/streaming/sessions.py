@@ -14,9 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sessionlens.functions.periods import timeout_ms as parse_timeout
 from sessionlens.functions.session_ids import session_id
@@ -110,12 +110,30 @@ def record_session_stream(records: DataFrame, timeout_ms: int | str = DEFAULT_TI
     return sessions.select("client_ip", "session_id", "start_ms", "end_ms", "duration_ms", "records")
 
 
+# Lets each task merge its own events of a session before the shuffle, so that a busy visitor's events don't all
+# reach one state task.
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def _started(writer: DataStreamWriter, spark: SparkSession, sink: str | None = None) -> StreamingQuery:
+    """Start a query that merges sessions before the shuffle; a query keeps the settings it was started with."""
+    before = spark.conf.get(MERGE_BEFORE_SHUFFLE, None)
+    spark.conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    try:
+        return writer.start(sink)
+    finally:
+        if before is None:
+            spark.conf.unset(MERGE_BEFORE_SHUFFLE)
+        else:
+            spark.conf.set(MERGE_BEFORE_SHUFFLE, before)
+
+
 def append_to_files(df: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Append a streaming DataFrame to a Parquet folder with exactly-once commits."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.start(sink)
+    return _started(writer, df.sparkSession, sink)
 
 
 def per_batch_to_files(
@@ -130,7 +148,7 @@ def per_batch_to_files(
         for name, out in transform(batch).items():
             out.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/{name}/batch={batch_id}")
 
-    return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+    return _started(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), df.sparkSession)
 
 
 def ingest_routes(batch: DataFrame) -> dict[str, DataFrame]:

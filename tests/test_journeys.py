@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 import random
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from sessionlens.functions.pages import page_of
 from sessionlens.operators.journeys import funnel_reached, page_transitions
+from sessionlens.operators.sequences import held, shorten
 from sessionlens.operators.traffic import HOUR_MS, peak_open_sessions
+from sessionlens.plans import base, journeys
 
 MINUTE = 60_000
 
@@ -88,3 +93,44 @@ def test_peaks_of_quiet_hours_and_at_the_edges_of_hours(spark):
         if peak:
             want[hour] = (peak, -less)
     assert got == want and len(got) == 9
+
+
+def sequences(path: list[int], longest: int) -> set[tuple[int, ...]]:
+    return {tuple(path[k] for k in places) for n in range(1, longest + 1) for places in combinations(range(len(path)), n)}
+
+
+def test_shortened_paths_hold_the_same_sequences():
+    draw = random.Random(6)
+    for _ in range(300):
+        path = [draw.randrange(draw.choice([1, 2, 4])) for _ in range(draw.randint(0, 22))]
+        longest = draw.randint(1, 4)
+        short = shorten(path, longest)
+        assert sequences(short, longest) == sequences(path, longest)
+    assert len(shorten([1, 2, 3] * 100_000, 4)) <= 12
+
+
+def test_held_candidates():
+    following = {(): {1, 2}, (1,): {1, 3}, (2,): {1}}
+    assert sorted(held([2, 1, 3, 1], following, 2)) == [[1, 1], [1, 3], [2, 1]]
+    assert held([], following, 2) == []
+
+
+def test_forecast_beats_the_previous_minute(spark, data_root):
+    rows = journeys.forecast_requests_per_minute(spark, f"{data_root}/sf0.1").orderBy("minute").collect()
+    assert len(rows) == 1440 and all(r["predicted"] >= 0 for r in rows)
+    own = sum((r["predicted"] - r["actual"]) ** 2 for r in rows[1:])
+    last = sum((a["actual"] - b["actual"]) ** 2 for a, b in zip(rows, rows[1:]))
+    assert own <= 0.8 * last
+    assert sum(r["actual"] for r in rows) == base.hits(spark, f"{data_root}/sf0.1").filter(F.col("ts") >= rows[0]["minute"]).count()
+
+
+def test_pseudonymous_hits_keep_sessions_and_no_address(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    truth = {r["line_id"]: r for r in base.labelled(spark, folder).collect()}
+    got = journeys.pseudonymous_hits(spark, folder, "made up for this test").collect()
+    assert len(got) == len(truth)
+    for r in got:
+        hit = truth[r["line_id"]]
+        visitor = hmac.new(b"made up for this test", hit["client_ip"].encode(), hashlib.sha256).hexdigest()
+        assert (r["visitor"], r["session"]) == (visitor, f"{hit['session_start_ms']}.{visitor}")
+        assert (r["ts_ms"], r["method"], r["sent_bytes"]) == (hit["ts_ms"], hit["method"], hit["sent_bytes"])

@@ -115,8 +115,9 @@ def test_timeout_periods():
     assert timeout_ms("1H30M") == 5_400_000
     assert timeout_ms("pt2h") == 7_200_000
     assert timeout_ms("0.9s") == 0
-    with pytest.raises(ValueError):
-        timeout_ms("fifteen")
+    for text in ("fifteen", "900000", "30m1h", "1m1m", "1.5m", "", "PT", "15 m", "-5m"):
+        with pytest.raises(ValueError):
+            timeout_ms(text)
 
 
 # Pieces that random lines are assembled from, odd ones included: empty

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from sessionlens.operators import metrics
 from sessionlens.plans import base, hits, sessions
 
 
@@ -56,3 +57,16 @@ def test_durations_parse_once_and_never_join_the_hits(spark, data_root):
 
     plan = session_durations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan parquet") == 1 and "Join" not in plan
+
+
+def test_summaries_count_hits_by_hashing(spark, data_root):
+    labelled = base.labelled(spark, f"{data_root}/sf0.001")
+    for report, column in ((metrics.session_summary(labelled), "url#"), (metrics.sessions_per_balancer(labelled), "balancer#")):
+        # Only the few rows per session that remain are sorted, never the hits.
+        over_hits = [line for line in _plan(report).splitlines() if "Aggregate(" in line and f"L, {column}" in line.split("functions=")[0]]
+        assert len(over_hits) == 2 and all("HashAggregate" in line for line in over_hits)
+
+
+def test_bounces_and_exported_durations_never_join_the_hits(spark, data_root):
+    assert "Join" not in _plan(sessions.bounce_rate_per_visitor(spark, f"{data_root}/sf0.001"))
+    assert "Join" not in _plan(metrics.session_durations(base.spans(spark, f"{data_root}/sf0.001", timeout_ms=21_600_000)))

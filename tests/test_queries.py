@@ -77,6 +77,8 @@ CASES = [
     (journeys.peak_open_sessions_per_hour, journeys.PEAK_OPEN_SESSIONS_PER_HOUR_SQL),
     (journeys.visitor_retention, journeys.VISITOR_RETENTION_SQL),
     (journeys.clockwork_visitors, journeys.CLOCKWORK_VISITORS_SQL),
+    (journeys.visitors_lost_to_errors, journeys.VISITORS_LOST_TO_ERRORS_SQL),
+    (journeys.frequent_page_sequences, journeys.FREQUENT_PAGE_SEQUENCES_SQL),
     (unified.unified_sessions, unified.UNIFIED_SESSIONS_SQL),
 ]
 
