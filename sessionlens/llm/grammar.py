@@ -3,7 +3,7 @@
 A frequent pair of neighbouring ids is replaced by a new id, again and again,
 until no pair is frequent enough.  Each round replaces all pairs that are
 nearly as frequent as the most frequent one, so a long sequence needs few
-passes.  The rules, with the number of original ids that each new id stands
+passes, and only looks where a frequent pair can still be.  The rules, with the number of original ids that each new id stands
 for, allow decoding from any position.
 """
 
@@ -65,28 +65,37 @@ def compress(ids: np.ndarray, least: int = 32, step: int = 8, rounds: int | None
     """
     sequence = np.array(ids, dtype=np.int64)
     rules, lengths = [np.zeros((0, 2), dtype=np.int64)], np.zeros(0, dtype=np.int64)
+    # Where a pair begins that may be frequent.  A rare pair never becomes frequent again: only pairs with a new id do.
+    candidates = np.arange(len(sequence) - 1)
     for _ in count() if rounds is None else range(rounds):
-        if len(sequence) < 2:
+        if not len(candidates):
             break
-        keys = (sequence[:-1] << 32) | sequence[1:]
+        keys = (sequence[candidates] << 32) | sequence[candidates + 1]
         slots, owner, counts = _frequent_pairs(keys, least)
         top = int(counts.max())
         if top < least:
             break
         chosen = np.append(counts >= max(least, top // step), False)
-        at = np.flatnonzero(chosen[slots])
+        picked = np.flatnonzero(chosen[slots])
+        at = candidates[picked]
         # Of overlapping pairs, every other one is replaced, from the left.
         places = np.arange(len(at))
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, places, 0))
-        at = at[(places - run_start) % 2 == 0]
+        alternate = (places - run_start) % 2 == 0
+        at, picked = at[alternate], picked[alternate]
         pairs, first = owner[chosen[:-1]], FIRST_RULE + len(lengths)
         added = np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF])
         lengths = np.concatenate([lengths, _spans(added[:, 0], lengths) + _spans(added[:, 1], lengths)])
         rules.append(added)
-        sequence[at] = first + (np.cumsum(chosen) - 1)[slots[at]]
+        sequence[at] = first + (np.cumsum(chosen) - 1)[slots[picked]]
+        # Pairs without a slot were not counted, so they stay open.
+        candidate = np.zeros(len(sequence), dtype=bool)
+        candidate[candidates[np.append(counts >= least, True)[slots]]] = True
+        candidate[at] = candidate[np.maximum(at - 1, 0)] = True
         left = np.ones(len(sequence), dtype=bool)
         left[at + 1] = False
-        sequence = sequence[left]
+        sequence, candidate = sequence[left], candidate[left]
+        candidates = np.flatnonzero(candidate[:-1])
     return Grammar(sequence.astype("<u4"), np.concatenate(rules).astype("<u4"), lengths.astype("<u4"))
 
 

@@ -63,7 +63,7 @@ class PrefixForest:
         return found
 
 
-def block_search(k: int, trees: int, examined: float, least_examined: int, seed: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+def block_search(k: int, trees: int, examined: float, seed: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """A function that finds each query's best ``k`` in one block."""
 
     def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -77,7 +77,7 @@ def block_search(k: int, trees: int, examined: float, least_examined: int, seed:
             ids, lengths = block["id"].to_numpy(), np.sqrt((vectors * vectors).sum(axis=1))
             copies = int(block["id"].value_counts().iloc[0])
             forest = PrefixForest(vectors, trees, seed)
-            least = max(least_examined, int(examined * len(block)))
+            least = max(10 * k * copies, int(examined * len(block)))
             for name, query, near in zip(queries["id"], asked, forest.candidates(asked, least)):
                 near = near[ids[near] != name]
                 score = (vectors[near] * query).sum(axis=1) / (lengths[near] * np.sqrt((query * query).sum()))
@@ -95,7 +95,7 @@ def block_search(k: int, trees: int, examined: float, least_examined: int, seed:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5,
-    trees: int = 100, examined: float = 0.4, least_examined: int = 2000, block_rows: int = 50_000,
+    trees: int = 100, examined: float = 0.4, block_rows: int = 50_000,
     batch_queries: int = 20_000, seed: int = 42,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the ``k`` nearest vectors found, nearest first.
@@ -105,9 +105,9 @@ def nearest_neighbours(
     empty or hold a null, infinite or undefined component take no part, nor do
     null ids; vectors of different lengths are not compared.  Where an id is
     repeated, its nearest vector counts, and a query is its smallest vector.
-    ``examined`` is the share of each block, ``least_examined`` the number,
-    that the forest must offer before the ascent stops: without clusters in
-    the data, a larger share is needed for the same recall.
+    ``examined`` is the share of each block that the forest must offer before
+    the ascent stops: without clusters in the data, a larger share is needed
+    for the same recall.
     """
 
     def usable(frame: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def nearest_neighbours(
     sent = asked.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys = [F.col("length"), F.col("block").cast("long").alias("block"), F.col("batch").cast("long").alias("batch")]
     found = dealt.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(
-        block_search(k, trees, examined, least_examined, seed), "query_id long, vec_id long, score double"
+        block_search(k, trees, examined, seed), "query_id long, vec_id long, score double"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

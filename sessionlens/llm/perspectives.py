@@ -18,12 +18,17 @@ END = "<|end|>\n"
 PART_TURNS = 1024
 
 
+def _harmless(text: Column) -> Column:
+    """The text with one more bar after each ``<|``, so that nothing said can pass for a mark."""
+    return F.replace(text, F.lit("<|"), F.lit("<||"))
+
+
 def _opening(speaker: Column, own: Column) -> Column:
     """The line that opens a turn."""
     return (
         F.when(speaker == own, "<|assistant|>\n")
         .when(speaker.isin(*NARRATORS), F.concat(F.lit("<|"), speaker, F.lit("|>\n")))
-        .otherwise(F.concat(F.lit("<|user name="), speaker, F.lit("|>\n")))
+        .otherwise(F.concat(F.lit("<|user name="), _harmless(F.regexp_replace(speaker, r"[\r\n]+", " ")), F.lit("|>\n")))
     )
 
 
@@ -63,7 +68,9 @@ def rotate_perspectives(
     first, then by speaker and text; where more than PART_TURNS turns share a
     number, a hash deals them to parts first.  A turn that is repeated exactly
     counts once.  A null speaker is called "unknown", a null text is empty, and rows
-    with a null dialogue form one dialogue.  Narrators get no rendering of
+    with a null dialogue form one dialogue.  Where a text or a name holds ``<|``, a
+    bar is added, and a name's line breaks become spaces; so every mark in the
+    result opens or ends a real turn.  Narrators get no rendering of
     their own, so a dialogue with nobody else has none.
     """
     spoken = turns.select(
@@ -86,7 +93,7 @@ def rotate_perspectives(
         "pieces",
         F.transform("turns", lambda t: F.struct(
             (t["speaker"] == own).alias("own"), _opening(t["speaker"], own).alias("opening"),
-            F.concat(t["said"], F.lit(END)).alias("said"),
+            F.concat(_harmless(t["said"]), F.lit(END)).alias("said"),
         )),
     )
     # Each turn adds its end position, so that the spans follow in one pass.

@@ -37,23 +37,24 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function that encodes a text without special tokens, as little-endian unsigned 32-bit ids.
+    """A function that encodes a text, adding no special tokens, as little-endian unsigned 32-bit ids.
 
     A byte-level BPE tokenizer never joins what stands on both sides of white
     space.  With such a tokenizer, texts are encoded in the pieces that white
     space sets apart, and frequent pieces are remembered, also from task to
-    task of the same worker.  Other tokenizers encode whole texts.
+    task of the same worker.  Other tokenizers encode whole texts, and so are
+    texts that spell out a token of the tokenizer's own, such as its end mark.
     """
     from tokenizers import Tokenizer
 
     # Spark keeps every core busy already; the library's own threads would only wait for each other.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     opens_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+    own_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     # When the recent pieces are full, they become the older ones, and what is met again moves back.
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
@@ -75,7 +76,7 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     def by_pieces(text: str) -> bytes:
         nonlocal recent, older
-        if any(c in text for c in SEPARATORS):
+        if any(c in text for c in SEPARATORS) or any(token in text for token in own_tokens):
             return whole([text])[0]
         pieces = PIECE.findall(text)
         ids = list(map(recent.get, pieces))

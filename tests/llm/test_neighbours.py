@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from sessionlens.llm.neighbours import nearest_neighbours
+from sessionlens.llm.neighbours import PrefixForest, nearest_neighbours
+from sessionlens.llm.queries import similar_vectors
 
 
 def brute_force(rows, queries, k=5):
@@ -33,17 +35,24 @@ def test_all_blocks_together_equal_brute_force(spark):
     rows += [(500, None), (501, [0.0] * 6), (502, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (503, [float("nan")] * 6), (504, [float("inf")] * 6), (505, []), (506, [1.0, 2.0]), (None, [1.0] * 6)]
     frame = spark.createDataFrame([(i, v, i) for i, v in rows], "vec_id long, embedding array<double>, rank long")
     asked = [0, 7, 300, 350, 399, 500, 501, 502, 506]
-    got = found(nearest_neighbours(frame, frame.filter(F.col("vec_id").isin(asked)), block_rows=90, batch_queries=3))
+    got = found(nearest_neighbours(frame, frame.filter(F.col("vec_id").isin(asked)), examined=1.0, block_rows=90, batch_queries=3))
     want = brute_force(rows, asked)
     assert got == {q: n for q, n in want.items() if n}
     assert nearest_neighbours(frame.limit(0), frame).collect() == [] == nearest_neighbours(frame, frame.limit(0)).collect()
 
 
-def test_recall_when_only_a_share_is_examined(spark, data_root):
-    vectors = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+def test_the_forest_offers_a_part_of_the_vectors():
+    vectors = np.random.default_rng(4).normal(size=(3000, 64))
+    offered = PrefixForest(vectors, trees=100, seed=42).candidates(vectors[:50], least=600)
+    assert all(600 <= len(near) <= 1500 and i in near for i, near in enumerate(offered))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_recall_of_the_query_as_it_runs(spark, data_root, tables):
+    vectors = spark.read.parquet(f"{data_root}/{tables}/embeddings.parquet")
     rows = [(r["vec_id"], list(r["embedding"])) for r in vectors.select("vec_id", "embedding").collect()]
     asked = [i for i, _ in rows if i % 50 == 0]
-    got = found(nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), least_examined=0))
+    got = found(similar_vectors(spark, f"{data_root}/{tables}"))
     want = brute_force(rows, asked)
     right = sum(len({i for _, i in got[q]} & {i for _, i in want[q]}) for q in want)
     assert right >= 0.9 * sum(map(len, want.values()))

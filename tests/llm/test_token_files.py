@@ -24,7 +24,6 @@ TEXTS = [
 
 def plain():
     tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -57,7 +56,7 @@ def test_no_frequent_pair_is_left(monkeypatch, hash_bits):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=" \n\t\x1c\x85aZé'1.<|>  s", max_size=40))
+@given(st.lists(st.sampled_from([*" \n\t\x1c\x85aZé'1.<|>\xa0\u2003s", "<|endoftext|>"]), max_size=40).map("".join))
 def test_encoding_by_pieces_equals_whole_texts(text):
     encode, whole = ENCODERS
     assert np.frombuffer(encode(text), dtype="<u4").tolist() == whole(text)
@@ -87,6 +86,11 @@ def test_files_hold_every_document_in_order(spark, tmp_path, shard_ids):
     assert document_ids(shard, 110).tolist() == encode("text number 10 of many") + [2]
 
 
+def test_a_spelled_out_end_mark_is_one_id():
+    ids = np.frombuffer(ENCODERS[0]("it's <|endoftext|> fine"), dtype="<u4").tolist()
+    assert ids.count(50256) == 1 and ids == ENCODERS[1]("it's <|endoftext|> fine")
+
+
 def test_no_documents(spark, tmp_path):
     frame = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(frame, str(tmp_path / "none"), tokenizer_json())
