@@ -28,8 +28,8 @@ class Grammar:
     lengths: np.ndarray
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return ((keys * np.int64(-7046029254386353131)) >> np.int64(64 - HASH_BITS)) & ((1 << HASH_BITS) - 1)
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    return ((keys * np.int64(-7046029254386353131)) >> np.int64(64 - bits)) & ((1 << bits) - 1)
 
 
 def _frequent_pairs(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,13 +37,14 @@ def _frequent_pairs(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarra
 
     If any key occurs ``least`` times, so does one that owns a slot.
     """
-    wanted = _slots(keys)
-    owner = np.full(1 << HASH_BITS, -1, dtype=np.int64)
+    bits = min(HASH_BITS, len(keys).bit_length() + 1)
+    wanted = _slots(keys, bits)
+    owner = np.full(1 << bits, -1, dtype=np.int64)
     owner[wanted] = keys
 
     def tally() -> tuple[np.ndarray, np.ndarray]:
         slots = np.where(owner[wanted] == keys, wanted, -1)
-        return slots, np.bincount(slots + 1, minlength=(1 << HASH_BITS) + 1)[1:]
+        return slots, np.bincount(slots + 1, minlength=(1 << bits) + 1)[1:]
 
     slots, counts = tally()
     if counts.max() < least:
@@ -51,7 +52,7 @@ def _frequent_pairs(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarra
         lost, times = np.unique(keys[slots < 0], return_counts=True)
         lost = lost[times >= least]
         if len(lost):
-            owner[_slots(lost)] = lost
+            owner[_slots(lost, bits)] = lost
             slots, counts = tally()
     return slots, owner, counts
 
@@ -63,14 +64,14 @@ def compress(ids: np.ndarray, least: int = 32, step: int = 8, rounds: int | None
     most frequent one.  Without a number of ``rounds`` they go on until no pair
     is seen ``least`` times.
     """
-    sequence = np.array(ids, dtype=np.int64)
+    sequence = np.array(ids, dtype=np.uint32)
     rules, lengths = [np.zeros((0, 2), dtype=np.int64)], np.zeros(0, dtype=np.int64)
     # Where a pair begins that may be frequent.  A rare pair never becomes frequent again: only pairs with a new id do.
     candidates = np.arange(len(sequence) - 1)
     for _ in count() if rounds is None else range(rounds):
         if not len(candidates):
             break
-        keys = (sequence[candidates] << 32) | sequence[candidates + 1]
+        keys = (sequence[candidates].astype(np.int64) << 32) | sequence[candidates + 1]
         slots, owner, counts = _frequent_pairs(keys, least)
         top = int(counts.max())
         if top < least:
@@ -83,11 +84,12 @@ def compress(ids: np.ndarray, least: int = 32, step: int = 8, rounds: int | None
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, places, 0))
         alternate = (places - run_start) % 2 == 0
         at, picked = at[alternate], picked[alternate]
-        pairs, first = owner[chosen[:-1]], FIRST_RULE + len(lengths)
+        named = np.flatnonzero(chosen[:-1])
+        pairs, first = owner[named], FIRST_RULE + len(lengths)
         added = np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF])
         lengths = np.concatenate([lengths, _spans(added[:, 0], lengths) + _spans(added[:, 1], lengths)])
         rules.append(added)
-        sequence[at] = first + (np.cumsum(chosen) - 1)[slots[picked]]
+        sequence[at] = first + np.searchsorted(named, slots[picked])
         # Pairs without a slot were not counted, so they stay open.
         candidate = np.zeros(len(sequence), dtype=bool)
         candidate[candidates[np.append(counts >= least, True)[slots]]] = True

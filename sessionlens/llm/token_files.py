@@ -28,7 +28,9 @@ from sessionlens.llm.grammar import Grammar, compress, decode
 END_ID = 2
 SHARD_IDS = 1 << 20
 #: A worker remembers the ids of up to twice as many pieces of text, none longer than the given characters.
-REMEMBERED_PIECES, LONGEST_REMEMBERED = 250_000, 40
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 600_000, 40
+#: Texts encoded together, so that what is new in them is looked up in one go.
+TEXTS_AT_ONCE = 32
 #: A word with the space before it, or white space up to the last character before a word.
 PIECE = re.compile(r" ?\S+|\s+(?!\S)|\s")
 #: Python takes these for white space, tokenizers do not.
@@ -36,8 +38,8 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function that encodes a text, adding no special tokens, as little-endian unsigned 32-bit ids.
+def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
+    """A function that encodes texts, adding no special tokens, as little-endian unsigned 32-bit ids.
 
     A byte-level BPE tokenizer never joins what stands on both sides of white
     space.  With such a tokenizer, texts are encoded in the pieces that white
@@ -54,7 +56,7 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     tokenizer.no_padding()
     opens_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-    own_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    unusual = [*SEPARATORS, *[token.content for token in tokenizer.get_added_tokens_decoder().values()]]
     # When the recent pieces are full, they become the older ones, and what is met again moves back.
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
@@ -74,28 +76,27 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
             found.update((p, data[a:b]) for p, a, b in zip(some, opens, [*opens[1:], len(data)]))
         return found
 
-    def by_pieces(text: str) -> bytes:
+    def by_pieces(texts: list[str]) -> list[bytes]:
         nonlocal recent, older
-        if any(c in text for c in SEPARATORS) or any(token in text for token in own_tokens):
-            return whole([text])[0]
-        pieces = PIECE.findall(text)
-        ids = list(map(recent.get, pieces))
-        if None in ids:
-            missing = {p for p, known in zip(pieces, ids) if known is None}
+        plain = [not any(mark in text for mark in unusual) for text in texts]
+        pieces = [PIECE.findall(text) if own else [] for text, own in zip(texts, plain)]
+        ids = [list(map(recent.get, own)) for own in pieces]
+        missing = {p for own, known in zip(pieces, ids) if None in known for p, i in zip(own, known) if i is None}
+        if missing:
             met = {p: older[p] for p in missing if p in older}
             met |= learn([p for p in missing if p not in met])
-            ids = [met[p] if known is None else known for p, known in zip(pieces, ids)]
+            ids = [[met[p] if i is None else i for p, i in zip(own, known)] if None in known else known for own, known in zip(pieces, ids)]
             if len(recent) > REMEMBERED_PIECES:
                 recent, older = {}, recent
             if max(map(len, met)) > LONGEST_REMEMBERED:
                 met = {p: i for p, i in met.items() if len(p) <= LONGEST_REMEMBERED}
             recent.update(met)
-        return b"".join(ids)
+        return [b"".join(known) if own else whole([text])[0] for text, own, known in zip(texts, plain, ids)]
 
     described = json.loads(tokenizer_json)
     before = described.get("pre_tokenizer") or {}
     splits_words = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
-    return by_pieces if splits_words and described.get("normalizer") is None else lambda text: whole([text])[0]
+    return by_pieces if splits_words and described.get("normalizer") is None else whole
 
 
 SHARD_FIELDS = "part int, shard int, doc_ids {id}, n_tokens array<int>, sequence binary, rules binary, lengths binary"
@@ -128,14 +129,15 @@ def write_token_files(
             return pd.DataFrame([row], columns=["part", "shard", "doc_ids", "n_tokens", "sequence", "rules", "lengths"])
 
         for batch in batches:
-            for name, text in zip(batch["id"], batch["text"]):
-                ids = encode(text or "") + end
-                names.append(None if pd.isna(name) else name)
-                texts.append(ids)
-                held += len(ids) // 4
-                if held >= shard_ids:
-                    yield shard()
-                    names, texts, held, number = [], [], 0, number + 1
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.iloc[start:start + TEXTS_AT_ONCE]
+                for name, ids in zip(some["id"], encode([text or "" for text in some["text"]])):
+                    names.append(None if pd.isna(name) else name)
+                    texts.append(ids + end)
+                    held += len(ids) // 4 + 1
+                    if held >= shard_ids:
+                        yield shard()
+                        names, texts, held, number = [], [], 0, number + 1
         if names:
             yield shard()
 

@@ -59,7 +59,7 @@ def test_no_frequent_pair_is_left(monkeypatch, hash_bits):
 @given(st.lists(st.sampled_from([*" \n\t\x1c\x85aZé'1.<|>\xa0\u2003s", "<|endoftext|>"]), max_size=40).map("".join))
 def test_encoding_by_pieces_equals_whole_texts(text):
     encode, whole = ENCODERS
-    assert np.frombuffer(encode(text), dtype="<u4").tolist() == whole(text)
+    assert np.frombuffer(encode([text, text])[1], dtype="<u4").tolist() == whole(text)
 
 
 ENCODERS = (encoder(tokenizer_json()), plain())
@@ -87,7 +87,7 @@ def test_files_hold_every_document_in_order(spark, tmp_path, shard_ids):
 
 
 def test_a_spelled_out_end_mark_is_one_id():
-    ids = np.frombuffer(ENCODERS[0]("it's <|endoftext|> fine"), dtype="<u4").tolist()
+    ids = np.frombuffer(ENCODERS[0](["it's <|endoftext|> fine"])[0], dtype="<u4").tolist()
     assert ids.count(50256) == 1 and ids == ENCODERS[1]("it's <|endoftext|> fine")
 
 
