@@ -101,3 +101,33 @@ def funnel_per_day(sessions: DataFrame, reached: DataFrame) -> DataFrame:
     every = sessions.select(utc_day(F.col("start_ms")).alias("day"), F.lit(1).alias("sessions"), *[F.lit(0).alias(n) for n in names])
     taken = reached.select(utc_day(F.col(START)).alias("day"), F.lit(0).alias("sessions"), *[F.col(n).cast("int").alias(n) for n in names])
     return every.unionByName(taken).groupBy("day").agg(*[F.sum(c).alias(c) for c in ["sessions", *names]])
+
+
+PRODUCT = FUNNEL[0][1]
+
+
+def viewed_products(labelled: DataFrame) -> DataFrame:
+    """client_ip, session_start_ms, product: each product that a session views, once."""
+    views = labelled.filter(F.col("page").startswith(PRODUCT))
+    return views.select(KEY, START, F.expr(f"substring(page, {len(PRODUCT) + 1})").alias("product")).distinct()
+
+
+def products_viewed_together(viewed: DataFrame, best: int = 10, least: int = 2) -> DataFrame:
+    """product, rank, other, together, score: for each product the ``best`` others viewed in the same sessions.
+
+    ``together`` counts the sessions that view both, ``least`` at least, and
+    ``score`` is its square over the product of both products' own sessions.
+    Products with fewer sessions than ``least`` are left out before any pair is
+    made, each pair is counted in one direction only, and Spark adds up counts
+    before it shuffles them.
+    """
+    often = viewed.groupBy("product").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    one = viewed.join(often, "product")
+    two = one.select(KEY, START, F.col("product").alias("other"), F.col("n").alias("other_n"))
+    pairs = one.join(two, [KEY, START]).filter(F.col("product") < F.col("other")).groupBy("product", "n", "other", "other_n").agg(
+        F.count(F.lit(1)).alias("together")).filter(F.col("together") >= least)
+    score = (F.col("together") * F.col("together") / (F.col("n") * F.col("other_n"))).alias("score")
+    scored = pairs.select("product", "other", "together", score)
+    both = scored.unionByName(scored.select(F.col("other").alias("product"), F.col("product").alias("other"), "together", "score"))
+    rank = F.row_number().over(Window.partitionBy("product").orderBy(F.desc("score"), "other"))
+    return both.withColumn("rank", rank).filter(F.col("rank") <= best).select("product", "rank", "other", "together", "score")

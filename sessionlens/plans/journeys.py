@@ -58,6 +58,12 @@ def frequent_page_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return S.frequent_sequences(sessionize_gap(paged, TIMEOUT_MS, id_col=None), sessions)
 
 
+def products_viewed_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """product, rank, other, together, score: for each product the 10 most often viewed in the same sessions."""
+    labelled = sessionize_gap(page_hits(spark, sf_dir), TIMEOUT_MS, id_col=None)
+    return J.products_viewed_together(stored(J.viewed_products(labelled), "viewed-products"))
+
+
 def visitors_lost_to_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """page, failed, recovered, went_on, lost: what visitors did after a server error, by page."""
     return V.visitors_lost_to_errors(sessionize_gap(hits(spark, sf_dir), TIMEOUT_MS, id_col=None))
@@ -165,3 +171,16 @@ four AS (SELECT o.client_ip, o.session_id, list_append(pages, page) AS pages, mi
         FROM three o JOIN s ON s.session_id = o.session_id AND s.client_ip = o.client_ip AND s.place > o.place GROUP BY ALL)
 SELECT pages, count(*) AS sessions FROM (FROM two UNION ALL FROM three UNION ALL FROM four) a, total
 GROUP BY pages, total.n HAVING count(*) * 100 >= total.n"""
+PRODUCTS_VIEWED_TOGETHER_SQL = f"""
+WITH viewed AS (
+  SELECT DISTINCT client_ip, session_id, substr(page, 15) AS product FROM ({PLACED_HITS_SQL}) p WHERE starts_with(page, '/shop/product/')),
+own AS (SELECT product, count(*) AS n FROM viewed GROUP BY 1),
+pairs AS (
+  SELECT a.product, b.product AS other, count(*) AS together
+  FROM viewed a JOIN viewed b ON a.session_id = b.session_id AND a.client_ip = b.client_ip AND a.product <> b.product
+  GROUP BY ALL HAVING count(*) >= 2),
+scored AS (
+  SELECT p.product, other, together, together * together / (o.n * t.n) AS score
+  FROM pairs p JOIN own o ON o.product = p.product JOIN own t ON t.product = p.other)
+SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY score DESC, other) AS INTEGER) AS rank, other, together, score
+FROM scored QUALIFY rank <= 10"""

@@ -79,6 +79,7 @@ CASES = [
     (journeys.clockwork_visitors, journeys.CLOCKWORK_VISITORS_SQL),
     (journeys.visitors_lost_to_errors, journeys.VISITORS_LOST_TO_ERRORS_SQL),
     (journeys.frequent_page_sequences, journeys.FREQUENT_PAGE_SEQUENCES_SQL),
+    (journeys.products_viewed_together, journeys.PRODUCTS_VIEWED_TOGETHER_SQL),
     (unified.unified_sessions, unified.UNIFIED_SESSIONS_SQL),
 ]
 
