@@ -41,11 +41,6 @@ def clean_request_records(records: DataFrame) -> DataFrame:
     return tidy_records(records).filter(usable(records)).select(*RECORD_COLUMNS)
 
 
-def rejected_request_records(records: DataFrame) -> DataFrame:
-    """Records set aside for lacking request_time or client_ip, one per record_id."""
-    return tidy_records(records).filter(~usable(records))
-
-
 def record_session_durations(labelled: DataFrame) -> DataFrame:
     """client_ip, session_id, start_ms, end_ms, duration_ms, records per record session."""
     per = labelled.groupBy("client_ip", "session_start_ms").agg(
