@@ -3,11 +3,13 @@
 Each source has a target number of words.  The mix is made of many equal
 blocks; each goes to the source with the highest quotient target / (2 n + 1),
 n being the blocks the source has already.  A source too small for its share
-gives all it may, however few words that is.  The documents of a source lie in
-a seeded random order on one line of words; a quota beyond the source's size
-takes the whole line once, and the rest is taken from the line's beginning, so
-at most one document of a source is cut.  Shards only split the work: each
-knows how many words of the line lie before it.
+gives all it may, however few words that is.  The same rule then deals a
+source's blocks to its shards by their words, which gives every shard a whole
+number of blocks; what the limit on copies cuts off is dealt again to shards
+with room.  In a shard the seed puts the documents, and with them the blocks,
+into a random order, and the first ones up to the quota are chosen.  A quota
+beyond the shard's words takes them all once first, so at most one document of
+a shard is cut.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Sequence
-from itertools import accumulate, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -73,10 +75,39 @@ def fill_quotas(sizes: Sequence[int], targets: Sequence[float], block: int) -> l
     return [min(n * block, limit) if share else limit for n, share, limit in zip(won, shared, limits)]
 
 
+def shard_count(rows: int) -> int:
+    """Shards of a source with that many documents.
+
+    Both their number and their size grow with the source: 50,000 documents
+    make 85 shards, 30 billion make 600,000 of 50,000 documents each.
+    """
+    return max(1, round(rows ** (2 / 3) / 16))
+
+
+def shard_quotas(words: np.ndarray, quota: int, block: int) -> np.ndarray:
+    """Words to take from each shard of a source; they add up to ``quota``, or to all that the copies hold.
+
+    Whole blocks are dealt by highest quotients.  Only what fits no shard as a
+    whole block is given out in parts.
+    """
+    limits = MOST_COPIES * words
+    room, dealt, seats = limits // block, np.zeros_like(words), quota // block
+    open_ = room > 0
+    while open_.any():
+        won = np.array(sainte_lague(words * open_, seats - int(dealt[~open_].sum())))
+        full = open_ & (won > room)
+        dealt = np.where(open_, np.minimum(won, room), dealt)
+        if not full.any():
+            break
+        open_ &= ~full
+    taken = dealt * block
+    space = limits - taken
+    return taken + np.clip(quota - taken.sum() - (np.cumsum(space) - space), 0, space)
+
+
 def mix_plan(
     documents: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, text_col: str = "text",
-    source_col: str = "source", blocks: int = 1_000_000, rows_per_shard: int = 5_000, seed: int = 42,
-    whole_texts: bool = False,
+    source_col: str = "source", blocks: int = 1_000_000, seed: int = 42, whole_texts: bool = False,
 ) -> DataFrame:
     """(row, size, source_size, target, taken, copies, part) for every row of ``documents``.
 
@@ -86,7 +117,7 @@ def mix_plan(
     weigh ``weights`` in turn and share ``total_share`` times all words; a
     target stops at twice its source's size.  What a source gives differs from
     its target by about one of ``blocks`` blocks; with ``whole_texts`` no text is
-    cut, and it differs by up to half a document more.  The driver holds one total
+    cut, and each shard may differ by up to half a document more.  The driver holds one total
     for each source and shard, so ``source_col`` must be a category, not an
     id.  Reruns agree.
     """
@@ -95,34 +126,36 @@ def mix_plan(
         F.struct("*").alias("row"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"),
         F.xxhash64(F.lit(seed), text_col, *[c for c in documents.columns if documents.schema[c].dataType.typeName() != "map"]).alias("draw"),
     )
-    by_shard = sized.groupBy("source", F.pmod("draw", F.lit(4096)).alias("cell")).agg(F.sum("size").alias("words"), F.count("*").alias("n"))
-    cells = by_shard.collect()
-    shards = 1 << min(12, max(0, (sum(r["n"] for r in cells) // rows_per_shard).bit_length()))
-    sources = sorted({r["source"] for r in cells}, key=lambda s: (s is None, (s or "").encode("utf-8", "replace")))
-    sizes = {s: [0] * shards for s in sources}
-    for r in cells:
-        sizes[r["source"]][r["cell"] % shards] += r["words"]
-    source_sizes = [sum(sizes[s]) for s in sources]
-    everything = sum(source_sizes)
-    targets = fill_targets(source_sizes, [weights[i % len(weights)] for i in range(len(sources))], total_share * everything)
-    block = max(1, round(total_share * everything / blocks))
-    quotas = fill_quotas(source_sizes, targets, block)
+    rows = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.count("*").alias("n")).collect()}
+    sources = sorted(rows, key=lambda s: (s is None, (s or "").encode("utf-8", "replace")))
+    shards = [shard_count(rows[s]) for s in sources]
+    numbered = spark.createDataFrame(
+        [(s, i, n) for i, (s, n) in enumerate(zip(sources, shards))], "of_source string, number int, shards int"
+    )
+    placed = sized.join(numbered, F.col("source").eqNullSafe(F.col("of_source"))).withColumn(
+        "shard", F.pmod("draw", F.col("shards")).cast("int"))
+    words = [np.zeros(n, dtype=np.int64) for n in shards]
+    for number, cells in placed.groupBy("number", "shard").agg(F.sum("size").alias("words")).toPandas().groupby("number"):
+        words[number][cells["shard"]] = cells["words"]
+    sizes = [int(w.sum()) for w in words]
+    total = total_share * sum(sizes)
+    targets = fill_targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], total)
+    block = max(1, round(total / blocks))
+    quotas = fill_quotas(sizes, targets, block)
     plan = [
-        (s, shard, before, source_sizes[i], targets[i], quotas[i])
-        for i, s in enumerate(sources)
-        for shard, before in enumerate(accumulate(sizes[s][:-1], initial=0))
+        pd.DataFrame({
+            "number": i, "shard": np.arange(len(w)), "shard_words": w, "source_size": sizes[i], "target": targets[i],
+            "quota": shard_quotas(w, quotas[i], block),
+        })
+        for i, w in enumerate(words)
     ]
-    quota_rows = spark.createDataFrame(
-        plan, "of_source string, of_shard int, shard_before long, source_size long, target double, quota long"
-    )
-    placed = sized.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).withColumn(
-        "before",
-        F.sum("size").over(Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    joined = placed.join(quota_rows, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
-    runs = joined.withColumn("before", F.expr("shard_before + coalesce(before, 0)")).withColumn(
-        "copies", F.expr("quota div greatest(source_size, 1)")).withColumn(
-        "part", F.expr("greatest(0, least(size, quota - copies * source_size - before))"))
+    schema = "number int, shard int, shard_words long, source_size long, target double, quota long"
+    quota_rows = spark.createDataFrame(pd.concat(plan), schema) if plan else spark.createDataFrame([], schema)
+    earlier = Window.partitionBy("number", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    runs = placed.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).join(
+        quota_rows, ["number", "shard"]).withColumn(
+        "copies", F.expr("quota div greatest(shard_words, 1)")).withColumn(
+        "part", F.expr("greatest(0, least(size, quota - copies * shard_words - before))"))
     if whole_texts:
         runs = runs.withColumn("part", F.expr("if(2 * part >= size, size, 0)"))
     return runs.select(
@@ -147,7 +180,7 @@ def mix_documents(documents: DataFrame, text_col: str = "text", **options) -> Da
     """The mixed corpus, with the columns of ``documents``; takes the options of ``mix_plan``.
 
     A document that is taken several times is repeated.  Of the one at the end
-    of a source's run only the taken words remain, unless ``whole_texts`` is
+    of a shard's run only the taken words remain, unless ``whole_texts`` is
     set, and other columns stay as they were.  Texts without words add nothing to a mix of words and are kept
     once.
     """
