@@ -30,6 +30,8 @@ from pyspark.sql.window import Window
 WORD = r"[^\x20\x09-\x0D]+"
 #: No document is taken more often than this.
 MOST_COPIES = 2
+#: The table of sources goes to every executor up to this many; with more, they are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -132,6 +134,9 @@ def mix_plan(
     numbered = spark.createDataFrame(
         [(s, i, n) for i, (s, n) in enumerate(zip(sources, shards))], "of_source string, number int, shards int"
     )
+    if len(sources) <= BROADCAST_SOURCES:
+        # A shuffle by source would send the largest source's texts to one task.
+        numbered = F.broadcast(numbered)
     placed = sized.join(numbered, F.col("source").eqNullSafe(F.col("of_source"))).withColumn(
         "shard", F.pmod("draw", F.col("shards")).cast("int"))
     words = [np.zeros(n, dtype=np.int64) for n in shards]

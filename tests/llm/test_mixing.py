@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpus_pipeline import mix_sources
+from sessionlens.llm import mixing
 from sessionlens.llm.mixing import fill_targets, mix_documents, mix_plan, sainte_lague, shard_count, shard_quotas
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -81,6 +82,19 @@ def test_each_source_comes_near_its_target(spark):
     assert Counter((tuple(r["row"]), r["taken"]) for r in again) == Counter((tuple(r["row"]), r["taken"]) for r in plan)
 
 
+def test_texts_are_not_shuffled_by_source(spark):
+    plan = mix_plan(corpus(spark)[0])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "source" in line]
+    assert not shuffles
+
+
+def test_many_sources_are_joined_without_a_broadcast(spark, monkeypatch):
+    frame, _ = corpus(spark)
+    want = Counter((tuple(r["row"]), r["taken"]) for r in mix_plan(frame).collect())
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    assert Counter((tuple(r["row"]), r["taken"]) for r in mix_plan(frame).collect()) == want
+
+
 def test_small_sources_beside_a_huge_one_reach_their_targets(spark):
     rows = [(i, "word " * 50, "huge") for i in range(4000)] + [(i, "word " * 10, "small") for i in range(4000, 4020)] + [(5000, "a b c", "tiny")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
