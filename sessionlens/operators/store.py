@@ -104,8 +104,6 @@ def upsert_sessions(spark: SparkSession, store: str, new_hits: DataFrame, stagin
     session starts on.  Stored
     sessions within the timeout of a visitor's new hits are merged with them;
     only the days holding such sessions or the merged results are rewritten.
-    The rewritten days are staged first and then swapped in with a dynamic
-    partition overwrite, so the store is never read and overwritten by one job.
     """
     new_hits.select("client_ip", "ts_ms").write.mode("overwrite").parquet(f"{staging}/hits")
     hits = spark.read.parquet(f"{staging}/hits")
@@ -121,26 +119,36 @@ def upsert_sessions(spark: SparkSession, store: str, new_hits: DataFrame, stagin
     near = window.join(reach, "client_ip", "left_semi").join(reach, "client_ip").filter(
         (F.col("end_ms") >= F.col("_lo") - timeout_ms) & (F.col("start_ms") <= F.col("_hi") + timeout_ms)
     ).select(*SESSION_COLUMNS, "day")
-    merged = merge_sessions(near, hits, timeout_ms).withColumn("day", _start_day())
     near.write.mode("overwrite").parquet(f"{staging}/near")
     near = spark.read.parquet(f"{staging}/near")
-    touched = near.select("day").union(merged.select("day")).distinct()
+    replace_sessions(spark, store, near, merge_sessions(near, hits, timeout_ms), staging)
+
+
+def replace_sessions(spark: SparkSession, store: str, old: DataFrame, new: DataFrame, staging: str) -> None:
+    """Put the sessions ``new`` in place of the stored sessions ``old``; only their days are rewritten.
+
+    The rewritten days are staged first and then swapped in with a dynamic
+    partition overwrite, so the store is never read and overwritten by one job.
+    """
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store)
+    new = new.withColumn("day", _start_day())
+    touched = old.select("day").union(new.select("day")).distinct()
     kept = stored.join(touched, "day", "left_semi").join(
-        near.select("client_ip", "start_ms"), ["client_ip", "start_ms"], "left_anti"
+        old.select("client_ip", "start_ms"), ["client_ip", "start_ms"], "left_anti"
     )
-    kept.select(*SESSION_COLUMNS, "day").unionByName(merged).write.mode("overwrite").partitionBy("day").parquet(
+    kept.select(*SESSION_COLUMNS, "day").unionByName(new).write.mode("overwrite").partitionBy("day").parquet(
         f"{staging}/days"
     )
     (
-        spark.read.parquet(f"{staging}/days")
+        spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/days")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(store)
     )
-    # A day whose only sessions moved to another day gets no new rows from the
-    # swap, so its old ones are replaced by an empty file.
+    # A day whose only sessions moved to another day or vanished gets no new
+    # rows from the swap, so its old ones are replaced by an empty file.
     filled = spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/days").select("day")
     nothing = spark.createDataFrame([], STORE_SCHEMA).drop("day")
-    for row in near.select("day").distinct().join(filled, "day", "left_anti").collect():
+    for row in old.select("day").distinct().join(filled, "day", "left_anti").collect():
         nothing.write.mode("overwrite").parquet(f"{store.rstrip('/')}/day={row['day'].isoformat()}")
