@@ -91,9 +91,11 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     start = F.shiftright("key", 2 * WIDTH)
     third = F.coalesce(*[F.when(start == s, _segment(differing, s + 2)) for s in range(SEGMENTS)])
     second = F.coalesce(*[F.when(start == s, _segment(differing, s + 1)) for s in range(SEGMENTS)])
+    # Spark takes the exploded keys to be as small as the fingerprints and would broadcast the 68 variants of each,
+    # so both sides are merged by key.
     return (
         keyed("a", False)
-        .join(keyed("b", True), "key")
+        .join(keyed("b", True).hint("merge"), "key")
         .filter(F.col("a") < F.col("b"))
         .filter(F.bit_count(second) + F.bit_count(third) <= 3 * max_bits // SEGMENTS)
         .filter(F.bit_count(differing) <= max_bits)

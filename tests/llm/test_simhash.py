@@ -74,6 +74,12 @@ def test_near_pairs_finds_every_pair(spark, bits):
     assert got == want
 
 
+def test_near_pairs_are_not_gathered_in_one_place(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(str(tmp_path / "prints"))
+    plan = near_pairs(spark.read.parquet(str(tmp_path / "prints")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_more_bits_than_the_segments_allow_are_refused(spark):
     with pytest.raises(ValueError):
         near_pairs(spark.createDataFrame([(1,)], "fp long"), 4)
