@@ -12,7 +12,7 @@ are sent to every block in large batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 STRING_BITS = 16
+#: Queries whose places in all trees are looked up at a time, which bounds the memory that a large batch takes.
+PLACED_AT_ONCE = 500
 
 
 class PrefixForest:
@@ -37,10 +39,19 @@ class PrefixForest:
         places = 1 << np.arange(STRING_BITS - 1, -1, -1)
         return np.stack([(vectors @ plane > 0) @ places for plane in self.planes]).astype(np.int32)
 
-    def candidates(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
-        """For each query, the vectors of the longest prefixes that together reach ``least`` of them, or all."""
-        strings, levels = self.strings(queries), range(STRING_BITS, -1, -1)
-        low = np.empty((STRING_BITS + 1, len(self.planes), len(queries)), dtype=np.int32)
+    def candidates(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
+        """For each query in turn, the vectors of the longest prefixes that together reach ``least`` of them, or all.
+
+        A large part of the block may be offered to each query, so the offers
+        are made one by one and never held together.
+        """
+        strings = self.strings(queries)
+        for first in range(0, len(queries), PLACED_AT_ONCE):
+            yield from self._offers(strings[:, first:first + PLACED_AT_ONCE], least)
+
+    def _offers(self, strings: np.ndarray, least: int) -> Iterator[np.ndarray]:
+        levels, asked = range(STRING_BITS, -1, -1), strings.shape[1]
+        low = np.empty((STRING_BITS + 1, len(self.planes), asked), dtype=np.int32)
         high = np.empty_like(low)
         for level in levels:
             width = 1 << (STRING_BITS - level)
@@ -48,8 +59,8 @@ class PrefixForest:
             for t, own in enumerate(self.sorted):
                 low[level, t], high[level, t] = np.searchsorted(own, prefix[t]), np.searchsorted(own, prefix[t] + width)
         entries = (high - low).sum(axis=1)
-        found, size = [], self.order.shape[1]
-        for q in range(len(queries)):
+        size = self.order.shape[1]
+        for q in range(asked):
             for level in levels:
                 # Trees overlap, so fewer entries than wanted cannot be enough vectors.
                 if level and entries[level, q] < least:
@@ -59,8 +70,7 @@ class PrefixForest:
                     seen[order[a:b]] = True
                 if not level or np.count_nonzero(seen) >= least:
                     break
-            found.append(np.flatnonzero(seen))
-        return found
+            yield np.flatnonzero(seen)
 
 
 def block_search(k: int, trees: int, examined: float, seed: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:

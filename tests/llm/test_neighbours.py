@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sessionlens.llm.neighbours import PrefixForest, nearest_neighbours
+from sessionlens.llm.neighbours import PrefixForest, block_search, nearest_neighbours
 from sessionlens.llm.queries import similar_vectors
 
 
@@ -47,6 +50,19 @@ def test_the_forest_offers_a_part_of_the_vectors():
     assert all(600 <= len(near) <= 1500 and i in near for i, near in enumerate(offered))
 
 
+def test_a_large_batch_of_queries_takes_little_memory():
+    rng = np.random.default_rng(5)
+    block, queries = (pd.DataFrame({"id": range(n), "vector": list(rng.normal(size=(n, 8)))}) for n in (4000, 3000))
+    search = block_search(k=5, trees=20, examined=0.4, seed=42)
+    tracemalloc.start()
+    try:
+        assert len(search(block, queries)) == 5 * 3000
+        # The offers to all queries together take at least 3000 * 1600 * 8 bytes.
+        assert tracemalloc.get_traced_memory()[1] < 3000 * 1600 * 8 / 2
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
 def test_recall_of_the_query_as_it_runs(spark, data_root, tables):
     vectors = spark.read.parquet(f"{data_root}/{tables}/embeddings.parquet")
