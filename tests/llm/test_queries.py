@@ -12,8 +12,8 @@ import pytest
 
 import corpus_pipeline
 from sessionlens.llm import queries
-from test_decontamination import plain_hits
-from test_simhash import plain_components, plain_fingerprint
+from llm.test_decontamination import plain_hits
+from llm.test_simhash import plain_components, plain_fingerprint
 
 RNG = random.Random(8)
 WORDS = [f"{c}{i}" for i in range(300) for c in "bEé"]
