@@ -19,7 +19,8 @@ def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
     else:
         around = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     lowest = around.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
-    hung = around.join(lowest, "a")
+    # Merged, since the driver would have to build a broadcast table of all nodes.
+    hung = around.join(lowest.hint("merge"), "a")
     if larger_only:
         hung = hung.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:

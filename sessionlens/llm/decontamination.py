@@ -108,8 +108,9 @@ def benchmark_hits(
         .groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "words", "items")).alias("candidates"))
         .withColumnsRenamed({"id": "found_id", "text_hash": "found_hash"})
     )
+    # Merged, since the candidates grow with the documents and the driver would have to build a broadcast table of them.
     joined = texts.join(
-        candidates, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left"
+        candidates.hint("merge"), F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left"
     ).withColumn("w", words(F.col("text")))
     held = F.filter("candidates", lambda c: F.slice("w", c["start"] + 1, F.size(c["words"])) == c["words"])
     covered = F.array_distinct(F.flatten(F.transform("held", lambda c: F.sequence(c["start"], c["start"] + F.size(c["words"]) - 1))))

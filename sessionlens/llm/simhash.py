@@ -127,12 +127,14 @@ def simhash_groups(
     )
     nodes = stored(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("low")), "distinct-fingerprints")
     groups = connected_components(near_pairs(nodes, max_bits))
-    grouped = nodes.join(groups, nodes["fp"] == groups["node"], "left").select(
+    # These tables grow with the documents.  Compressed they look small enough to broadcast, but the driver would have to
+    # build them whole, several at a time, so they are merged.
+    grouped = nodes.join(groups.hint("merge"), nodes["fp"] == groups["node"], "left").select(
         "fp", "low", F.coalesce("component", "fp").alias("component")
     )
     lowest = grouped.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = grouped.join(lowest, "component").select(F.col("fp").alias("fingerprint"), "component", "component_id")
-    return prints.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "component", "component_id")
+    named = grouped.join(lowest.hint("merge"), "component").select(F.col("fp").alias("fingerprint"), "component", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(
@@ -151,6 +153,6 @@ def drop_near_duplicates(
     )
     rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"))
     found = rows.join(
-        kept, F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_hash") == F.col("kept_hash")), "left_semi"
+        kept.hint("merge"), F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_hash") == F.col("kept_hash")), "left_semi"
     )
     return found.dropDuplicates(["own_id", "own_hash"]).select("row.*")

@@ -76,3 +76,12 @@ def test_empty_tables(spark):
     assert benchmark_hits(documents.limit(0), benchmark).collect() == []
     assert {r["n_hit"] for r in benchmark_hits(documents, benchmark.limit(0)).collect()} == {0}
     assert drop_contaminated(documents, benchmark.limit(0)).count() == len(rows)
+
+
+def test_candidates_are_not_broadcast(spark):
+    documents, benchmark, _, _ = tables(spark)
+    hits = benchmark_hits(documents, benchmark)
+    hits.collect()  # Spark may still choose a broadcast while the query runs.
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "found_hash" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

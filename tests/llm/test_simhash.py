@@ -132,3 +132,9 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert simhash_groups(empty).collect() == []
     assert drop_near_duplicates(empty).collect() == []
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    frame, _ = documents(spark)
+    for result in (drop_near_duplicates(frame), connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))):
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
