@@ -20,6 +20,9 @@ RECORD_STREAM_SCHEMA = (
     "method string, url string, protocol string, user_agent string, ingested_at timestamp, clock timestamp"
 )
 
+#: What sessions need of a parsed hit.
+HIT_STREAM_SCHEMA = "client_ip string, ts_ms bigint, clock timestamp"
+
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming rows of (line_id, file_name, line, clock) from Parquet files in ``folder``."""
@@ -37,3 +40,13 @@ def record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
+
+
+def stored_hit_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Streaming hits of (client_ip, ts_ms, clock) that another stream has parsed and stored in ``folder``."""
+    return (
+        spark.readStream.schema(HIT_STREAM_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(folder)
+    )
