Page sequences: look only for pages that a path still has

Symptom: frequent_page_sequences spent most of its time in Python. Over 907,270 lines (0.04 GB) it took 2,713 CPU seconds a GB, 2,032 of them counted as Python CPU.
Evidence: the three stages that count candidates took 86 s of task time. For each beginning, held() searched the path for every page that could follow, mostly in vain, and each miss raised an exception.
Fix: held() first intersects the possible next pages with the rest of the path, and searches for those only.
Effect: at 1 GB of input CPU 2664 -> 1716 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 86 -> 42 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 12781 -> 6226 s, shuffle 11.20 -> 11.20 GB, spill 0.91 -> 0.89 GB, read 5.79 -> 5.79 GB, longest task 367 -> 152 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 2806 -> 1389 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 102 -> 33 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -53,18 +53,16 @@ def held(path: list[int], following: dict[tuple[int, ...], set[int]], length: in
     """The candidates of ``length`` pages that a path holds; ``following`` has the next pages of each beginning."""
     found: list[list[int]] = []
 
-    def extend(sequence: tuple[int, ...], start: int) -> None:
-        for page in following.get(sequence, ()):
-            try:
-                at = path.index(page, start)
-            except ValueError:
-                continue
-            if len(sequence) + 1 == length:
-                found.append([*sequence, page])
-            else:
-                extend((*sequence, page), at + 1)
-
-    extend((), 0)
+    def extend(sequence: tuple[int, ...], rest: list[int]) -> None:
+        # A path has few pages and there are many candidates, so only pages that still come are tried.
+        coming = following[sequence].intersection(rest) if sequence in following else ()
+        if len(sequence) + 1 == length:
+            found.extend([[*sequence, page] for page in coming])
+        else:
+            for page in coming:
+                extend((*sequence, page), rest[rest.index(page) + 1:])
+
+    extend((), path)
     return found
 
 

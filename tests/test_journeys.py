@@ -115,6 +115,28 @@ def test_held_candidates():
     assert held([], following, 2) == []
 
 
+def test_held_candidates_are_those_of_a_full_search():
+    draw = random.Random(7)
+    for _ in range(200):
+        path, length = [draw.randrange(5) for _ in range(draw.randint(0, 9))], draw.randint(2, 4)
+        wanted = {tuple(draw.randrange(5) for _ in range(length)) for _ in range(40)}
+        following: dict[tuple[int, ...], set[int]] = {}
+        for sequence in wanted:
+            for k in range(length):
+                following.setdefault(sequence[:k], set()).add(sequence[k])
+        assert sorted(held(path, following, length)) == sorted(map(list, wanted & sequences(path, length)))
+
+
+def test_pages_that_a_path_lacks_are_not_searched_for():
+    class Path(list):
+        def index(self, page, *within):
+            assert page in self
+            return super().index(page, *within)
+
+    every = set(range(1000))
+    assert sorted(held(Path([7, 3]), {(): every, **{(page,): every for page in every}}, 2)) == [[7, 3]]
+
+
 def test_forecast_beats_the_previous_minute(spark, data_root):
     rows = journeys.forecast_requests_per_minute(spark, f"{data_root}/sf0.1").orderBy("minute").collect()
     assert len(rows) == 1440 and all(r["predicted"] >= 0 for r in rows)
