@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from sessionlens.context import stored
+
 JOURNAL_SCHEMA = "staged string, state string"
 
 
@@ -32,22 +34,30 @@ def _digests(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("hits"), digest.alias("digest"))
 
 
-def _write_full_files(rows: DataFrame, path: str, most_rows: int) -> None:
-    """Write stored ``rows`` over their days at ``path``, in the fewest files of at most ``most_rows``.
+def _write_days(rows: DataFrame, path: str, most_rows: int) -> None:
+    # Only a day's last file is not full, so a task that gets the rows of several still writes full files.
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+        "maxRecordsPerFile", most_rows).partitionBy("day").parquet(path)
+
+
+def _stage_full_files(rows: DataFrame, files: DataFrame, path: str, most_rows: int) -> None:
+    """Copy stored ``rows`` to ``path``, in the fewest files of at most ``most_rows``.
 
     A row's place in its day is its place in its present file after the rows of
-    the files before, so no day is sorted or numbered in one task.
+    the files before, so no day is sorted or numbered in one task.  ``files``
+    has the number of rows of each file.
     """
-    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
     earlier = Window.partitionBy("day").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = placed.groupBy("day", "_file").agg((F.max("_at") + 1).alias("_n")).select(
-        "day", "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
+    begins = files.select("day", "_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
     part = F.floor((F.col("_before") + F.col("_at")) / most_rows)
-    # Only a day's last part is not full, so a task that gets several still writes full files.
-    dealt = placed.join(files, ["day", "_file"]).repartition("day", part).select(*rows.columns)
-    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-        "maxRecordsPerFile", most_rows).partitionBy("day").parquet(path)
+    _write_days(placed.join(begins, ["day", "_file"]).repartition("day", part).select(*rows.columns), path, most_rows)
+
+
+def _write_full_files(rows: DataFrame, path: str, most_rows: int) -> None:
+    """Write staged ``rows`` over their days at ``path``.  Their files are full already, so each stays together."""
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"))
+    _write_days(placed.repartition("day", "_file").select(*rows.columns), path, most_rows)
 
 
 def _finish_interrupted(spark: SparkSession, path: str, schema: StructType, journal: str, most_rows: int) -> None:
@@ -82,13 +92,14 @@ def compact_days(spark: SparkSession, path: str, schema: StructType, work: str,
     spark.createDataFrame([], JOURNAL_SCHEMA).write.mode("append").parquet(journal)
     _finish_interrupted(spark, path, schema, journal, most_rows)
     rows = spark.read.schema(schema).parquet(path)
+    files = stored(rows.groupBy("day", F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("_n")), "file-sizes")
     # One row per day.
-    before = data_files(spark, path).join(rows.groupBy("day").agg(F.count(F.lit(1)).alias("hits")), "day").collect()
+    before = data_files(spark, path).join(files.groupBy("day").agg(F.sum("_n").alias("hits")), "day").collect()
     crowded = [r["day"] for r in before if r["files"] > -(-r["hits"] // most_rows)]
     if crowded:
         old = rows.filter(F.col("day").isin(crowded))
         staged = f"{work.rstrip('/')}/days-{uuid.uuid4().hex}"
-        _write_full_files(old, staged, most_rows)
+        _stage_full_files(old, files, staged, most_rows)
         new = spark.read.schema(schema).parquet(staged)
         if not _digests(old).exceptAll(_digests(new)).isEmpty():
             raise RuntimeError(f"the files in {staged} do not hold the rows of {path}; nothing was replaced")

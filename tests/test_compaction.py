@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sessionlens.operators import compaction
@@ -50,6 +51,28 @@ def test_fewest_files_and_the_same_rows(spark, store):
     assert names(spark, path) == written
 
 
+def test_each_copy_reads_the_rows_once(monkeypatch, spark, store):
+    path, schema, work = store
+    had, write, scans = contents(spark, path), DataFrameWriter.parquet, []
+
+    def watched(self, target, *a, **b):
+        scans.append(self._df._jdf.queryExecution().optimizedPlan().toString().count("Relation [url#"))
+        return write(self, target, *a, **b)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    compact_days(spark, path, schema, work, most_rows=10)
+    assert contents(spark, path) == had and max(scans) == 1
+
+
+def test_nothing_is_replaced_by_an_incomplete_copy(monkeypatch, spark, store):
+    path, schema, work = store
+    written, digests = names(spark, path), compaction._digests
+    monkeypatch.setattr(compaction, "_digests", lambda rows: digests(rows.filter("url IS NOT NULL") if "/work/" in rows.inputFiles()[0] else rows))
+    with pytest.raises(RuntimeError, match="nothing was replaced"):
+        compact_days(spark, path, schema, work, most_rows=10)
+    assert names(spark, path) == written
+
+
 def stop_while_replacing(monkeypatch, spark, store):
     """Run the job up to the replacement, which loses a day's rows and then fails."""
     path, schema, work = store
