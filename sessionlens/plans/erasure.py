@@ -61,7 +61,11 @@ def erase_rows(spark: SparkSession, dataset: StoredDataset, address: str) -> tup
         return before, 0
     kept, staged = rows.filter(~gone), scratch_dir(spark, "rows-after-erasure")
     if parts:
-        touched = spark.createDataFrame([r for r in found if r["removed"]]).select(*[F.col(c).cast(rows.schema[c].dataType) for c in parts])
+        holding = [r for r in found if r["removed"]]
+        touched = spark.createDataFrame(holding).select(*[F.col(c).cast(rows.schema[c].dataType) for c in parts])
+        for c in parts:
+            # The join alone would read the files of all partitions.
+            kept = kept.filter(F.col(c).isin({r[c] for r in holding}))
         kept = kept.join(F.broadcast(touched), parts, "left_semi")
     kept.write.parquet(staged)
     remaining = spark.read.schema(kept.schema).parquet(staged)

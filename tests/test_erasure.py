@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import glob
+import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sessionlens.plans.erasure import StoredDataset, erase_visitor
 
@@ -45,3 +47,28 @@ def test_untouched_days_and_a_second_run_write_nothing(spark, store):
     again = erase_visitor(spark, GONE, store).collect()
     assert [r["rows_removed"] for r in again] == [0, 0]
     assert sorted(glob.glob(f"{store[0].path}/**", recursive=True) + glob.glob(f"{store[1].path}/**", recursive=True)) == files
+
+
+def test_days_without_the_visitor_are_not_copied(monkeypatch, spark, store):
+    write, days = DataFrameWriter.parquet, []
+
+    def watched(self, target, *a, **b):
+        plan = self._df._jdf.queryExecution().optimizedPlan().toString()
+        days.append(set(re.findall(r"\d{4}-\d\d-\d\d", plan)))
+        return write(self, target, *a, **b)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    erase_visitor(spark, GONE, store[:1])
+    assert days[0] == {"2024-03-04", "2024-03-05"}
+
+
+def test_partitions_of_two_columns(spark, tmp_path):
+    path = f"{tmp_path}/hits"
+    hits = [(GONE, 1, 1), (SIMILAR, 1, 1), (SIMILAR, 1, 2), (SIMILAR, 2, 1), (GONE, 2, 2), (None, 2, 2)]
+    spark.createDataFrame(hits, "client_ip string, week int, hour int").write.partitionBy("week", "hour").parquet(path)
+    untouched = [f for part in ("week=1/hour=2", "week=2/hour=1") for f in glob.glob(f"{path}/{part}/*.parquet")]
+    report = erase_visitor(spark, GONE, [StoredDataset("hits", path, partitioned_by=["week", "hour"])]).first()
+    assert tuple(report) == ("hits", 6, 2, 4)
+    assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(str(r) for r in spark.createDataFrame(
+        [h for h in hits if h[0] != GONE], "client_ip string, week int, hour int").collect())
+    assert untouched == [f for part in ("week=1/hour=2", "week=2/hour=1") for f in glob.glob(f"{path}/{part}/*.parquet")]
